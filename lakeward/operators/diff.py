@@ -17,7 +17,10 @@ from lakeward.operators.screening import COLUMN_SCHEMA, violations
 TABLE_ACTIONS = ("add", "update", "remove", "unchanged", "conflict")
 TAGGED_ACTIONS = ("add", "update", "unchanged")
 
-_NO_COLUMNS = F.array().cast(COLUMN_SCHEMA)
+
+
+def _no_columns():
+    return F.array().cast(COLUMN_SCHEMA)
 
 
 def _side(df: DataFrame, side: str, **cols) -> DataFrame:
@@ -52,7 +55,7 @@ def diff_plan(eligible: DataFrame, registered: DataFrame, held: DataFrame,
     """
     rows = (
         _side(eligible, "s", cluster_id="cluster_id", page_no="page_no", pos="pos",
-              location="location", table_format="table_format", columns=_NO_COLUMNS)
+              location="location", table_format="table_format", columns=_no_columns())
         .unionByName(_side(registered, "t", cluster_id="cluster_id", location="location"))
         .unionByName(_side(held, "n"))
     )
@@ -71,7 +74,7 @@ def diff_plan(eligible: DataFrame, registered: DataFrame, held: DataFrame,
     invalid = F.col("in_source") & (F.size(violations(schemes)) > 0)
     in_t = F.col("t").isNotNull()
     loc_differs = ~F.col("location").eqNullSafe(F.col("t.location"))
-    cols_differ = ~F.coalesce(F.col("columns"), _NO_COLUMNS).eqNullSafe(_NO_COLUMNS)
+    cols_differ = ~F.coalesce(F.col("columns"), _no_columns()).eqNullSafe(_no_columns())
     drift = (
         F.when(loc_differs & cols_differ, F.lit("both"))
         .when(loc_differs, F.lit("location"))
