@@ -274,3 +274,49 @@ def tag_key_usage(spark, root, snapshot_id=None):
     current = C.scan_table_tags(L.table_tags, L.catalog_tables, p.scopes)
     owned = C.read_manifest_property(L.table_properties, L.catalog_tables, p.scopes)
     return R.tag_key_usage(current, owned, p.attached)
+
+
+# -------------------------------------------------------------------- jobs
+def reconcile_full(spark, root, snapshot_id=None, state_dir=None):
+    from lakeward.jobs.reconcile import reconcile_full as run
+
+    return run(load_landed(spark, root), state_dir or scratch_dir(spark, "full"), snapshot_id)
+
+
+def reconcile_tables_only(spark, root, snapshot_id=None, state_dir=None):
+    from lakeward.jobs.reconcile import reconcile_tables_only as run
+
+    return run(load_landed(spark, root), state_dir or scratch_dir(spark, "tables"), snapshot_id)
+
+
+def reconcile_tags_only(spark, root, snapshot_id=None, state_dir=None):
+    from lakeward.jobs.reconcile import reconcile_tags_only as run
+
+    return run(load_landed(spark, root), state_dir or scratch_dir(spark, "tags"), snapshot_id)
+
+
+def write_manifest_json(spark, root, snapshot_id=None):
+    from lakeward.jobs.reconcile import TagsOnlyPlan
+
+    return TagsOnlyPlan(load_landed(spark, root), snapshot_id).manifest_docs()
+
+
+def verify_converged(spark, root, snapshot_id=None):
+    from lakeward.jobs.reconcile import verify_converged as run
+
+    return run(load_landed(spark, root), snapshot_id)
+
+
+def reconcile_history(spark, root, state_dir=None):
+    from lakeward.jobs.reconcile import reconcile_history as run
+
+    return run(load_landed(spark, root), state_dir or scratch_dir(spark, "history"))
+
+
+def reconcile_stream(spark, root, state_dir=None):
+    from lakeward.streaming.stream import reconcile_stream as run
+
+    # A one-character class makes the file name a pattern, which the file
+    # stream source needs to read a single landed file below ``root``.
+    return run(load_landed(spark, root), f"{root}/landing_marks.parque[t]", state_dir or scratch_dir(spark, "stream"),
+               base_path=root)
