@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeward.functions.expressions import LOCATION_SCHEMES
-from lakeward.operators.screening import COLUMN_SCHEMA, violations
+from lakeward.operators.screening import COLUMN_SCHEMA, SCREENED_TOPICS_SQL, violations
+from lakeward.sources.pages import COUNTED_PAGES_SQL
 
 TABLE_ACTIONS = ("add", "update", "remove", "unchanged", "conflict")
 TAGGED_ACTIONS = ("add", "update", "unchanged")
@@ -195,3 +196,47 @@ def tag_changes(desired: DataFrame, whole: DataFrame) -> DataFrame:
         "cluster_id", "from_snapshot", "to_snapshot", "topic", "tag_key", change.alias("change"),
         "old_value", "tag_value",
     ).filter(F.col("change").isNotNull())
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the table diff of the latest snapshot.  It
+# extends the CTEs of ``COUNTED_PAGES_SQL`` and ``SCREENED_TOPICS_SQL``.
+TABLE_DIFF_SQL = """,
+whole_scopes AS (
+  SELECT s.* FROM scopes s JOIN listing_status l ON l.cluster_id = s.cluster_id
+  WHERE l.snapshot_id = (SELECT s FROM snapshot) AND l.topics_whole
+),
+target AS (
+  SELECT w.cluster_id, w.namespace, c.table_name AS name, coalesce(c.comment, '') AS location
+  FROM catalog_tables c JOIN whole_scopes w ON c.table_catalog = w.catalog_name AND c.table_schema = w.namespace
+  WHERE c.table_type = 'EXTERNAL' AND regexp_full_match(c.table_name, '[A-Za-z0-9_\\-]+')
+),
+held AS (
+  SELECT w.namespace, c.table_name AS name
+  FROM catalog_tables c JOIN whole_scopes w ON c.table_catalog = w.catalog_name AND c.table_schema = w.namespace
+  WHERE c.table_type <> 'EXTERNAL'
+),
+table_diff AS (
+  SELECT coalesce(s.cluster_id, t.cluster_id) AS cluster_id, coalesce(s.namespace, t.namespace) AS namespace,
+         coalesce(s.name, t.name) AS name,
+         CASE WHEN s.name IS NOT NULL AND t.name IS NOT NULL
+                THEN CASE WHEN s.location = t.location THEN 'unchanged' ELSE 'update' END
+              WHEN s.name IS NOT NULL
+                THEN CASE WHEN EXISTS (SELECT 1 FROM held h WHERE h.namespace = s.namespace AND h.name = s.name)
+                          THEN 'conflict' ELSE 'add' END
+              ELSE 'remove' END AS action,
+         t.location AS old_location, s.location, s.table_format
+  FROM latest_tables s FULL OUTER JOIN target t ON s.namespace = t.namespace AND s.name = t.name
+)"""
+
+DIFF_TABLES_SQL = "WITH " + COUNTED_PAGES_SQL + SCREENED_TOPICS_SQL + TABLE_DIFF_SQL + """
+SELECT cluster_id, namespace, name, action, old_location, location, table_format FROM table_diff
+"""
+
+TABLE_ACTION_COUNTS_SQL = "WITH " + COUNTED_PAGES_SQL + SCREENED_TOPICS_SQL + TABLE_DIFF_SQL + """
+SELECT w.cluster_id, w.namespace, a.action, count(d.name) AS tables
+FROM whole_scopes w
+CROSS JOIN (VALUES ('add'), ('update'), ('remove'), ('unchanged'), ('conflict')) a(action)
+LEFT JOIN table_diff d ON d.namespace = w.namespace AND d.action = a.action
+GROUP BY ALL
+"""

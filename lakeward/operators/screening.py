@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeward.sources.pages import COUNTED_PAGES_SQL
 from lakeward.functions.expressions import (
     COLUMN_TYPES,
     LOCATION_SCHEMES,
@@ -183,3 +184,59 @@ def catalog_name_collisions(descriptors: DataFrame, registered: DataFrame) -> Da
     return grouped.select(
         "mapped_namespace", "mapped_name", "originals", F.size("originals").cast("bigint").alias("count")
     ).filter(F.col("count") >= 2)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect): listed topics of the latest snapshot, their
+# skip reasons, and one descriptor per name of each whole listing.  It extends
+# the counted-pages CTEs of ``lakeward.sources.pages.COUNTED_PAGES_SQL``.
+SCREENED_TOPICS_SQL = """,
+snapshot AS (SELECT max(snapshot_id) AS s FROM topic_pages),
+topic_items AS (
+  SELECT snapshot_id, source_id AS cluster_id, page_no,
+         unnest(from_json(json_extract(body, '$.data'), '["JSON"]')) AS item,
+         unnest(range(CAST(json_array_length(body, '$.data') AS BIGINT))) AS pos
+  FROM topic_pages_counted WHERE good AND json_type(body, '$.data') = 'ARRAY'
+),
+topics AS (
+  SELECT snapshot_id, cluster_id, page_no, CAST(pos AS INTEGER) AS pos,
+         coalesce(json_extract_string(item, '$.spec.display_name'), '') AS name,
+         json_extract_string(item, '$.spec.storage.table_path') AS location,
+         coalesce(json_extract_string(item, '$.status.phase'), '') AS phase,
+         from_json(json_extract(item, '$.spec.table_formats'), '["VARCHAR"]') AS formats
+  FROM topic_items
+),
+screened AS (
+  SELECT t.snapshot_id, t.cluster_id, s.namespace, t.page_no, t.pos, t.name, t.location, t.phase,
+         CASE WHEN t.formats IS NULL OR len(t.formats) = 0 OR list_contains(t.formats, 'DELTA') THEN 'DELTA'
+              ELSE upper(t.formats[1]) END AS table_format
+  FROM topics t JOIN scopes s USING (cluster_id)
+  WHERE t.snapshot_id = (SELECT s FROM snapshot)
+),
+screened_reason AS (
+  SELECT *, CASE
+    WHEN location IS NULL OR location = '' THEN 'no_location'
+    WHEN NOT (starts_with(location, 's3://') OR starts_with(location, 's3a://')
+              OR starts_with(location, 'abfss://') OR starts_with(location, 'gs://')) THEN 'bad_scheme'
+    WHEN NOT regexp_full_match(name, '[A-Za-z0-9_\\-]+') THEN 'unsafe_name'
+    WHEN phase <> 'RUNNING' THEN 'not_running'
+    WHEN coalesce(table_format, '') <> 'DELTA' THEN 'unsupported_format'
+  END AS skip_reason
+  FROM screened
+),
+latest_tables AS (
+  SELECT cluster_id, namespace, name, location, table_format FROM (
+    SELECT r.*, row_number() OVER (PARTITION BY namespace, name ORDER BY page_no DESC, pos DESC) AS rn
+    FROM screened_reason r JOIN listing_status l USING (cluster_id, snapshot_id)
+    WHERE r.skip_reason IS NULL AND l.topics_whole
+  ) WHERE rn = 1
+)"""
+
+SKIP_SUMMARY_SQL = "WITH " + COUNTED_PAGES_SQL + SCREENED_TOPICS_SQL + """
+SELECT cluster_id, namespace, coalesce(skip_reason, 'eligible') AS reason, count(*) AS topics
+FROM screened_reason GROUP BY ALL
+"""
+
+LATEST_TABLES_SQL = "WITH " + COUNTED_PAGES_SQL + SCREENED_TOPICS_SQL + """
+SELECT cluster_id, namespace, name, location, table_format FROM latest_tables
+"""

@@ -124,3 +124,51 @@ def read_manifest_json(manifest_docs: DataFrame, scopes: DataFrame) -> DataFrame
         "namespace", "name", F.variant_get(F.col("value"), "$", "string").alias("tag_key")
     )
     return keys.dropDuplicates(["namespace", "name", "tag_key"])
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the landed tables.
+REGISTERED_TABLES_SQL = """
+SELECT s.cluster_id, s.catalog_name, s.namespace, c.table_name AS name, coalesce(c.comment, '') AS location
+FROM catalog_tables c JOIN scopes s ON c.table_catalog = s.catalog_name AND c.table_schema = s.namespace
+WHERE c.table_type = 'EXTERNAL' AND regexp_full_match(c.table_name, '[A-Za-z0-9_\\-]+')
+"""
+
+CURRENT_TAGS_SQL = """
+WITH registered AS (""" + REGISTERED_TABLES_SQL + """)
+SELECT t.schema_name AS namespace, t.table_name AS name, t.tag_name AS tag_key, coalesce(t.tag_value, '') AS tag_value
+FROM table_tags t JOIN registered r
+  ON t.catalog_name = r.catalog_name AND t.schema_name = r.namespace AND t.table_name = r.name
+"""
+
+OWNED_KEYS_FROM_PROPERTY_SQL = """
+WITH registered AS (""" + REGISTERED_TABLES_SQL + """)
+SELECT DISTINCT namespace, name, tag_key FROM (
+  SELECT p.schema_name AS namespace, p.table_name AS name, unnest(string_split(p.property_value, ',')) AS tag_key
+  FROM table_properties p JOIN registered r
+    ON p.catalog_name = r.catalog_name AND p.schema_name = r.namespace AND p.table_name = r.name
+  WHERE p.property_key = 'managed_tag_keys' AND p.property_value IS NOT NULL
+    AND NOT contains(p.property_value, 'does not have property')
+) WHERE tag_key <> ''
+"""
+
+OWNED_KEYS_FROM_DOCUMENTS_SQL = """
+WITH latest AS (
+  SELECT namespace, arg_max(content, modified_at) AS content
+  FROM manifest_docs WHERE namespace IN (SELECT namespace FROM scopes) GROUP BY ALL
+),
+docs AS (
+  SELECT namespace, content FROM latest WHERE json_valid(content) AND json_type(content) = 'OBJECT'
+),
+entries AS (
+  SELECT namespace, unnest(json_keys(content)) AS name, content FROM docs
+),
+arrays AS (
+  SELECT namespace, name,
+         json_extract(content, '/' || replace(replace(name, '~', '~0'), '/', '~1')) AS items FROM entries
+),
+items AS (
+  SELECT namespace, name, unnest(from_json(items, '["JSON"]')) AS item FROM arrays WHERE json_type(items) = 'ARRAY'
+)
+SELECT DISTINCT namespace, name, json_extract_string(item, '$') AS tag_key FROM items WHERE json_type(item) = 'VARCHAR'
+"""

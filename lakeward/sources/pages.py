@@ -318,3 +318,76 @@ def landing_audit(topic_pages: DataFrame, entity_pages: DataFrame, landing_marks
         F.col("mark_pages").cast("int").alias("mark_pages"),
         F.coalesce(F.col("whole"), F.lit(False)).alias("whole"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) stating the same rules over the landed tables.
+# The counted pages of each listing, then each listing's completeness.
+COUNTED_PAGES_SQL = """
+topic_latest AS (
+  SELECT *, max(fetched_at) OVER (PARTITION BY snapshot_id, cluster_id, page_no) AS latest_at FROM topic_pages
+),
+topic_counted AS (
+  SELECT snapshot_id, cluster_id AS source_id, page_no,
+         count(DISTINCT struct_pack(s := status, b := body)) AS variants,
+         any_value(status) AS status, any_value(body) AS body
+  FROM topic_latest WHERE fetched_at = latest_at GROUP BY ALL
+),
+topic_valid AS (
+  SELECT *, CASE WHEN json_valid(body) THEN CAST(body AS JSON) END AS doc FROM topic_counted
+),
+topic_pages_counted AS (
+  SELECT snapshot_id, source_id, page_no, doc AS body,
+         coalesce(variants = 1 AND status = 200 AND json_type(doc) = 'OBJECT', false) AS good,
+         coalesce(json_extract_string(doc, '$.metadata.next'), '') <> '' AS has_next
+  FROM topic_valid
+),
+entity_latest AS (
+  SELECT *, max(fetched_at) OVER (PARTITION BY snapshot_id, registry_id, page_no) AS latest_at FROM entity_pages
+),
+entity_counted AS (
+  SELECT snapshot_id, registry_id AS source_id, page_no,
+         count(DISTINCT struct_pack(s := status, b := body)) AS variants,
+         any_value(status) AS status, any_value(body) AS body
+  FROM entity_latest WHERE fetched_at = latest_at GROUP BY ALL
+),
+entity_valid AS (
+  SELECT *, CASE WHEN json_valid(body) THEN CAST(body AS JSON) END AS doc FROM entity_counted
+),
+entity_pages_counted AS (
+  SELECT snapshot_id, source_id, page_no, doc AS body,
+         coalesce(variants = 1 AND status = 200 AND json_type(doc) = 'OBJECT'
+                  AND coalesce(json_type(doc, '$.errors'), 'NULL') IN ('NULL', 'ARRAY')
+                  AND coalesce(json_array_length(doc, '$.errors'), 0) = 0, false) AS good,
+         coalesce(json_array_length(doc, '$.data.kafka_topic'), 0) AS entries
+  FROM entity_valid
+),
+topic_listing AS (
+  SELECT snapshot_id, source_id, count(*) AS pages,
+         min(page_no) = 0 AND max(page_no) = count(*) - 1 AND bool_and(good)
+           AND count(*) FILTER (WHERE has_next) = count(*) - 1 AND NOT arg_max(has_next, page_no) AS whole
+  FROM topic_pages_counted GROUP BY ALL
+),
+entity_listing AS (
+  SELECT snapshot_id, source_id, count(*) AS pages,
+         min(page_no) = 0 AND max(page_no) = count(*) - 1 AND bool_and(good)
+           AND count(*) FILTER (WHERE entries = 500) = count(*) - 1 AND arg_max(entries, page_no) < 500 AS whole
+  FROM entity_pages_counted GROUP BY ALL
+),
+listing_status AS (
+  SELECT cluster_id, snapshot_id,
+         coalesce(bool_or(topics_whole), false) AS topics_whole, coalesce(bool_or(tags_whole), false) AS tags_whole,
+         CAST(coalesce(max(topic_pages), 0) AS INTEGER) AS topic_pages,
+         CAST(coalesce(max(entity_pages), 0) AS INTEGER) AS entity_pages
+  FROM (
+    SELECT s.cluster_id, t.snapshot_id, t.whole AS topics_whole, NULL AS tags_whole, t.pages AS topic_pages, NULL AS entity_pages
+    FROM scopes s JOIN topic_listing t ON t.source_id = s.cluster_id
+    UNION ALL
+    SELECT s.cluster_id, e.snapshot_id, NULL, e.whole, NULL, e.pages
+    FROM scopes s JOIN entity_listing e ON e.source_id = s.registry_id
+  ) GROUP BY ALL
+)"""
+
+FETCH_STATUS_SQL = "WITH " + COUNTED_PAGES_SQL + """
+SELECT cluster_id, snapshot_id, topics_whole, tags_whole, topic_pages, entity_pages FROM listing_status
+"""

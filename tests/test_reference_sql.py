@@ -1,0 +1,56 @@
+"""Queries against their reference SQL, run by DuckDB over the same tables."""
+
+from __future__ import annotations
+
+import math
+from collections import Counter
+
+import duckdb
+import pytest
+
+from lakeward import queries as q
+from lakeward.operators import diff as D
+from lakeward.operators import screening as S
+from lakeward.sources import catalog as C
+from lakeward.sources import pages as G
+from lakeward.sources.landed import TABLE_SCHEMAS
+
+CASES = {
+    "fetch_status": (q.fetch_status, G.FETCH_STATUS_SQL),
+    "scan_registered": (q.scan_registered, C.REGISTERED_TABLES_SQL),
+    "scan_table_tags": (q.scan_table_tags, C.CURRENT_TAGS_SQL),
+    "read_manifest_property": (q.read_manifest_property, C.OWNED_KEYS_FROM_PROPERTY_SQL),
+    "read_manifest_json": (q.read_manifest_json, C.OWNED_KEYS_FROM_DOCUMENTS_SQL),
+    "skip_summary": (q.skip_summary, S.SKIP_SUMMARY_SQL),
+    "latest_tables": (q.latest_tables, S.LATEST_TABLES_SQL),
+    "diff_tables": (q.diff_tables, D.DIFF_TABLES_SQL),
+    "table_action_counts": (q.table_action_counts, D.TABLE_ACTION_COUNTS_SQL),
+}
+
+
+def duck(root: str, sql: str):
+    con = duckdb.connect()
+    for name in TABLE_SCHEMAS:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
+    rel = con.sql(sql)
+    return rel.columns, rel.fetchall()
+
+
+def norm(v):
+    if isinstance(v, float) and math.isnan(v):
+        return "nan"
+    if hasattr(v, "tzinfo") and v.tzinfo is not None:
+        return v.replace(tzinfo=None)
+    return v
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd", "sf001"])
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_query_matches_reference_sql(spark, request, folder, name):
+    root = request.getfixturevalue(folder)
+    fn, sql = CASES[name]
+    df = fn(spark, root)
+    cols, want = duck(root, sql)
+    assert cols == df.columns
+    got = Counter(tuple(norm(v) for v in r) for r in df.collect())
+    assert got == Counter(tuple(norm(v) for v in r) for r in want)
