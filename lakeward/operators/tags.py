@@ -9,7 +9,7 @@ whole set; the others are ignored, never merged.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeward.functions.expressions import normalize_tag_key, tag_value_text
@@ -86,13 +86,14 @@ def tag_items(scoped: DataFrame) -> DataFrame:
     items = classification_tags(scoped).withColumn("kind", F.lit(0)).unionByName(
         metadata_tags(scoped).withColumn("kind", F.lit(1))
     )
-    # Entities with no items have an empty set and never win.  The window is
-    # partitioned by topic, so the aggregation below reuses its partitioning.
-    w = Window.partitionBy("snapshot_id", "cluster_id", "topic")
-    chosen = F.max(F.struct("page_no", "pos")).over(w)
-    return items.withColumn("chosen", chosen).filter(
-        (F.col("page_no") == F.col("chosen.page_no")) & (F.col("pos") == F.col("chosen.pos"))
-    ).drop("chosen")
+    # Entities with no items have an empty set and never win.  The winner per
+    # topic is a plain max (combined map-side), and only its items are kept by
+    # a semi-join on the full entity key, so a topic with very many entities
+    # is never gathered into one task.
+    chosen = items.groupBy("snapshot_id", "cluster_id", "topic").agg(
+        F.max(F.struct("page_no", "pos")).alias("c")
+    ).select("snapshot_id", "cluster_id", "topic", F.col("c.page_no").alias("page_no"), F.col("c.pos").alias("pos"))
+    return items.join(chosen, ITEM_KEY, "left_semi")
 
 
 def desired_tags(scoped: DataFrame, with_raw_keys: bool = False) -> DataFrame:
