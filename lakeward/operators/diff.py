@@ -41,7 +41,7 @@ def _side(df: DataFrame, side: str, **cols) -> DataFrame:
 
 
 def diff_plan(eligible: DataFrame, registered: DataFrame, held: DataFrame,
-              schemes=LOCATION_SCHEMES) -> DataFrame:
+              schemes=LOCATION_SCHEMES, allowed=("DELTA",)) -> DataFrame:
     """The table plan of one snapshot.
 
     ``eligible`` holds eligible topic occurrences of whole listings (the output
@@ -72,7 +72,7 @@ def diff_plan(eligible: DataFrame, registered: DataFrame, held: DataFrame,
         F.col("s.table_format").alias("table_format"), F.col("s.columns").alias("columns"),
         F.col("s").isNotNull().alias("in_source"),
     )
-    invalid = F.col("in_source") & (F.size(violations(schemes)) > 0)
+    invalid = F.col("in_source") & (F.size(violations(schemes, allowed)) > 0)
     in_t = F.col("t").isNotNull()
     loc_differs = ~F.col("location").eqNullSafe(F.col("t.location"))
     cols_differ = ~F.coalesce(F.col("columns"), _no_columns()).eqNullSafe(_no_columns())

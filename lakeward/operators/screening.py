@@ -120,7 +120,7 @@ def latest_tables(screened: DataFrame, whole_scopes: DataFrame) -> DataFrame:
     )
 
 
-def violations(schemes=LOCATION_SCHEMES) -> Column:
+def violations(schemes=LOCATION_SCHEMES, allowed=DEFAULT_ALLOWED_FORMATS) -> Column:
     """Array of (rule, detail) for every way a descriptor row is unsafe."""
     col_types = [t for t in COLUMN_TYPES]
     rules = F.array(
@@ -131,7 +131,7 @@ def violations(schemes=LOCATION_SCHEMES) -> Column:
             F.struct(F.lit("location").alias("rule"), F.col("location").alias("detail")),
         ),
         F.when(
-            ~F.coalesce(F.col("table_format") == DEFAULT_FORMAT, F.lit(False)),
+            ~F.coalesce(F.col("table_format").isin(*allowed), F.lit(False)),
             F.struct(F.lit("format").alias("rule"), F.col("table_format").alias("detail")),
         ),
     )
@@ -148,10 +148,11 @@ def violations(schemes=LOCATION_SCHEMES) -> Column:
     return F.filter(F.concat(rules, bad_columns), lambda r: r.isNotNull())
 
 
-def validate_tables(descriptors: DataFrame, schemes=LOCATION_SCHEMES) -> DataFrame:
+def validate_tables(descriptors: DataFrame, schemes=LOCATION_SCHEMES,
+                    allowed=DEFAULT_ALLOWED_FORMATS) -> DataFrame:
     """One row per violation of a descriptor: namespace, name, rule and detail."""
     return descriptors.select(
-        "namespace", "name", F.explode(violations(schemes)).alias("v")
+        "namespace", "name", F.explode(violations(schemes, allowed)).alias("v")
     ).select("namespace", "name", "v.rule", "v.detail")
 
 

@@ -165,7 +165,7 @@ class SnapshotPlan:
         eligible = S.whole_eligible(self.screened, self.topics_whole)
         registered = C.scan_registered(self.landed.catalog_tables, whole)
         held = S.non_external_names(self.landed.catalog_tables, whole)
-        return self._keep(D.diff_plan(eligible, registered, held, self.schemes))
+        return self._keep(D.diff_plan(eligible, registered, held, self.schemes, self.allowed_formats))
 
     @cached_property
     def tag_scope(self) -> DataFrame:

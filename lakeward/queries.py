@@ -107,7 +107,7 @@ def latest_tables(spark, root, snapshot_id=None):
 
 def validate_tables(spark, root, snapshot_id=None):
     p = _plan(spark, root, snapshot_id)
-    return S.validate_tables(p.latest, p.schemes)
+    return S.validate_tables(p.latest, p.schemes, p.allowed_formats)
 
 
 def name_conflicts(spark, root, snapshot_id=None):
