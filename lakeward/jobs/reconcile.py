@@ -37,7 +37,7 @@ def run_outputs(p: SnapshotPlan) -> dict[str, DataFrame]:
         "table_tags": p.next_table_tags(),
         "table_properties": p.next_table_properties(),
         "summary": p.run_summary(),
-        "quarantine": G.page_quarantine(p.topic_pages, p.entity_pages),
+        "quarantine": p.quarantine(),
     }
     if p.sync_tags:
         out["tag_plan"] = P.tag_plan(p.facts)
@@ -137,12 +137,11 @@ def verify_converged(landed: Landed, snapshot_id: int | None = None) -> DataFram
     for every whole scope when the reconcile is idempotent.
     """
     first = SnapshotPlan(landed, snapshot_id, honour_failures=False)
-    nxt = landed.replace(
+    again = first.on_state(
         catalog_tables=first._keep(first.next_catalog_tables()),
         table_tags=first._keep(first.next_table_tags()),
         table_properties=first._keep(first.next_table_properties()),
     )
-    again = SnapshotPlan(nxt, first.snapshot_id, honour_failures=False)
     tables = again.plan.filter(F.col("action").isin("add", "update", "remove")).groupBy("namespace").agg(
         F.count(F.lit(1)).alias("t")
     )

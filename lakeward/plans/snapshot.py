@@ -71,6 +71,28 @@ class SnapshotPlan:
     def _keep(self, df: DataFrame) -> DataFrame:
         return materialize(df) if self.checkpoint else df
 
+    # Results that depend only on the landed listings, not on the catalog state.
+    _LISTING_RESULTS = (
+        "snapshot_id", "scope_rows", "counted_topics", "counted_entities", "scope_status",
+        "topics", "screened", "latest", "scoped_entities", "desired",
+    )
+
+    def on_state(self, **state: DataFrame) -> "SnapshotPlan":
+        """The same snapshot planned against other catalog state tables.
+
+        Listing-derived results already computed here are shared, so the
+        pages are not parsed again.
+        """
+        other = type(self)(
+            self.landed.replace(**state), self._snapshot_id, manifest_form=self.manifest_form,
+            sync_tags=self.sync_tags, schemes=self.schemes, allowed_formats=self.allowed_formats,
+            honour_failures=self.honour_failures, checkpoint=self.checkpoint,
+        )
+        for name in self._LISTING_RESULTS:
+            if name in self.__dict__:
+                other.__dict__[name] = self.__dict__[name]
+        return other
+
     # ----------------------------------------------------------- inputs
     @cached_property
     def snapshot_id(self) -> int:
@@ -101,7 +123,9 @@ class SnapshotPlan:
 
     @cached_property
     def entity_pages(self) -> DataFrame:
-        return self._at(self.landed.entity_pages)
+        """Governance pages at the snapshot; none are read when tag sync is off."""
+        pages = self._at(self.landed.entity_pages)
+        return pages if self.sync_tags else pages.limit(0)
 
     @cached_property
     def counted_topics(self) -> DataFrame:
@@ -113,7 +137,7 @@ class SnapshotPlan:
 
     @cached_property
     def fetch_status(self) -> DataFrame:
-        return self._keep(G.status_from_counted(self.scopes, self.counted_topics, self.counted_entities))
+        return G.status_from_counted(self.scopes, self.counted_topics, self.counted_entities)
 
     @cached_property
     def scope_status(self) -> DataFrame:
@@ -201,19 +225,26 @@ class SnapshotPlan:
 
     @cached_property
     def facts(self) -> DataFrame:
+        return self._keep(self._facts_plan())
+
+    def _no_facts(self) -> DataFrame:
+        """The tag facts' shape with no rows, for runs with tag sync off (nothing is computed)."""
+        return self._facts_plan().limit(0)
+
+    def _facts_plan(self) -> DataFrame:
         tags_whole = self.tags_whole.select("cluster_id").withColumn("whole", F.lit(True))
         tables = self.plan.join(tags_whole, "cluster_id", "left").select(
             "namespace", "name", "action",
             (F.col("action").isin(*D.TAGGED_ACTIONS) & F.coalesce(F.col("whole"), F.lit(False))).alias("in_scope"),
         )
-        return self._keep(P.build_tag_facts(
+        return P.build_tag_facts(
             tables=tables,
             registered=self.registered.select("namespace", "name"),
             desired=T.desired_by_table(self.desired, self.scopes),
             current=self.current,
             owned=self.owned,
             failures=self.failures,
-        ))
+        )
 
     @cached_property
     def summary(self) -> DataFrame:
@@ -229,7 +260,7 @@ class SnapshotPlan:
 
     def next_table_tags(self) -> DataFrame:
         if not self.sync_tags:
-            return A.apply_tag_plan(self.landed.table_tags, self.facts.limit(0), self.changes, self.scopes)
+            return A.apply_tag_plan(self.landed.table_tags, self._no_facts(), self.changes, self.scopes)
         return A.apply_tag_plan(self.landed.table_tags, self.facts, self.changes, self.scopes)
 
     def manifest_rows(self) -> DataFrame:
@@ -237,8 +268,10 @@ class SnapshotPlan:
 
     def next_table_properties(self) -> DataFrame:
         if not self.sync_tags:
-            empty = self.summary.limit(0)
-            return A.next_table_properties(self.landed.table_properties, self.manifest_rows().limit(0), empty, self.changes)
+            empty = K.table_tag_summary(self._no_facts())
+            return A.next_table_properties(
+                self.landed.table_properties, A.write_manifest(empty, self.scopes), empty, self.changes
+            )
         return A.next_table_properties(self.landed.table_properties, self.manifest_rows(), self.summary, self.changes)
 
     def table_ddl(self) -> DataFrame:
@@ -252,6 +285,10 @@ class SnapshotPlan:
             return self.table_ddl()
         return K.render_run_ddl(self.table_ddl(), self.tag_ddl())
 
+    def quarantine(self) -> DataFrame:
+        """Counted pages at the snapshot that cannot be used, with the reason."""
+        return G.quarantine_from_counted(self.counted_topics, self.counted_entities)
+
     def run_summary(self) -> DataFrame:
         return R.run_summary(self.plan, self.facts if self.sync_tags else None, self.scopes)
 

@@ -213,9 +213,13 @@ def entities_from_counted(counted: DataFrame) -> DataFrame:
 
 def page_quarantine(topic_pages: DataFrame, entity_pages: DataFrame) -> DataFrame:
     """Counted pages that cannot be used, with the reason, for operators to inspect."""
+    return quarantine_from_counted(counted_pages(topic_pages, "topics"), counted_pages(entity_pages, "entities"))
+
+
+def quarantine_from_counted(counted_topics: DataFrame, counted_entities: DataFrame) -> DataFrame:
     out = []
-    for kind, pages in (("topics", topic_pages), ("entities", entity_pages)):
-        c = counted_pages(pages, kind).filter(~F.col("good"))
+    for kind, counted in (("topics", counted_topics), ("entities", counted_entities)):
+        c = counted.filter(~F.col("good"))
         reason = (
             F.when(F.col("status") != 200, F.lit("status"))
             .when(~F.col("parses"), F.lit("unparseable"))
