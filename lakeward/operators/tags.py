@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeward.functions.expressions import normalize_tag_key, tag_value_text
+from lakeward.operators.screening import SCREENED_TOPICS_SQL
+from lakeward.sources.pages import COUNTED_PAGES_SQL
 
 LABEL_VALUE = "true"
 
@@ -150,3 +152,72 @@ def desired_by_table(desired: DataFrame, scopes: DataFrame) -> DataFrame:
     return desired.join(sc, "cluster_id").select(
         "snapshot_id", "namespace", F.col("topic").alias("name"), "tag_key", "tag_value"
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the desired tags of the latest topic
+# snapshot.  It extends the CTEs of ``COUNTED_PAGES_SQL`` and
+# ``SCREENED_TOPICS_SQL``.  Separators: . , - = / : ' ; ( ) ` and the
+# characters Python counts as white space (which include U+001C..U+001F).
+DESIRED_TAGS_CTE_SQL = r""",
+entity_items AS (
+  SELECT snapshot_id, source_id AS registry_id, page_no,
+         unnest(from_json(json_extract(body, '$.data.kafka_topic'), '["JSON"]')) AS e,
+         unnest(range(CAST(json_array_length(body, '$.data.kafka_topic') AS BIGINT))) AS pos
+  FROM entity_pages_counted
+  WHERE good AND json_type(body, '$.data.kafka_topic') = 'ARRAY' AND snapshot_id = (SELECT s FROM snapshot)
+),
+entity_named AS (
+  SELECT snapshot_id, registry_id, page_no, pos, e, string_split(json_extract_string(e, '$.qualifiedName'), ':') AS parts
+  FROM entity_items WHERE json_extract_string(e, '$.qualifiedName') IS NOT NULL
+),
+scoped_entities AS (
+  SELECT n.snapshot_id, s.cluster_id, array_to_string(n.parts[3:], ':') AS topic, n.page_no, n.pos, n.e
+  FROM entity_named n JOIN scopes s ON s.registry_id = n.registry_id AND s.cluster_id = n.parts[2]
+  WHERE len(n.parts) >= 3
+),
+label_items AS (
+  SELECT cluster_id, topic, page_no, pos, 0 AS kind, unnest(range(len(labels))) AS item_pos, unnest(labels) AS raw,
+         'true' AS tag_value
+  FROM (SELECT *, from_json(json_extract(e, '$.tags'), '["VARCHAR"]') AS labels FROM scoped_entities)
+  WHERE labels IS NOT NULL
+),
+meta_items AS (
+  SELECT cluster_id, topic, page_no, pos, 1 AS kind, unnest(range(len(meta))) AS item_pos, unnest(meta) AS m
+  FROM (SELECT *, from_json(json_extract(e, '$.business_metadata'), '["JSON"]') AS meta FROM scoped_entities)
+  WHERE meta IS NOT NULL
+),
+raw_items AS (
+  SELECT cluster_id, topic, page_no, pos, kind, item_pos, raw, tag_value FROM label_items WHERE raw IS NOT NULL AND raw <> ''
+  UNION ALL
+  SELECT cluster_id, topic, page_no, pos, kind, item_pos, json_extract_string(m, '$.name') AS raw,
+         CASE json_type(m, '$.value')
+           WHEN 'VARCHAR' THEN json_extract_string(m, '$.value')
+           WHEN 'BOOLEAN' THEN CASE WHEN json_extract_string(m, '$.value') = 'true' THEN 'True' ELSE 'False' END
+           ELSE CAST(json_extract(m, '$.value') AS VARCHAR) END AS tag_value
+  FROM meta_items
+  WHERE coalesce(json_extract_string(m, '$.name'), '') <> '' AND coalesce(json_type(m, '$.value'), 'NULL') <> 'NULL'
+),
+keyed_items AS (
+  SELECT *, regexp_replace(regexp_replace(raw,
+           '[.,=/:'';()`\x{9}-\x{d}\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}-]+',
+           '_', 'g'), '^_+|_+$', '', 'g') AS tag_key
+  FROM raw_items
+),
+tag_items AS (
+  SELECT * FROM keyed_items WHERE regexp_full_match(tag_key, '[A-Za-z0-9_]+')
+),
+chosen_entities AS (
+  SELECT cluster_id, topic, arg_max(page_no, CAST(page_no AS BIGINT) * 1000000000 + pos) AS page_no,
+         arg_max(pos, CAST(page_no AS BIGINT) * 1000000000 + pos) AS pos
+  FROM tag_items GROUP BY ALL
+),
+desired AS (
+  SELECT cluster_id, topic, tag_key,
+         arg_max(tag_value, CAST(kind AS BIGINT) * 1000000000 + item_pos) AS tag_value, count(*) AS sources
+  FROM tag_items JOIN chosen_entities USING (cluster_id, topic, page_no, pos)
+  GROUP BY ALL
+)"""
+
+DESIRED_TAGS_SQL = ("WITH " + COUNTED_PAGES_SQL + SCREENED_TOPICS_SQL + DESIRED_TAGS_CTE_SQL
+                    + "\nSELECT cluster_id, topic, tag_key, tag_value, sources FROM desired\n")

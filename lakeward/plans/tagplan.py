@@ -19,7 +19,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeward.operators.diff import TABLE_DIFF_SQL
+from lakeward.operators.screening import SCREENED_TOPICS_SQL
+from lakeward.operators.tags import DESIRED_TAGS_CTE_SQL
 from lakeward.sources.catalog import MANIFEST_PROPERTY, manifest_keys
+from lakeward.sources.pages import COUNTED_PAGES_SQL
 
 TAG_ACTIONS = ("set_new", "set_changed", "in_sync", "unset", "preserve")
 SET_ACTIONS = ("set_new", "set_changed")
@@ -209,3 +213,88 @@ def manifest_changes(facts: DataFrame) -> DataFrame:
         F.first("table_action").alias("table_action"),
     )
     return per_table.filter("changed").drop("changed")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the tag plan of the latest topic snapshot
+# with owned keys from the table property.  It extends the CTEs of the page,
+# screening, diff and desired-tag reference SQL.
+TAG_PLAN_CTE_SQL = """,
+tag_scope AS (
+  SELECT d.namespace, d.name, d.action FROM table_diff d
+  JOIN scopes s ON s.namespace = d.namespace
+  JOIN listing_status l ON l.cluster_id = s.cluster_id AND l.snapshot_id = (SELECT s FROM snapshot)
+  WHERE l.tags_whole AND d.action IN ('add', 'update', 'unchanged')
+),
+registered_all AS (
+  SELECT s.catalog_name, s.namespace, c.table_name AS name
+  FROM catalog_tables c JOIN scopes s ON c.table_catalog = s.catalog_name AND c.table_schema = s.namespace
+  WHERE c.table_type = 'EXTERNAL' AND regexp_full_match(c.table_name, '[A-Za-z0-9_\\-]+')
+),
+desired_t AS (
+  SELECT s.namespace, d.topic AS name, d.tag_key, d.tag_value FROM desired d JOIN scopes s USING (cluster_id)
+),
+current_t AS (
+  SELECT t.schema_name AS namespace, t.table_name AS name, t.tag_name AS tag_key, coalesce(t.tag_value, '') AS tag_value
+  FROM table_tags t JOIN registered_all r
+    ON t.catalog_name = r.catalog_name AND t.schema_name = r.namespace AND t.table_name = r.name
+),
+owned_t AS (
+  SELECT DISTINCT namespace, name, tag_key FROM (
+    SELECT p.schema_name AS namespace, p.table_name AS name, unnest(string_split(p.property_value, ',')) AS tag_key
+    FROM table_properties p JOIN registered_all r
+      ON p.catalog_name = r.catalog_name AND p.schema_name = r.namespace AND p.table_name = r.name
+    WHERE p.property_key = 'managed_tag_keys' AND p.property_value IS NOT NULL
+      AND NOT contains(p.property_value, 'does not have property')
+  ) WHERE tag_key <> ''
+),
+plan_keys AS (
+  SELECT ts.namespace, ts.name, x.tag_key, d.tag_value AS desired_value, d.tag_key IS NOT NULL AS has_d,
+         c.tag_value AS cur_value, ts.action <> 'add' AND c.tag_key IS NOT NULL AS has_c,
+         ts.action <> 'add' AND o.tag_key IS NOT NULL AS has_o
+  FROM tag_scope ts
+  JOIN (SELECT namespace, name, tag_key FROM desired_t UNION SELECT namespace, name, tag_key FROM current_t) x
+    USING (namespace, name)
+  LEFT JOIN desired_t d USING (namespace, name, tag_key)
+  LEFT JOIN current_t c USING (namespace, name, tag_key)
+  LEFT JOIN owned_t o USING (namespace, name, tag_key)
+),
+tag_plan AS (
+  SELECT namespace, name, tag_key, action, old_value, tag_value FROM (
+    SELECT namespace, name, tag_key,
+           CASE WHEN has_d AND NOT has_c THEN 'set_new'
+                WHEN has_d AND cur_value <> desired_value THEN 'set_changed'
+                WHEN has_d THEN 'in_sync'
+                WHEN has_c AND has_o THEN 'unset'
+                WHEN has_c THEN 'preserve' END AS action,
+           CASE WHEN has_c THEN cur_value END AS old_value, desired_value AS tag_value
+    FROM plan_keys
+  ) WHERE action IS NOT NULL
+)"""
+
+TAG_PLAN_SQL = (
+    "WITH " + COUNTED_PAGES_SQL + SCREENED_TOPICS_SQL + TABLE_DIFF_SQL + DESIRED_TAGS_CTE_SQL + TAG_PLAN_CTE_SQL
+    + "\nSELECT namespace, name, tag_key, action, old_value, tag_value FROM tag_plan\n"
+)
+
+TAGS_TO_SET_SQL = (
+    "WITH " + COUNTED_PAGES_SQL + SCREENED_TOPICS_SQL + TABLE_DIFF_SQL + DESIRED_TAGS_CTE_SQL + TAG_PLAN_CTE_SQL
+    + "\nSELECT namespace, name, tag_key, action, old_value, tag_value FROM tag_plan"
+    + " WHERE action IN ('set_new', 'set_changed')\n"
+)
+
+TAGS_TO_UNSET_SQL = (
+    "WITH " + COUNTED_PAGES_SQL + SCREENED_TOPICS_SQL + TABLE_DIFF_SQL + DESIRED_TAGS_CTE_SQL + TAG_PLAN_CTE_SQL
+    + "\nSELECT namespace, name, tag_key, old_value FROM tag_plan WHERE action = 'unset'\n"
+)
+
+TAG_ACTION_COUNTS_SQL = (
+    "WITH " + COUNTED_PAGES_SQL + SCREENED_TOPICS_SQL + TABLE_DIFF_SQL + DESIRED_TAGS_CTE_SQL + TAG_PLAN_CTE_SQL
+    + """
+SELECT n.namespace, a.action, count(p.tag_key) AS keys
+FROM (SELECT DISTINCT namespace FROM tag_scope) n
+CROSS JOIN (VALUES ('set_new'), ('set_changed'), ('in_sync'), ('unset'), ('preserve')) a(action)
+LEFT JOIN tag_plan p ON p.namespace = n.namespace AND p.action = a.action
+GROUP BY ALL
+"""
+)

@@ -11,6 +11,8 @@ import pytest
 from lakeward import queries as q
 from lakeward.operators import diff as D
 from lakeward.operators import screening as S
+from lakeward.operators import tags as T
+from lakeward.plans import tagplan as P
 from lakeward.sources import catalog as C
 from lakeward.sources import pages as G
 from lakeward.sources.landed import TABLE_SCHEMAS
@@ -25,6 +27,11 @@ CASES = {
     "latest_tables": (q.latest_tables, S.LATEST_TABLES_SQL),
     "diff_tables": (q.diff_tables, D.DIFF_TABLES_SQL),
     "table_action_counts": (q.table_action_counts, D.TABLE_ACTION_COUNTS_SQL),
+    "desired_tags": (q.desired_tags, T.DESIRED_TAGS_SQL),
+    "tag_plan": (q.tag_plan, P.TAG_PLAN_SQL),
+    "tags_to_set": (q.tags_to_set, P.TAGS_TO_SET_SQL),
+    "tags_to_unset": (q.tags_to_unset, P.TAGS_TO_UNSET_SQL),
+    "tag_action_counts": (q.tag_action_counts, P.TAG_ACTION_COUNTS_SQL),
 }
 
 
