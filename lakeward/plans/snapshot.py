@@ -73,7 +73,7 @@ class SnapshotPlan:
 
     # Results that depend only on the landed listings, not on the catalog state.
     _LISTING_RESULTS = (
-        "snapshot_id", "scope_rows", "counted_topics", "counted_entities", "scope_status",
+        "snapshot_id", "scope_rows", "counted_topics", "counted_entities", "topics_whole", "tags_whole",
         "topics", "screened", "latest", "scoped_entities", "desired",
     )
 
@@ -139,31 +139,41 @@ class SnapshotPlan:
     def fetch_status(self) -> DataFrame:
         return G.status_from_counted(self.scopes, self.counted_topics, self.counted_entities)
 
+    def _whole(self, counted: DataFrame, kind: str, scope_key: str) -> DataFrame:
+        """(cluster_id, snapshot_id, namespace, catalog_name) of scopes whose listing of ``kind`` is whole."""
+        listings = G.listing_status(counted, kind).filter("whole").select(
+            F.col("source_id").alias(scope_key), "snapshot_id"
+        )
+        w = self.landed.scopes.join(listings, scope_key).select("cluster_id", "snapshot_id", "namespace", "catalog_name")
+        return self._dim(self._keep(w))
+
+    @cached_property
+    def topics_whole(self) -> DataFrame:
+        """Scopes whose topic listing at the snapshot is whole (one row per scope at most)."""
+        return self._whole(self.counted_topics, "topics", "cluster_id")
+
+    @cached_property
+    def tags_whole(self) -> DataFrame:
+        """Scopes whose governance listing at the snapshot is whole."""
+        return self._whole(self.counted_entities, "entities", "registry_id")
+
     @cached_property
     def scope_status(self) -> DataFrame:
         """Every scope with whether its listings at the snapshot are whole (one row per scope)."""
-        st = self.fetch_status.select("cluster_id", "topics_whole", "tags_whole")
-        s = self.landed.scopes.join(st, "cluster_id", "left").select(
+        t = self.topics_whole.select("cluster_id", F.lit(True).alias("topics_whole"))
+        g = self.tags_whole.select("cluster_id", F.lit(True).alias("tags_whole"))
+        s = self.landed.scopes.join(t, "cluster_id", "left").join(g, "cluster_id", "left").select(
             *self.landed.scopes.columns,
             F.coalesce(F.col("topics_whole"), F.lit(False)).alias("topics_whole"),
             F.coalesce(F.col("tags_whole"), F.lit(False)).alias("tags_whole"),
             F.lit(self.snapshot_id).cast("bigint").alias("snapshot_id"),
         )
-        return self._dim(self._keep(s))
-
-    @cached_property
-    def topics_whole(self) -> DataFrame:
-        """(cluster_id, snapshot_id, namespace, catalog_name) of scopes whose topic listing is whole."""
-        return self._dim(self.scope_status.filter("topics_whole").select("cluster_id", "snapshot_id", "namespace", "catalog_name"))
-
-    @cached_property
-    def tags_whole(self) -> DataFrame:
-        return self._dim(self.scope_status.filter("tags_whole").select("cluster_id", "snapshot_id", "namespace", "catalog_name"))
+        return self._dim(s)
 
     @cached_property
     def whole_scopes(self) -> DataFrame:
         """Scope rows (the scopes table's columns) whose topic listing is whole."""
-        return self._dim(self.scope_status.filter("topics_whole").select(*self.landed.scopes.columns))
+        return self._dim(self.landed.scopes.join(self.topics_whole.select("cluster_id"), "cluster_id", "left_semi"))
 
     # ------------------------------------------------------ table side
     @cached_property
