@@ -199,7 +199,7 @@ def tag_changes(desired: DataFrame, whole: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) for the table diff of the latest snapshot.  It
+# Equivalent SQL (DuckDB dialect) for the table diff of the latest snapshot.  It
 # extends the CTEs of ``COUNTED_PAGES_SQL`` and ``SCREENED_TOPICS_SQL``.
 TABLE_DIFF_SQL = """,
 whole_scopes AS (

@@ -188,7 +188,7 @@ def catalog_name_collisions(descriptors: DataFrame, registered: DataFrame) -> Da
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect): listed topics of the latest snapshot, their
+# Equivalent SQL (DuckDB dialect): listed topics of the latest snapshot, their
 # skip reasons, and one descriptor per name of each whole listing.  It extends
 # the counted-pages CTEs of ``lakeward.sources.pages.COUNTED_PAGES_SQL``.
 SCREENED_TOPICS_SQL = """,

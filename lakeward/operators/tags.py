@@ -155,7 +155,7 @@ def desired_by_table(desired: DataFrame, scopes: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) for the desired tags of the latest topic
+# Equivalent SQL (DuckDB dialect) for the desired tags of the latest topic
 # snapshot.  It extends the CTEs of ``COUNTED_PAGES_SQL`` and
 # ``SCREENED_TOPICS_SQL``.  Separators: . , - = / : ' ; ( ) ` and the
 # characters Python counts as white space (which include U+001C..U+001F).

@@ -216,9 +216,9 @@ def manifest_changes(facts: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) for the tag plan of the latest topic snapshot
+# Equivalent SQL (DuckDB dialect) for the tag plan of the latest topic snapshot
 # with owned keys from the table property.  It extends the CTEs of the page,
-# screening, diff and desired-tag reference SQL.
+# screening, diff and desired-tag equivalent SQL.
 TAG_PLAN_CTE_SQL = """,
 tag_scope AS (
   SELECT d.namespace, d.name, d.action FROM table_diff d

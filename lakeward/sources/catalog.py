@@ -127,7 +127,7 @@ def read_manifest_json(manifest_docs: DataFrame, scopes: DataFrame) -> DataFrame
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over the landed tables.
+# Equivalent SQL (DuckDB dialect) over the landed tables.
 REGISTERED_TABLES_SQL = """
 SELECT s.cluster_id, s.catalog_name, s.namespace, c.table_name AS name, coalesce(c.comment, '') AS location
 FROM catalog_tables c JOIN scopes s ON c.table_catalog = s.catalog_name AND c.table_schema = s.namespace

@@ -325,7 +325,7 @@ def landing_audit(topic_pages: DataFrame, entity_pages: DataFrame, landing_marks
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) stating the same rules over the landed tables.
+# Equivalent SQL (DuckDB dialect) stating the same rules over the landed tables.
 # The counted pages of each listing, then each listing's completeness.
 COUNTED_PAGES_SQL = """
 topic_latest AS (

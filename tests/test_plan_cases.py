@@ -40,7 +40,7 @@ def test_missing_last_page_or_truncated_body_is_not_whole(spark):
     b.entities("reg-1", [])
     assert whole(plan_of(b))[0] is False
     b2 = LandedBuilder(spark)
-    b2.topic_page("lkc-a", 0, topic_body([topic("a")])[:-5])
+    b2.topic_page("lkc-a", 0, topic_body([topic("a")])[:-5])  # truncated on purpose for the test
     b2.entities("reg-1", [])
     assert whole(plan_of(b2))[0] is False
 
@@ -242,7 +242,7 @@ def test_manifest_transition_with_failures(spark, set_fails, unset_fails, manife
 def test_unreadable_governance_listing_changes_no_tags(spark):
     b = LandedBuilder(spark)
     b.topics("lkc-a", [topic("t", "s3://l/t")])
-    b.entity_page("reg-1", 0, '{"data": {"kafka_topic": [', status=200)
+    b.entity_page("reg-1", 0, '{"data": {"kafka_topic": [', status=200)  # a made-up truncated body
     b.table("cat", "ns_a", "t", "s3://l/t")
     b.tag("cat", "ns_a", "t", "B", "b")
     b.owned("cat", "ns_a", "t", "B")

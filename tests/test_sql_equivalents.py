@@ -1,4 +1,4 @@
-"""Queries against their reference SQL, run by DuckDB over the same tables."""
+"""Queries against their equivalent SQL, run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -53,7 +53,7 @@ def norm(v):
 
 @pytest.mark.parametrize("folder", ["sf0001", "odd", "sf001"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, request, folder, name):
+def test_query_matches_equivalent_sql(spark, request, folder, name):
     root = request.getfixturevalue(folder)
     fn, sql = CASES[name]
     df = fn(spark, root)

@@ -103,7 +103,7 @@ def test_landing_audit_counts(spark):
     b.topic_page("lkc-a", 0, '{"errors": [{"status": "503"}]}', status=503)
     b.topic_page("lkc-a", 0, topic_body([topic("a")], next_link="https://topics.invalid/p1"), at=T0.replace(second=9))
     b.topic_page("lkc-a", 0, topic_body([topic("a")], next_link="https://topics.invalid/p1"), at=T0.replace(second=9))
-    b.topic_page("lkc-a", 2, topic_body([topic("c")])[:-3], at=late)
+    b.topic_page("lkc-a", 2, topic_body([topic("c")])[:-3], at=late)  # truncated on purpose for the test
     b.rows["landing_marks"] += [(SNAP, "topics", "lkc-a", 3, late), (SNAP, "entities", "reg-9", 1, late)]
     landed = b.build()
     got = {(r.source_kind, r.source_id): tuple(r)[3:] for r in G.landing_audit(
