@@ -31,12 +31,26 @@ def _landed(spark: SparkSession, args):
     if getattr(args, "clusters", None):
         wanted = [c for c in args.clusters.split(",") if c]
         landed = landed.replace(scopes=landed.scopes.filter(F.col("cluster_id").isin(wanted)))
-    state = StateStore(spark, args.state).latest() if getattr(args, "state", None) else None
-    if state and args.command in ("reconcile", "tags"):
-        landed = StateStore(spark, args.state).state_of(state[1], landed)
+    if getattr(args, "state", None) and args.command in ("reconcile", "tags"):
+        store = StateStore(spark, args.state)
+        state = store.latest()
+        if state:
+            landed = store.state_of(state[1], landed)
+            if args.command == "tags":
+                docs = spark.read.parquet(f"{state[1]}/manifest_docs") if _has(spark, f"{state[1]}/manifest_docs") else None
+                if docs is not None:
+                    landed = landed.replace(manifest_docs=landed.manifest_docs.unionByName(docs))
     return landed
 
 
+def _has(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except Exception:
+        return False
+
+
 def main(argv=None) -> None:
     ap = argparse.ArgumentParser(prog="lakeward")
     sub = ap.add_subparsers(dest="command", required=True)

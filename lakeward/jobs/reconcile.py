@@ -122,7 +122,9 @@ def reconcile_tags_only(landed: Landed, state_dir: str, snapshot_id: int | None
         done = store.write(p.snapshot_id, TAGS_ONLY, {
             "tag_plan": P.tag_plan(p.facts),
             "statements": p.tag_ddl(),
+            "catalog_tables": p.landed.catalog_tables,
             "table_tags": p.next_table_tags(),
+            "table_properties": p.landed.table_properties,
             "manifest_docs": docs,
             "failed_scopes": p.failed_scopes(),
             "report": p.tag_report(),

@@ -52,12 +52,18 @@ class StateStore:
         )
         return row[0] if row else None
 
-    def latest(self, label: str | None = None) -> tuple[int, str] | None:
-        """(snapshot_id, attempt) of the newest committed version."""
+    def latest(self, label: str | None = None, exclude: tuple[str, ...] = ("epoch",)) -> tuple[int, str] | None:
+        """(snapshot_id, attempt) of the most recently committed state version.
+
+        Records under ``exclude`` labels (the stream's per-epoch bookkeeping)
+        carry no state tables and are skipped.
+        """
         c = self.commits()
         if label is not None:
             c = c.filter(F.col("label") == label)
-        row = c.orderBy(F.col("snapshot_id").desc(), F.col("committed_at").desc()).first()
+        if exclude:
+            c = c.filter(~F.col("label").isin(*exclude))
+        row = c.orderBy(F.col("committed_at").desc()).first()
         return (row["snapshot_id"], row["attempt"]) if row else None
 
     def write(self, snapshot_id: int, label: str, outputs: dict[str, DataFrame]) -> str:
