@@ -16,6 +16,7 @@ size is small and shuffles otherwise.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -71,6 +72,22 @@ class SnapshotPlan:
     def _keep(self, df: DataFrame) -> DataFrame:
         return materialize(df) if self.checkpoint else df
 
+    def _together(self, *names: str) -> None:
+        """Compute independent intermediates concurrently.
+
+        Spark schedules jobs submitted from several threads side by side, so
+        the topic side and the governance side of a run overlap instead of
+        queueing behind each other.
+        """
+        todo = [n for n in names if n not in self.__dict__]
+        if len(todo) < 2 or not self.checkpoint:
+            for n in todo:
+                getattr(self, n)
+            return
+        with ThreadPoolExecutor(max_workers=len(todo)) as pool:
+            for f in [pool.submit(getattr, self, n) for n in todo]:
+                f.result()
+
     # Results that depend only on the landed listings, not on the catalog state.
     _LISTING_RESULTS = (
         "snapshot_id", "scope_rows", "counted_topics", "counted_entities", "topics_whole", "tags_whole",
@@ -195,6 +212,7 @@ class SnapshotPlan:
     @cached_property
     def plan(self) -> DataFrame:
         """The table plan: one row per table on either side of every whole scope."""
+        _ = (self.snapshot_id, self.scope_rows)
         whole = self.whole_scopes
         eligible = S.whole_eligible(self.screened, self.topics_whole)
         registered = C.scan_registered(self.landed.catalog_tables, whole)
@@ -241,7 +259,16 @@ class SnapshotPlan:
         """The tag facts' shape with no rows, for runs with tag sync off (nothing is computed)."""
         return self._facts_plan().limit(0)
 
+    @cached_property
+    def desired_by_table(self) -> DataFrame:
+        """Desired tags keyed by the table they would land on."""
+        return self._keep(T.desired_by_table(self.desired, self.scopes))
+
     def _facts_plan(self) -> DataFrame:
+        # Shared inputs first, so the parallel branches never compute one twice.
+        _ = (self.snapshot_id, self.scope_rows)
+        self._together("counted_topics", "counted_entities")
+        self._together("plan", "desired_by_table", "tags_whole")
         tags_whole = self.tags_whole.select("cluster_id").withColumn("whole", F.lit(True))
         tables = self.plan.join(tags_whole, "cluster_id", "left").select(
             "namespace", "name", "action",
@@ -250,7 +277,7 @@ class SnapshotPlan:
         return P.build_tag_facts(
             tables=tables,
             registered=self.registered.select("namespace", "name"),
-            desired=T.desired_by_table(self.desired, self.scopes),
+            desired=self.desired_by_table,
             current=self.current,
             owned=self.owned,
             failures=self.failures,
