@@ -240,3 +240,42 @@ CROSS JOIN (VALUES ('add'), ('update'), ('remove'), ('unchanged'), ('conflict'))
 LEFT JOIN table_diff d ON d.namespace = w.namespace AND d.action = a.action
 GROUP BY ALL
 """
+
+# Neither listing carries a column list, so both sides compare as empty lists
+# and only the location can drift.
+DETECT_DRIFT_SQL = "WITH " + COUNTED_PAGES_SQL + SCREENED_TOPICS_SQL + TABLE_DIFF_SQL + """
+SELECT namespace, name, 'location' AS drift, old_location, location
+FROM table_diff WHERE action = 'update'
+"""
+
+# Consecutive whole topic listings of each scope, compared by eligible name.
+TOPIC_CHANGES_SQL = "WITH " + COUNTED_PAGES_SQL + SCREENED_TOPICS_SQL + """,
+whole_steps AS (
+  SELECT cluster_id, lag(snapshot_id) OVER (PARTITION BY cluster_id ORDER BY snapshot_id) AS from_snapshot,
+         snapshot_id AS to_snapshot
+  FROM listing_status WHERE topics_whole
+),
+pairs AS (SELECT * FROM whole_steps WHERE from_snapshot IS NOT NULL),
+eligible_at AS (
+  SELECT snapshot_id, cluster_id, name, location FROM (
+    SELECT r.*, row_number() OVER (PARTITION BY r.snapshot_id, namespace, name ORDER BY page_no DESC, pos DESC) AS rn
+    FROM screened_all_reason r JOIN listing_status l USING (cluster_id, snapshot_id)
+    WHERE r.skip_reason IS NULL AND l.topics_whole
+  ) WHERE rn = 1
+),
+before AS (
+  SELECT p.cluster_id, p.from_snapshot, p.to_snapshot, e.name, e.location
+  FROM pairs p JOIN eligible_at e ON e.cluster_id = p.cluster_id AND e.snapshot_id = p.from_snapshot
+),
+after AS (
+  SELECT p.cluster_id, p.from_snapshot, p.to_snapshot, e.name, e.location
+  FROM pairs p JOIN eligible_at e ON e.cluster_id = p.cluster_id AND e.snapshot_id = p.to_snapshot
+)
+SELECT coalesce(b.cluster_id, a.cluster_id) AS cluster_id, coalesce(b.from_snapshot, a.from_snapshot) AS from_snapshot,
+       coalesce(b.to_snapshot, a.to_snapshot) AS to_snapshot, coalesce(b.name, a.name) AS name,
+       CASE WHEN b.name IS NULL THEN 'appeared' WHEN a.name IS NULL THEN 'disappeared' ELSE 'relocated' END AS change,
+       b.location AS old_location, a.location AS location
+FROM before b FULL OUTER JOIN after a
+  ON b.cluster_id = a.cluster_id AND b.to_snapshot = a.to_snapshot AND b.name = a.name
+WHERE b.name IS NULL OR a.name IS NULL OR b.location <> a.location
+"""

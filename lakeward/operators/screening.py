@@ -207,14 +207,13 @@ topics AS (
          from_json(json_extract(item, '$.spec.table_formats'), '["VARCHAR"]') AS formats
   FROM topic_items
 ),
-screened AS (
+screened_all AS (
   SELECT t.snapshot_id, t.cluster_id, s.namespace, t.page_no, t.pos, t.name, t.location, t.phase,
          CASE WHEN t.formats IS NULL OR len(t.formats) = 0 OR list_contains(t.formats, 'DELTA') THEN 'DELTA'
               ELSE upper(t.formats[1]) END AS table_format
   FROM topics t JOIN scopes s USING (cluster_id)
-  WHERE t.snapshot_id = (SELECT s FROM snapshot)
 ),
-screened_reason AS (
+screened_all_reason AS (
   SELECT *, CASE
     WHEN location IS NULL OR location = '' THEN 'no_location'
     WHEN NOT (starts_with(location, 's3://') OR starts_with(location, 's3a://')
@@ -223,7 +222,10 @@ screened_reason AS (
     WHEN phase <> 'RUNNING' THEN 'not_running'
     WHEN coalesce(table_format, '') <> 'DELTA' THEN 'unsupported_format'
   END AS skip_reason
-  FROM screened
+  FROM screened_all
+),
+screened_reason AS (
+  SELECT * FROM screened_all_reason WHERE snapshot_id = (SELECT s FROM snapshot)
 ),
 latest_tables AS (
   SELECT cluster_id, namespace, name, location, table_format FROM (
@@ -241,3 +243,20 @@ FROM screened_reason GROUP BY ALL
 LATEST_TABLES_SQL = "WITH " + COUNTED_PAGES_SQL + SCREENED_TOPICS_SQL + """
 SELECT cluster_id, namespace, name, location, table_format FROM latest_tables
 """
+
+SCAN_TOPICS_SQL = "WITH " + COUNTED_PAGES_SQL + SCREENED_TOPICS_SQL + """
+SELECT snapshot_id, cluster_id, page_no, pos, name, location, phase, formats AS table_formats FROM topics
+"""
+
+SCREEN_TOPICS_SQL = "WITH " + COUNTED_PAGES_SQL + SCREENED_TOPICS_SQL + """
+SELECT snapshot_id, cluster_id, namespace, page_no, pos, name, location, table_format, skip_reason
+FROM screened_reason
+"""
+
+NAME_CONFLICTS_SQL = "WITH " + COUNTED_PAGES_SQL + SCREENED_TOPICS_SQL + """
+SELECT l.namespace, l.name, c.table_type
+FROM latest_tables l JOIN scopes s USING (cluster_id)
+JOIN catalog_tables c
+  ON c.table_catalog = s.catalog_name AND c.table_schema = l.namespace AND c.table_name = l.name
+WHERE c.table_type <> 'EXTERNAL'
+"""

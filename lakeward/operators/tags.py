@@ -221,3 +221,10 @@ desired AS (
 
 DESIRED_TAGS_SQL = ("WITH " + COUNTED_PAGES_SQL + SCREENED_TOPICS_SQL + DESIRED_TAGS_CTE_SQL
                     + "\nSELECT cluster_id, topic, tag_key, tag_value, sources FROM desired\n")
+
+UNTAGGED_TABLES_SQL = ("WITH " + COUNTED_PAGES_SQL + SCREENED_TOPICS_SQL + DESIRED_TAGS_CTE_SQL + """
+SELECT l.cluster_id, l.namespace, l.name, l.location
+FROM latest_tables l JOIN listing_status ls
+  ON ls.cluster_id = l.cluster_id AND ls.snapshot_id = (SELECT s FROM snapshot) AND ls.tags_whole
+WHERE NOT EXISTS (SELECT 1 FROM desired d WHERE d.cluster_id = l.cluster_id AND d.topic = l.name)
+""")

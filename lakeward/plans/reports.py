@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeward.plans.tagplan import CHANGE_ACTIONS, SET_ACTIONS
+from lakeward.operators.diff import TABLE_DIFF_SQL
+from lakeward.operators.screening import SCREENED_TOPICS_SQL
+from lakeward.operators.tags import DESIRED_TAGS_CTE_SQL
+from lakeward.plans.tagplan import CHANGE_ACTIONS, SET_ACTIONS, TAG_PLAN_CTE_SQL
 from lakeward.sources.catalog import MANIFEST_PROPERTY
+from lakeward.sources.pages import COUNTED_PAGES_SQL
 
 NO_TAGS = "(no tags)"
 UP_TO_DATE = "tags up to date"
@@ -174,3 +178,28 @@ def tag_key_usage(current: DataFrame, owned: DataFrame, attached: DataFrame) ->
         F.count_if(F.col("k") == "D").cast("bigint").alias("desired_tables"),
         F.count_distinct(F.when(F.col("k") == "C", F.col("value"))).cast("bigint").alias("current_values"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Equivalent SQL (DuckDB dialect) for the tag key profile of the latest topic
+# snapshot: current tags of registered tables, owned keys from the table
+# property and desired keys of eligible tables.
+TAG_KEY_USAGE_SQL = (
+    "WITH " + COUNTED_PAGES_SQL + SCREENED_TOPICS_SQL + TABLE_DIFF_SQL + DESIRED_TAGS_CTE_SQL + TAG_PLAN_CTE_SQL
+    + """,
+usage AS (
+  SELECT namespace, name, tag_key, tag_value, 'C' AS k FROM current_t
+  UNION ALL
+  SELECT namespace, name, tag_key, NULL, 'O' FROM owned_t
+  UNION ALL
+  SELECT l.namespace, l.name, d.tag_key, NULL, 'D'
+  FROM desired d JOIN latest_tables l ON l.cluster_id = d.cluster_id AND l.name = d.topic
+)
+SELECT namespace, tag_key,
+       count(DISTINCT name) FILTER (WHERE k = 'C') AS current_tables,
+       count(DISTINCT name) FILTER (WHERE k = 'O') AS owned_tables,
+       count(DISTINCT name) FILTER (WHERE k = 'D') AS desired_tables,
+       count(DISTINCT tag_value) FILTER (WHERE k = 'C') AS current_values
+FROM usage GROUP BY ALL
+"""
+)

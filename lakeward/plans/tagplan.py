@@ -298,3 +298,16 @@ LEFT JOIN tag_plan p ON p.namespace = n.namespace AND p.action = a.action
 GROUP BY ALL
 """
 )
+
+STALE_MANIFEST_KEYS_SQL = (
+    "WITH " + COUNTED_PAGES_SQL + SCREENED_TOPICS_SQL + TABLE_DIFF_SQL + DESIRED_TAGS_CTE_SQL + TAG_PLAN_CTE_SQL
+    + """
+SELECT ts.namespace, ts.name, o.tag_key
+FROM tag_scope ts JOIN owned_t o USING (namespace, name)
+WHERE ts.action <> 'add'
+  AND NOT EXISTS (SELECT 1 FROM desired_t d
+                  WHERE d.namespace = ts.namespace AND d.name = ts.name AND d.tag_key = o.tag_key)
+  AND NOT EXISTS (SELECT 1 FROM current_t c
+                  WHERE c.namespace = ts.namespace AND c.name = ts.name AND c.tag_key = o.tag_key)
+"""
+)

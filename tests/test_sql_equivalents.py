@@ -12,6 +12,7 @@ from lakeward import queries as q
 from lakeward.operators import diff as D
 from lakeward.operators import screening as S
 from lakeward.operators import tags as T
+from lakeward.plans import reports as R
 from lakeward.plans import tagplan as P
 from lakeward.sources import catalog as C
 from lakeward.sources import pages as G
@@ -32,6 +33,14 @@ CASES = {
     "tags_to_set": (q.tags_to_set, P.TAGS_TO_SET_SQL),
     "tags_to_unset": (q.tags_to_unset, P.TAGS_TO_UNSET_SQL),
     "tag_action_counts": (q.tag_action_counts, P.TAG_ACTION_COUNTS_SQL),
+    "scan_topics": (q.scan_topics, S.SCAN_TOPICS_SQL),
+    "screen_topics": (q.screen_topics, S.SCREEN_TOPICS_SQL),
+    "name_conflicts": (q.name_conflicts, S.NAME_CONFLICTS_SQL),
+    "detect_drift": (q.detect_drift, D.DETECT_DRIFT_SQL),
+    "topic_changes": (q.topic_changes, D.TOPIC_CHANGES_SQL),
+    "untagged_tables": (q.untagged_tables, T.UNTAGGED_TABLES_SQL),
+    "stale_manifest_keys": (q.stale_manifest_keys, P.STALE_MANIFEST_KEYS_SQL),
+    "tag_key_usage": (q.tag_key_usage, R.TAG_KEY_USAGE_SQL),
 }
 
 
@@ -44,6 +53,8 @@ def duck(root: str, sql: str):
 
 
 def norm(v):
+    if isinstance(v, list):
+        return tuple(norm(x) for x in v)
     if isinstance(v, float) and math.isnan(v):
         return "nan"
     if hasattr(v, "tzinfo") and v.tzinfo is not None:
