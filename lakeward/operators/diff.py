@@ -279,3 +279,10 @@ FROM before b FULL OUTER JOIN after a
   ON b.cluster_id = a.cluster_id AND b.to_snapshot = a.to_snapshot AND b.name = a.name
 WHERE b.name IS NULL OR a.name IS NULL OR b.location <> a.location
 """
+
+TAG_SCOPE_SQL = "WITH " + COUNTED_PAGES_SQL + SCREENED_TOPICS_SQL + TABLE_DIFF_SQL + """
+SELECT d.cluster_id, d.namespace, d.name, d.action
+FROM table_diff d JOIN listing_status l
+  ON l.cluster_id = d.cluster_id AND l.snapshot_id = (SELECT s FROM snapshot)
+WHERE l.tags_whole AND d.action IN ('add', 'update', 'unchanged')
+"""

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeward.sources.catalog import REGISTERED_TABLES_SQL
 from lakeward.sources.pages import COUNTED_PAGES_SQL
 from lakeward.functions.expressions import (
     COLUMN_TYPES,
@@ -260,3 +261,30 @@ JOIN catalog_tables c
   ON c.table_catalog = s.catalog_name AND c.table_schema = l.namespace AND c.table_name = l.name
 WHERE c.table_type <> 'EXTERNAL'
 """
+
+RESOLVE_FORMATS_SQL = "WITH " + COUNTED_PAGES_SQL + SCREENED_TOPICS_SQL + """
+SELECT snapshot_id, cluster_id, page_no, pos, name, formats AS table_formats, table_format,
+       coalesce(table_format = 'DELTA', false) AS supported
+FROM (
+  SELECT *, CASE WHEN formats IS NULL OR len(formats) = 0 OR list_contains(formats, 'DELTA') THEN 'DELTA'
+                 ELSE upper(formats[1]) END AS table_format
+  FROM topics
+)
+"""
+
+# Names fold by lower-casing ASCII letters only and turning '-' into '_'.
+CATALOG_NAME_COLLISIONS_SQL = "WITH " + COUNTED_PAGES_SQL + SCREENED_TOPICS_SQL + """,
+registered AS (""" + REGISTERED_TABLES_SQL + """),
+identities AS (
+  SELECT namespace, name FROM latest_tables UNION SELECT namespace, name FROM registered
+),
+folded AS (
+  SELECT translate(namespace, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ-', 'abcdefghijklmnopqrstuvwxyz_') AS mapped_namespace,
+         translate(name, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ-', 'abcdefghijklmnopqrstuvwxyz_') AS mapped_name,
+         namespace || '.' || name AS original
+  FROM identities
+)
+SELECT mapped_namespace, mapped_name, list_sort(list(DISTINCT original)) AS originals,
+       count(DISTINCT original) AS count
+FROM folded GROUP BY ALL HAVING count(DISTINCT original) >= 2
+"""

@@ -41,6 +41,9 @@ CASES = {
     "untagged_tables": (q.untagged_tables, T.UNTAGGED_TABLES_SQL),
     "stale_manifest_keys": (q.stale_manifest_keys, P.STALE_MANIFEST_KEYS_SQL),
     "tag_key_usage": (q.tag_key_usage, R.TAG_KEY_USAGE_SQL),
+    "resolve_formats": (q.resolve_formats, S.RESOLVE_FORMATS_SQL),
+    "catalog_name_collisions": (q.catalog_name_collisions, S.CATALOG_NAME_COLLISIONS_SQL),
+    "tag_scope": (q.tag_scope, D.TAG_SCOPE_SQL),
 }
 
 
