@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lakeward.functions.expressions import LOCATION_SCHEMES
 from lakeward.operators.screening import COLUMN_SCHEMA, SCREENED_TOPICS_SQL, violations
+from lakeward.operators.tags import DESIRED_TAGS_CTE_SQL
 from lakeward.sources.pages import COUNTED_PAGES_SQL
 
 TABLE_ACTIONS = ("add", "update", "remove", "unchanged", "conflict")
@@ -286,3 +287,29 @@ FROM table_diff d JOIN listing_status l
   ON l.cluster_id = d.cluster_id AND l.snapshot_id = (SELECT s FROM snapshot)
 WHERE l.tags_whole AND d.action IN ('add', 'update', 'unchanged')
 """
+
+# Consecutive whole governance listings of each scope, compared by topic and key.
+TAG_CHANGES_SQL = "WITH " + COUNTED_PAGES_SQL + SCREENED_TOPICS_SQL + DESIRED_TAGS_CTE_SQL + """,
+tag_steps AS (
+  SELECT cluster_id, lag(snapshot_id) OVER (PARTITION BY cluster_id ORDER BY snapshot_id) AS from_snapshot,
+         snapshot_id AS to_snapshot
+  FROM listing_status WHERE tags_whole
+),
+tag_pairs AS (SELECT * FROM tag_steps WHERE from_snapshot IS NOT NULL),
+before AS (
+  SELECT p.cluster_id, p.from_snapshot, p.to_snapshot, d.topic, d.tag_key, d.tag_value
+  FROM tag_pairs p JOIN desired_all d ON d.cluster_id = p.cluster_id AND d.snapshot_id = p.from_snapshot
+),
+after AS (
+  SELECT p.cluster_id, p.from_snapshot, p.to_snapshot, d.topic, d.tag_key, d.tag_value
+  FROM tag_pairs p JOIN desired_all d ON d.cluster_id = p.cluster_id AND d.snapshot_id = p.to_snapshot
+)
+SELECT coalesce(b.cluster_id, a.cluster_id) AS cluster_id, coalesce(b.from_snapshot, a.from_snapshot) AS from_snapshot,
+       coalesce(b.to_snapshot, a.to_snapshot) AS to_snapshot, coalesce(b.topic, a.topic) AS topic,
+       coalesce(b.tag_key, a.tag_key) AS tag_key,
+       CASE WHEN b.tag_key IS NULL THEN 'added' WHEN a.tag_key IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       b.tag_value AS old_value, a.tag_value AS tag_value
+FROM before b FULL OUTER JOIN after a
+  ON b.cluster_id = a.cluster_id AND b.to_snapshot = a.to_snapshot AND b.topic = a.topic AND b.tag_key = a.tag_key
+WHERE b.tag_key IS NULL OR a.tag_key IS NULL OR b.tag_value IS DISTINCT FROM a.tag_value
+"""

@@ -155,8 +155,8 @@ def desired_by_table(desired: DataFrame, scopes: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Equivalent SQL (DuckDB dialect) for the desired tags of the latest topic
-# snapshot.  It extends the CTEs of ``COUNTED_PAGES_SQL`` and
+# Equivalent SQL (DuckDB dialect) for the desired tags of every governance
+# snapshot (``desired_all``) and of the latest topic snapshot (``desired``).  It extends the CTEs of ``COUNTED_PAGES_SQL`` and
 # ``SCREENED_TOPICS_SQL``.  Separators: . , - = / : ' ; ( ) ` and the
 # characters Python counts as white space (which include U+001C..U+001F).
 DESIRED_TAGS_CTE_SQL = r""",
@@ -165,7 +165,7 @@ entity_items AS (
          unnest(from_json(json_extract(body, '$.data.kafka_topic'), '["JSON"]')) AS e,
          unnest(range(CAST(json_array_length(body, '$.data.kafka_topic') AS BIGINT))) AS pos
   FROM entity_pages_counted
-  WHERE good AND json_type(body, '$.data.kafka_topic') = 'ARRAY' AND snapshot_id = (SELECT s FROM snapshot)
+  WHERE good AND json_type(body, '$.data.kafka_topic') = 'ARRAY'
 ),
 entity_named AS (
   SELECT snapshot_id, registry_id, page_no, pos, e, string_split(json_extract_string(e, '$.qualifiedName'), ':') AS parts
@@ -177,20 +177,22 @@ scoped_entities AS (
   WHERE len(n.parts) >= 3
 ),
 label_items AS (
-  SELECT cluster_id, topic, page_no, pos, 0 AS kind, unnest(range(len(labels))) AS item_pos, unnest(labels) AS raw,
+  SELECT snapshot_id, cluster_id, topic, page_no, pos, 0 AS kind, unnest(range(len(labels))) AS item_pos,
+         unnest(labels) AS raw,
          'true' AS tag_value
   FROM (SELECT *, from_json(json_extract(e, '$.tags'), '["VARCHAR"]') AS labels FROM scoped_entities)
   WHERE labels IS NOT NULL
 ),
 meta_items AS (
-  SELECT cluster_id, topic, page_no, pos, 1 AS kind, unnest(range(len(meta))) AS item_pos, unnest(meta) AS m
+  SELECT snapshot_id, cluster_id, topic, page_no, pos, 1 AS kind, unnest(range(len(meta))) AS item_pos, unnest(meta) AS m
   FROM (SELECT *, from_json(json_extract(e, '$.business_metadata'), '["JSON"]') AS meta FROM scoped_entities)
   WHERE meta IS NOT NULL
 ),
 raw_items AS (
-  SELECT cluster_id, topic, page_no, pos, kind, item_pos, raw, tag_value FROM label_items WHERE raw IS NOT NULL AND raw <> ''
+  SELECT snapshot_id, cluster_id, topic, page_no, pos, kind, item_pos, raw, tag_value
+  FROM label_items WHERE raw IS NOT NULL AND raw <> ''
   UNION ALL
-  SELECT cluster_id, topic, page_no, pos, kind, item_pos, json_extract_string(m, '$.name') AS raw,
+  SELECT snapshot_id, cluster_id, topic, page_no, pos, kind, item_pos, json_extract_string(m, '$.name') AS raw,
          CASE json_type(m, '$.value')
            WHEN 'VARCHAR' THEN json_extract_string(m, '$.value')
            WHEN 'BOOLEAN' THEN CASE WHEN json_extract_string(m, '$.value') = 'true' THEN 'True' ELSE 'False' END
@@ -208,15 +210,18 @@ tag_items AS (
   SELECT * FROM keyed_items WHERE regexp_full_match(tag_key, '[A-Za-z0-9_]+')
 ),
 chosen_entities AS (
-  SELECT cluster_id, topic, arg_max(page_no, CAST(page_no AS BIGINT) * 1000000000 + pos) AS page_no,
+  SELECT snapshot_id, cluster_id, topic, arg_max(page_no, CAST(page_no AS BIGINT) * 1000000000 + pos) AS page_no,
          arg_max(pos, CAST(page_no AS BIGINT) * 1000000000 + pos) AS pos
   FROM tag_items GROUP BY ALL
 ),
-desired AS (
-  SELECT cluster_id, topic, tag_key,
+desired_all AS (
+  SELECT snapshot_id, cluster_id, topic, tag_key,
          arg_max(tag_value, CAST(kind AS BIGINT) * 1000000000 + item_pos) AS tag_value, count(*) AS sources
-  FROM tag_items JOIN chosen_entities USING (cluster_id, topic, page_no, pos)
+  FROM tag_items JOIN chosen_entities USING (snapshot_id, cluster_id, topic, page_no, pos)
   GROUP BY ALL
+),
+desired AS (
+  SELECT cluster_id, topic, tag_key, tag_value, sources FROM desired_all WHERE snapshot_id = (SELECT s FROM snapshot)
 )"""
 
 DESIRED_TAGS_SQL = ("WITH " + COUNTED_PAGES_SQL + SCREENED_TOPICS_SQL + DESIRED_TAGS_CTE_SQL

@@ -44,6 +44,7 @@ CASES = {
     "resolve_formats": (q.resolve_formats, S.RESOLVE_FORMATS_SQL),
     "catalog_name_collisions": (q.catalog_name_collisions, S.CATALOG_NAME_COLLISIONS_SQL),
     "tag_scope": (q.tag_scope, D.TAG_SCOPE_SQL),
+    "tag_changes": (q.tag_changes, D.TAG_CHANGES_SQL),
 }
 
 
