@@ -155,10 +155,16 @@ def desired_by_table(desired: DataFrame, scopes: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Equivalent SQL (DuckDB dialect) for the desired tags of every governance
-# snapshot (``desired_all``) and of the latest topic snapshot (``desired``).  It extends the CTEs of ``COUNTED_PAGES_SQL`` and
-# ``SCREENED_TOPICS_SQL``.  Separators: . , - = / : ' ; ( ) ` and the
-# characters Python counts as white space (which include U+001C..U+001F).
+# Equivalent SQL (DuckDB dialect).  Key folding of a SQL expression: runs of
+# separators become '_', then '_' is trimmed.  Separators: . , - = / : ' ; ( ) `
+# and the characters Python counts as white space (which include U+001C..U+001F).
+FOLD_KEY_SQL = r"""regexp_replace(regexp_replace({},
+           '[.,=/:'';()`\x{{9}}-\x{{d}}\x{{1c}}-\x{{20}}\x{{85}}\x{{a0}}\x{{1680}}\x{{2000}}-\x{{200a}}\x{{2028}}\x{{2029}}\x{{202f}}\x{{205f}}\x{{3000}}-]+',
+           '_', 'g'), '^_+|_+$', '', 'g')"""
+
+# Desired tags of every governance snapshot (``desired_all``) and of the latest
+# topic snapshot (``desired``).  It extends the CTEs of ``COUNTED_PAGES_SQL``
+# and ``SCREENED_TOPICS_SQL``.
 DESIRED_TAGS_CTE_SQL = r""",
 entity_items AS (
   SELECT snapshot_id, source_id AS registry_id, page_no,
@@ -201,9 +207,7 @@ raw_items AS (
   WHERE coalesce(json_extract_string(m, '$.name'), '') <> '' AND coalesce(json_type(m, '$.value'), 'NULL') <> 'NULL'
 ),
 keyed_items AS (
-  SELECT *, regexp_replace(regexp_replace(raw,
-           '[.,=/:'';()`\x{9}-\x{d}\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}-]+',
-           '_', 'g'), '^_+|_+$', '', 'g') AS tag_key
+  SELECT *, """ + FOLD_KEY_SQL.format("raw") + r""" AS tag_key
   FROM raw_items
 ),
 tag_items AS (
@@ -233,3 +237,45 @@ FROM latest_tables l JOIN listing_status ls
   ON ls.cluster_id = l.cluster_id AND ls.snapshot_id = (SELECT s FROM snapshot) AND ls.tags_whole
 WHERE NOT EXISTS (SELECT 1 FROM desired d WHERE d.cluster_id = l.cluster_id AND d.topic = l.name)
 """)
+
+_TAGS_WITH = "WITH " + COUNTED_PAGES_SQL + SCREENED_TOPICS_SQL + DESIRED_TAGS_CTE_SQL
+
+CLASSIFICATION_TAGS_SQL = _TAGS_WITH + """
+SELECT cluster_id, topic, page_no, CAST(pos AS INTEGER) AS pos, CAST(item_pos AS INTEGER) AS item_pos, tag_key, tag_value
+FROM tag_items WHERE kind = 0 AND snapshot_id = (SELECT s FROM snapshot)
+"""
+
+METADATA_TAGS_SQL = _TAGS_WITH + """
+SELECT cluster_id, topic, page_no, CAST(pos AS INTEGER) AS pos, CAST(item_pos AS INTEGER) AS item_pos, tag_key, tag_value
+FROM tag_items WHERE kind = 1 AND snapshot_id = (SELECT s FROM snapshot)
+"""
+
+NORMALIZE_TAG_KEYS_SQL = _TAGS_WITH + """,
+raw_keys AS (
+  SELECT unnest(from_json(json_extract(e, '$.tags'), '["VARCHAR"]')) AS raw FROM entity_items
+  UNION
+  SELECT json_extract_string(unnest(from_json(json_extract(e, '$.business_metadata'), '["JSON"]')), '$.name')
+  FROM entity_items
+),
+folded_keys AS (
+  SELECT raw, """ + FOLD_KEY_SQL.format("raw") + """ AS folded FROM raw_keys WHERE raw IS NOT NULL
+)
+SELECT raw AS raw_key, CASE WHEN regexp_full_match(folded, '[A-Za-z0-9_]+') THEN folded END AS tag_key
+FROM folded_keys
+"""
+
+TAG_KEY_COLLISIONS_SQL = _TAGS_WITH + """
+SELECT d.cluster_id, d.topic, d.tag_key, d.tag_value, d.sources, list_sort(list(DISTINCT t.raw)) AS raw_keys
+FROM desired_all d
+JOIN chosen_entities c USING (snapshot_id, cluster_id, topic)
+JOIN tag_items t USING (snapshot_id, cluster_id, topic, page_no, pos, tag_key)
+WHERE d.snapshot_id = (SELECT s FROM snapshot) AND d.sources > 1
+GROUP BY d.cluster_id, d.topic, d.tag_key, d.tag_value, d.sources
+"""
+
+ATTACH_TAGS_SQL = _TAGS_WITH + """
+SELECT l.cluster_id, l.namespace, l.name, l.location, l.table_format,
+       coalesce((SELECT list({'key': d.tag_key, 'value': d.tag_value} ORDER BY d.tag_key)
+                 FROM desired d WHERE d.cluster_id = l.cluster_id AND d.topic = l.name), []) AS tags
+FROM latest_tables l
+"""

@@ -45,6 +45,11 @@ CASES = {
     "catalog_name_collisions": (q.catalog_name_collisions, S.CATALOG_NAME_COLLISIONS_SQL),
     "tag_scope": (q.tag_scope, D.TAG_SCOPE_SQL),
     "tag_changes": (q.tag_changes, D.TAG_CHANGES_SQL),
+    "classification_tags": (q.classification_tags, T.CLASSIFICATION_TAGS_SQL),
+    "metadata_tags": (q.metadata_tags, T.METADATA_TAGS_SQL),
+    "normalize_tag_keys": (q.normalize_tag_keys, T.NORMALIZE_TAG_KEYS_SQL),
+    "tag_key_collisions": (q.tag_key_collisions, T.TAG_KEY_COLLISIONS_SQL),
+    "attach_tags": (q.attach_tags, T.ATTACH_TAGS_SQL),
 }
 
 
@@ -59,6 +64,8 @@ def duck(root: str, sql: str):
 def norm(v):
     if isinstance(v, list):
         return tuple(norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(norm(x) for x in v.values())
     if isinstance(v, float) and math.isnan(v):
         return "nan"
     if hasattr(v, "tzinfo") and v.tzinfo is not None:
