@@ -279,3 +279,23 @@ SELECT l.cluster_id, l.namespace, l.name, l.location, l.table_format,
                  FROM desired d WHERE d.cluster_id = l.cluster_id AND d.topic = l.name), []) AS tags
 FROM latest_tables l
 """
+
+_ENTITY_FIELDS = """CASE WHEN json_type(e, '$.tags') = 'ARRAY'
+            THEN from_json(json_extract(e, '$.tags'), '["VARCHAR"]') END AS labels,
+       CASE WHEN json_type(e, '$.business_metadata') = 'ARRAY'
+            THEN list_transform(from_json(json_extract(e, '$.business_metadata'), '["JSON"]'),
+                                lambda m: {'name': json_extract_string(m, '$.name'),
+                                      'value_json': CASE WHEN coalesce(json_type(m, '$.value'), 'NULL') <> 'NULL'
+                                                         THEN CAST(json_extract(m, '$.value') AS VARCHAR) END}) END
+         AS metadata"""
+
+SCAN_ENTITIES_SQL = _TAGS_WITH + """
+SELECT snapshot_id, registry_id, page_no, CAST(pos AS INTEGER) AS pos,
+       json_extract_string(e, '$.qualifiedName') AS qualified_name, """ + _ENTITY_FIELDS + """
+FROM entity_items
+"""
+
+SCOPE_ENTITIES_SQL = _TAGS_WITH + """
+SELECT cluster_id, topic, page_no, CAST(pos AS INTEGER) AS pos, """ + _ENTITY_FIELDS + """
+FROM scoped_entities WHERE snapshot_id = (SELECT s FROM snapshot)
+"""

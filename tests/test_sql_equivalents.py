@@ -50,6 +50,8 @@ CASES = {
     "normalize_tag_keys": (q.normalize_tag_keys, T.NORMALIZE_TAG_KEYS_SQL),
     "tag_key_collisions": (q.tag_key_collisions, T.TAG_KEY_COLLISIONS_SQL),
     "attach_tags": (q.attach_tags, T.ATTACH_TAGS_SQL),
+    "scan_entities": (q.scan_entities, T.SCAN_ENTITIES_SQL),
+    "scope_entities": (q.scope_entities, T.SCOPE_ENTITIES_SQL),
 }
 
 
