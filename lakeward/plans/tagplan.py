@@ -311,3 +311,70 @@ WHERE ts.action <> 'add'
                   WHERE c.namespace = ts.namespace AND c.name = ts.name AND c.tag_key = o.tag_key)
 """
 )
+
+FOREIGN_TAG_TAKEOVER_SQL = (
+    "WITH " + COUNTED_PAGES_SQL + SCREENED_TOPICS_SQL + TABLE_DIFF_SQL + DESIRED_TAGS_CTE_SQL + TAG_PLAN_CTE_SQL
+    + """
+SELECT p.namespace, p.name, p.tag_key, p.action, p.old_value, p.tag_value
+FROM tag_plan p JOIN plan_keys k USING (namespace, name, tag_key)
+WHERE k.has_d AND k.has_c AND NOT k.has_o
+"""
+)
+
+# Owned keys after the tag plan is applied, with the failed statements of the
+# snapshot: a failed set keeps the old keys, a failed unset keeps its keys.
+NEXT_MANIFEST_CTE_SQL = """,
+failed AS (
+  SELECT DISTINCT sc.namespace, f.table_name AS name, f.step
+  FROM statement_failures f JOIN scopes sc ON f.catalog_name = sc.catalog_name AND f.schema_name = sc.namespace
+  WHERE f.snapshot_id = (SELECT s FROM snapshot)
+),
+table_state AS (
+  SELECT ts.namespace, ts.name,
+         EXISTS (SELECT 1 FROM tag_plan p WHERE p.namespace = ts.namespace AND p.name = ts.name
+                   AND p.action IN ('set_new', 'set_changed'))
+         AND EXISTS (SELECT 1 FROM failed f WHERE f.namespace = ts.namespace AND f.name = ts.name
+                       AND f.step = 'set_tags') AS set_failed,
+         EXISTS (SELECT 1 FROM tag_plan p WHERE p.namespace = ts.namespace AND p.name = ts.name AND p.action = 'unset')
+         AND EXISTS (SELECT 1 FROM failed f WHERE f.namespace = ts.namespace AND f.name = ts.name
+                       AND f.step = 'unset_tags') AS unset_failed
+  FROM tag_scope ts
+),
+next_owned AS (
+  SELECT t.namespace, t.name, o.tag_key FROM table_state t JOIN owned_t o USING (namespace, name) WHERE t.set_failed
+  UNION
+  SELECT t.namespace, t.name, d.tag_key FROM table_state t JOIN desired_t d USING (namespace, name) WHERE NOT t.set_failed
+  UNION
+  SELECT t.namespace, t.name, p.tag_key FROM table_state t JOIN tag_plan p USING (namespace, name)
+  WHERE NOT t.set_failed AND t.unset_failed AND p.action = 'unset'
+  UNION
+  SELECT r.namespace, r.name, o.tag_key FROM registered_all r JOIN owned_t o USING (namespace, name)
+  WHERE NOT EXISTS (SELECT 1 FROM tag_scope ts WHERE ts.namespace = r.namespace AND ts.name = r.name)
+    AND NOT EXISTS (SELECT 1 FROM table_diff d WHERE d.namespace = r.namespace AND d.name = r.name AND d.action = 'remove')
+)"""
+
+NEXT_MANIFEST_SQL = (
+    "WITH " + COUNTED_PAGES_SQL + SCREENED_TOPICS_SQL + TABLE_DIFF_SQL + DESIRED_TAGS_CTE_SQL + TAG_PLAN_CTE_SQL
+    + NEXT_MANIFEST_CTE_SQL + """
+SELECT namespace, name, tag_key FROM next_owned
+"""
+)
+
+WRITE_MANIFEST_SQL = (
+    "WITH " + COUNTED_PAGES_SQL + SCREENED_TOPICS_SQL + TABLE_DIFF_SQL + DESIRED_TAGS_CTE_SQL + TAG_PLAN_CTE_SQL
+    + NEXT_MANIFEST_CTE_SQL + """,
+next_sets AS (
+  SELECT ts.namespace, ts.name,
+         coalesce(list_sort(list(DISTINCT n.tag_key) FILTER (WHERE n.tag_key IS NOT NULL)), []) AS keys
+  FROM tag_scope ts LEFT JOIN next_owned n USING (namespace, name) GROUP BY ALL
+),
+old_sets AS (
+  SELECT ts.namespace, ts.name,
+         coalesce(list_sort(list(DISTINCT o.tag_key) FILTER (WHERE o.tag_key IS NOT NULL)), []) AS keys
+  FROM tag_scope ts LEFT JOIN owned_t o USING (namespace, name) GROUP BY ALL
+)
+SELECT sc.catalog_name, n.namespace, n.name, array_to_string(n.keys, ',') AS property_value
+FROM next_sets n JOIN old_sets o USING (namespace, name) JOIN scopes sc ON sc.namespace = n.namespace
+WHERE n.keys <> o.keys
+"""
+)

@@ -52,6 +52,9 @@ CASES = {
     "attach_tags": (q.attach_tags, T.ATTACH_TAGS_SQL),
     "scan_entities": (q.scan_entities, T.SCAN_ENTITIES_SQL),
     "scope_entities": (q.scope_entities, T.SCOPE_ENTITIES_SQL),
+    "foreign_tag_takeover": (q.foreign_tag_takeover, P.FOREIGN_TAG_TAKEOVER_SQL),
+    "next_manifest": (q.next_manifest, P.NEXT_MANIFEST_SQL),
+    "write_manifest": (q.write_manifest, P.WRITE_MANIFEST_SQL),
 }
 
 
