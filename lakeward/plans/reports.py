@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from lakeward.operators.diff import TABLE_DIFF_SQL
 from lakeward.operators.screening import SCREENED_TOPICS_SQL
 from lakeward.operators.tags import DESIRED_TAGS_CTE_SQL
-from lakeward.plans.tagplan import CHANGE_ACTIONS, SET_ACTIONS, TAG_PLAN_CTE_SQL
+from lakeward.plans.tagplan import (
+    CHANGE_ACTIONS,
+    NEXT_MANIFEST_CTE_SQL,
+    SET_ACTIONS,
+    TAG_PLAN_CTE_SQL,
+    WRITTEN_MANIFEST_CTE_SQL,
+)
 from lakeward.sources.catalog import MANIFEST_PROPERTY
 from lakeward.sources.pages import COUNTED_PAGES_SQL
 
@@ -203,3 +209,28 @@ SELECT namespace, tag_key,
 FROM usage GROUP BY ALL
 """
 )
+
+# Failed statements of the latest topic snapshot whose step had work to do; the
+# error class is that of the latest failure, ties going to the smallest class.
+EFFECTIVE_FAILURES_SQL = (
+    "WITH " + COUNTED_PAGES_SQL + SCREENED_TOPICS_SQL + TABLE_DIFF_SQL + DESIRED_TAGS_CTE_SQL + TAG_PLAN_CTE_SQL
+    + NEXT_MANIFEST_CTE_SQL + WRITTEN_MANIFEST_CTE_SQL + """,
+steps AS (
+  SELECT namespace, name, 'create_table' AS step FROM table_diff WHERE action IN ('add', 'update')
+  UNION SELECT namespace, name, 'drop_table' FROM table_diff WHERE action = 'remove'
+  UNION SELECT namespace, name, 'set_tags' FROM tag_plan WHERE action IN ('set_new', 'set_changed')
+  UNION SELECT namespace, name, 'unset_tags' FROM tag_plan WHERE action = 'unset'
+  UNION SELECT namespace, name, 'set_manifest' FROM written_manifest
+),
+snapshot_failures AS (
+  SELECT DISTINCT sc.namespace, f.*
+  FROM statement_failures f JOIN scopes sc ON f.catalog_name = sc.catalog_name AND f.schema_name = sc.namespace
+  WHERE f.snapshot_id = (SELECT s FROM snapshot)
+)
+SELECT st.namespace, st.name, st.step, count(*) AS failures,
+       first(f.error_class ORDER BY f.failed_at DESC NULLS LAST, f.error_class ASC NULLS FIRST) AS error_class
+FROM steps st JOIN snapshot_failures f
+  ON f.namespace = st.namespace AND f.table_name = st.name AND f.step = st.step
+GROUP BY st.namespace, st.name, st.step
+"""
+)

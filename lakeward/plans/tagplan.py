@@ -360,9 +360,7 @@ SELECT namespace, name, tag_key FROM next_owned
 """
 )
 
-WRITE_MANIFEST_SQL = (
-    "WITH " + COUNTED_PAGES_SQL + SCREENED_TOPICS_SQL + TABLE_DIFF_SQL + DESIRED_TAGS_CTE_SQL + TAG_PLAN_CTE_SQL
-    + NEXT_MANIFEST_CTE_SQL + """,
+WRITTEN_MANIFEST_CTE_SQL = """,
 next_sets AS (
   SELECT ts.namespace, ts.name,
          coalesce(list_sort(list(DISTINCT n.tag_key) FILTER (WHERE n.tag_key IS NOT NULL)), []) AS keys
@@ -372,9 +370,16 @@ old_sets AS (
   SELECT ts.namespace, ts.name,
          coalesce(list_sort(list(DISTINCT o.tag_key) FILTER (WHERE o.tag_key IS NOT NULL)), []) AS keys
   FROM tag_scope ts LEFT JOIN owned_t o USING (namespace, name) GROUP BY ALL
-)
-SELECT sc.catalog_name, n.namespace, n.name, array_to_string(n.keys, ',') AS property_value
-FROM next_sets n JOIN old_sets o USING (namespace, name) JOIN scopes sc ON sc.namespace = n.namespace
-WHERE n.keys <> o.keys
+),
+written_manifest AS (
+  SELECT sc.catalog_name, n.namespace, n.name, array_to_string(n.keys, ',') AS property_value
+  FROM next_sets n JOIN old_sets o USING (namespace, name) JOIN scopes sc ON sc.namespace = n.namespace
+  WHERE n.keys <> o.keys
+)"""
+
+WRITE_MANIFEST_SQL = (
+    "WITH " + COUNTED_PAGES_SQL + SCREENED_TOPICS_SQL + TABLE_DIFF_SQL + DESIRED_TAGS_CTE_SQL + TAG_PLAN_CTE_SQL
+    + NEXT_MANIFEST_CTE_SQL + WRITTEN_MANIFEST_CTE_SQL + """
+SELECT catalog_name, namespace, name, property_value FROM written_manifest
 """
 )

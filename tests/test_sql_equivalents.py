@@ -55,6 +55,7 @@ CASES = {
     "foreign_tag_takeover": (q.foreign_tag_takeover, P.FOREIGN_TAG_TAKEOVER_SQL),
     "next_manifest": (q.next_manifest, P.NEXT_MANIFEST_SQL),
     "write_manifest": (q.write_manifest, P.WRITE_MANIFEST_SQL),
+    "effective_failures": (q.effective_failures, R.EFFECTIVE_FAILURES_SQL),
 }
 
 
