@@ -395,3 +395,62 @@ listing_status AS (
 FETCH_STATUS_SQL = "WITH " + COUNTED_PAGES_SQL + """
 SELECT cluster_id, snapshot_id, topics_whole, tags_whole, topic_pages, entity_pages FROM listing_status
 """
+
+# Per landed listing: attempts, retried and repeated pages, gaps below the
+# highest page, unreadable counted pages, late arrival and landing marks.
+LANDING_AUDIT_SQL = "WITH " + COUNTED_PAGES_SQL + """,
+landed_rows AS (
+  SELECT 'topics' AS source_kind, cluster_id AS source_id, snapshot_id, page_no, fetched_at,
+         struct_pack(s := status, f := fetched_at, b := body) AS r
+  FROM topic_pages
+  UNION ALL
+  SELECT 'entities', registry_id, snapshot_id, page_no, fetched_at,
+         struct_pack(s := status, f := fetched_at, b := body)
+  FROM entity_pages
+),
+listing_rows AS (
+  SELECT source_kind, source_id, snapshot_id, count(*) AS attempts, count(DISTINCT page_no) AS pages,
+         count(*) - count(DISTINCT struct_pack(p := page_no, r := r)) AS repeated,
+         coalesce(max(page_no) + 1 - count(DISTINCT page_no), 0) AS missing,
+         coalesce(epoch(max(fetched_at)) >= snapshot_id + 900, false) AS late
+  FROM landed_rows GROUP BY source_kind, source_id, snapshot_id
+),
+retried AS (
+  SELECT source_kind, source_id, snapshot_id, count(*) AS retried FROM (
+    SELECT source_kind, source_id, snapshot_id, page_no FROM landed_rows
+    GROUP BY source_kind, source_id, snapshot_id, page_no HAVING count(DISTINCT r) >= 2
+  ) GROUP BY source_kind, source_id, snapshot_id
+),
+unreadable AS (
+  SELECT 'topics' AS source_kind, source_id, snapshot_id, count(*) FILTER (WHERE NOT good) AS unreadable
+  FROM topic_pages_counted GROUP BY source_id, snapshot_id
+  UNION ALL
+  SELECT 'entities', source_id, snapshot_id, count(*) FILTER (WHERE NOT good) FROM entity_pages_counted
+  GROUP BY source_id, snapshot_id
+),
+wholes AS (
+  SELECT 'topics' AS source_kind, source_id, snapshot_id, whole FROM topic_listing
+  UNION ALL
+  SELECT 'entities', source_id, snapshot_id, whole FROM entity_listing
+),
+marks AS (
+  SELECT source_kind, source_id, snapshot_id, count(*) AS marks, max(pages) AS mark_pages
+  FROM landing_marks GROUP BY source_kind, source_id, snapshot_id
+),
+listings AS (
+  SELECT source_kind, source_id, snapshot_id FROM listing_rows
+  UNION SELECT source_kind, source_id, snapshot_id FROM marks
+)
+SELECT k.source_kind, k.source_id, k.snapshot_id,
+       CAST(coalesce(l.attempts, 0) AS INTEGER) AS attempts, CAST(coalesce(l.pages, 0) AS INTEGER) AS pages,
+       CAST(coalesce(t.retried, 0) AS INTEGER) AS retried, CAST(coalesce(l.repeated, 0) AS INTEGER) AS repeated,
+       CAST(coalesce(l.missing, 0) AS INTEGER) AS missing, CAST(coalesce(u.unreadable, 0) AS INTEGER) AS unreadable,
+       coalesce(l.late, false) AS late, CAST(coalesce(m.marks, 0) AS INTEGER) AS marks, m.mark_pages,
+       coalesce(w.whole, false) AS whole
+FROM listings k
+LEFT JOIN listing_rows l USING (source_kind, source_id, snapshot_id)
+LEFT JOIN retried t USING (source_kind, source_id, snapshot_id)
+LEFT JOIN unreadable u USING (source_kind, source_id, snapshot_id)
+LEFT JOIN wholes w USING (source_kind, source_id, snapshot_id)
+LEFT JOIN marks m USING (source_kind, source_id, snapshot_id)
+"""

@@ -56,6 +56,7 @@ CASES = {
     "next_manifest": (q.next_manifest, P.NEXT_MANIFEST_SQL),
     "write_manifest": (q.write_manifest, P.WRITE_MANIFEST_SQL),
     "effective_failures": (q.effective_failures, R.EFFECTIVE_FAILURES_SQL),
+    "landing_audit": (q.landing_audit, G.LANDING_AUDIT_SQL),
 }
 
 
