@@ -234,3 +234,27 @@ FROM steps st JOIN snapshot_failures f
 GROUP BY st.namespace, st.name, st.step
 """
 )
+
+# Tags and owned-key properties in a scope's schema whose table is gone from the
+# catalog or removed by the latest snapshot's diff.
+ORPHANED_STATE_SQL = "WITH " + COUNTED_PAGES_SQL + SCREENED_TOPICS_SQL + TABLE_DIFF_SQL + """,
+state_rows AS (
+  SELECT 'tag' AS kind, t.catalog_name, t.schema_name, t.table_name, t.tag_name AS key FROM table_tags t
+  WHERE EXISTS (SELECT 1 FROM scopes sc WHERE sc.catalog_name = t.catalog_name AND sc.namespace = t.schema_name)
+  UNION ALL
+  SELECT 'manifest', p.catalog_name, p.schema_name, p.table_name, NULL FROM table_properties p
+  WHERE p.property_key = 'managed_tag_keys'
+    AND EXISTS (SELECT 1 FROM scopes sc WHERE sc.catalog_name = p.catalog_name AND sc.namespace = p.schema_name)
+),
+judged AS (
+  SELECT r.*, CASE
+    WHEN NOT EXISTS (SELECT 1 FROM catalog_tables c WHERE c.table_catalog = r.catalog_name
+                       AND c.table_schema = r.schema_name AND c.table_name = r.table_name) THEN 'missing'
+    WHEN EXISTS (SELECT 1 FROM table_diff d JOIN scopes sc USING (namespace)
+                 WHERE d.action = 'remove' AND sc.catalog_name = r.catalog_name
+                   AND d.namespace = r.schema_name AND d.name = r.table_name) THEN 'removed'
+  END AS reason
+  FROM state_rows r
+)
+SELECT kind, catalog_name, schema_name, table_name, key, reason FROM judged WHERE reason IS NOT NULL
+"""

@@ -57,6 +57,7 @@ CASES = {
     "write_manifest": (q.write_manifest, P.WRITE_MANIFEST_SQL),
     "effective_failures": (q.effective_failures, R.EFFECTIVE_FAILURES_SQL),
     "landing_audit": (q.landing_audit, G.LANDING_AUDIT_SQL),
+    "orphaned_state": (q.orphaned_state, R.ORPHANED_STATE_SQL),
 }
 
 
