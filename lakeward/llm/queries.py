@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeward.llm.decontamination import find_passages
+from lakeward.llm.jaccard import near_duplicates as link_near_duplicates
 from lakeward.llm.labelled import fold
 from lakeward.llm.packing import pack, token_pieces
 from lakeward.llm.quality import fit_quality
@@ -116,6 +117,11 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are near copies of one another: shingle similarity of 80 percent or more."""
+    return link_near_duplicates(table(spark, folder, "documents").select("doc_id", "text"), "doc_id").select("doc_id", "n_shingles", "component_id")
+
+
 def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the strings of 200 bytes that also start elsewhere."""
     left = remove_repeats(table(spark, folder, "documents").select("doc_id", "text"))
