@@ -49,8 +49,10 @@ def shingle_set(text: str | None, words: int) -> np.ndarray:
     run = min(words, len(hashes))
     found = np.full(len(hashes) - run + 1, run, np.uint64)
     for i in range(run):
-        found = mix(found * np.uint64(0x9FB21C651E98DF25) + hashes[i : len(hashes) - run + 1 + i])
-    return np.unique(found)
+        found *= np.uint64(0x9FB21C651E98DF25)
+        found += hashes[i : len(hashes) - run + 1 + i]
+    found = np.sort(mix(found))
+    return found[np.r_[True, found[1:] != found[:-1]]]
 
 
 def set_key(shingles: np.ndarray) -> int:
@@ -113,9 +115,9 @@ def _candidates(texts: DataFrame, segments: Segments, words: int) -> DataFrame:
 
     def listing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # copies within a task are listed once
-        for batch in batches:
+        for texts in (batch.column(0)[i : i + 256].to_pylist() for batch in batches for i in range(0, batch.num_rows, 256)):
             found = []
-            for text in batch.column(0).to_pylist():
+            for text in texts:
                 shingles = shingle_set(text, words)
                 if not len(shingles) or (key := set_key(shingles)) in seen:
                     continue
@@ -155,7 +157,9 @@ def _candidates(texts: DataFrame, segments: Segments, words: int) -> DataFrame:
             keys = frame.merge(taken[["set_id", "band", "segment"]], on=["set_id", "band", "segment"])["key"].unique()
             yield pa.RecordBatch.from_arrays([pa.array(keys)], ["key"])
 
-    lists = kept(texts.mapInArrow(listing, listed).repartition("key").mapInArrow(shared, f"{listed}, sets long"), "shared-segments")
+    # a task holds its whole part in memory, so the parts are smaller than usual
+    parts = 4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lists = kept(texts.mapInArrow(listing, listed).repartition(parts, "key").mapInArrow(shared, f"{listed}, sets long"), "shared-segments")
     keys = lists.repartition("set_id").mapInArrow(chosen, "key long").distinct()
     found = kept(lists.select("key", "set_id").join(keys, "key"), "segment-matches")
 
