@@ -37,8 +37,9 @@ def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps one document of each group of near copies."""
-    rows = identified(docs, "documents").select("row_id", "row", F.col("row.text").alias("text"))
-    return near_duplicates(rows, "row_id").where(F.col("component_id") == F.col("row_id")).select("row.*")
+    rows = identified(docs, "documents")
+    found = near_duplicates(rows.select(F.col("row_id").alias("id"), F.col("row.text").alias("text")))
+    return rows.join(found.where("component_id = id"), F.col("row_id") == F.col("id"), "left_semi").select("row.*")
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

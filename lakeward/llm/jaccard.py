@@ -23,9 +23,10 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeward.llm.batches import small
 from lakeward.llm.bytehash import Stretches, mix
 from lakeward.llm.components import connected_components
 from lakeward.llm.storage import kept
@@ -115,9 +116,9 @@ def _candidates(texts: DataFrame, segments: Segments, words: int) -> DataFrame:
 
     def listing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # copies within a task are listed once
-        for texts in (batch.column(0)[i : i + 256].to_pylist() for batch in batches for i in range(0, batch.num_rows, 256)):
+        for batch in small(batches):
             found = []
-            for text in texts:
+            for text in batch.column(0).to_pylist():
                 shingles = shingle_set(text, words)
                 if not len(shingles) or (key := set_key(shingles)) in seen:
                     continue
@@ -199,8 +200,11 @@ def alike_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return links
 
 
-def _links(texts: DataFrame, candidates: DataFrame, percent: int, words: int) -> DataFrame:
-    """``a`` and ``b``: links between alike sets that connect all sets that are connected within a block."""
+def _links(texts: DataFrame, sets: DataFrame, candidates: DataFrame, percent: int, words: int) -> DataFrame:
+    """``a`` and ``b``: links between alike sets that connect all sets that are connected within a block.
+
+    ``texts`` has ``id`` and ``text``, ``sets`` the ``id`` of one document for each ``set_id``.
+    """
     # a large block is dealt into parts, and every two parts meet in a task
     parts = candidates.groupBy("block").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SETS).cast("int").alias("parts"))
     own = F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int")
@@ -209,14 +213,12 @@ def _links(texts: DataFrame, candidates: DataFrame, percent: int, words: int) ->
     wanted = tasks.groupBy("set_id").agg(F.collect_list(F.struct("block", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))).alias("tasks"))
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
-        for batch in batches:
+        for batch in small(batches):
             rows = []
             for key, text, wanted in zip(*(batch.column(c).to_pylist() for c in ("set_id", "text", "tasks")), strict=True):
-                if key not in seen:
-                    seen.add(key)
-                    shingles = shingle_set(text, words).tobytes()
-                    rows += [(t["block"], t["x"], t["y"], key, shingles) for t in wanted]
+                shingles = shingle_set(text, words)
+                if set_key(shingles) == key:  # another text can have the same id
+                    rows += [(t["block"], t["x"], t["y"], key, shingles.tobytes()) for t in wanted]
             if rows:
                 kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.binary())
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)], ["block", "x", "y", "set_id", "shingles"])
@@ -227,39 +229,33 @@ def _links(texts: DataFrame, candidates: DataFrame, percent: int, words: int) ->
         found = alike_sets([np.frombuffer(s, np.uint64) for s in block["shingles"]], percent)
         return pd.DataFrame({"a": [keys[a] for a, _ in found], "b": [keys[b] for _, b in found]}, dtype="int64")
 
-    sets = texts.join(wanted, "set_id").mapInArrow(hashed, "block long, x int, y int, set_id long, shingles binary")
-    return sets.groupBy("block", "x", "y").applyInPandas(compare, "a long, b long")
+    found = texts.join(wanted.join(sets, "set_id"), "id").select("set_id", "text", "tasks").mapInArrow(hashed, "block long, x int, y int, set_id long, shingles binary")
+    return found.groupBy("block", "x", "y").applyInPandas(compare, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, id_column: str, percent: int = 80, words: int = 5) -> DataFrame:
-    """``docs`` with ``n_shingles`` and ``component_id``: the smallest id that links lead to, its own included.
+def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFrame:
+    """For each row of ``docs`` (``id`` and ``text``): ``id``, ``n_shingles`` and ``component_id``.
 
-    Two documents are linked when the Jaccard similarity of their sets of
-    ``words``-word shingles is at least ``percent``.  Words end at ASCII white
+    ``component_id`` is the smallest id that links lead to, the document's own
+    included.  Two documents are linked when the Jaccard similarity of their sets
+    of ``words``-word shingles is at least ``percent``.  Words end at ASCII white
     space, and A-Z count as a-z.  A document with fewer words is one shingle; one
     without words, or a null text, has none and is linked with nothing.  Copies
-    share a component.  ``docs`` needs ``text`` and a column of ids, whose own
-    columns of the two new names are replaced.
+    share a component, and rows that repeat an id are documents of their own.
     """
 
     @F.pandas_udf("set_id long, n_shingles long")
     def measured(texts: pd.Series) -> pd.DataFrame:
-        sets = [shingle_set(text, words) for text in texts]
-        return pd.DataFrame({"set_id": [set_key(s) for s in sets], "n_shingles": [len(s) for s in sets]}, dtype="int64")
-
-    def measure(text: Column) -> Column:
-        return measured(text).alias("found")
-
-    docs = docs.drop("n_shingles", "component_id")
-    keyed = docs.select("text", measure(F.col("text"))).select("found.set_id", "text")
-    links = _links(keyed, kept(_candidates(docs.select("text"), Segments(percent), words), "candidates"), percent, words)
-    roots = connected_components(links)
-
-    rows = docs.select(F.struct("*").alias("row"), measure(F.col("text"))).select("row", "found.*")
-    sets = docs.select(F.col(id_column).alias("id"), measure(F.col("text"))).select("id", "found.*").where("n_shingles > 0")
-    root = F.coalesce("root", "set_id")
-    sizes = kept(sets.groupBy("set_id").agg(F.min("id").alias("id")).join(roots, F.col("set_id") == F.col("node"), "left").select("set_id", root.alias("root"), "id"), "sets")
-    first = sizes.groupBy("root").agg(F.min("id").alias("component_id"))
-    named = sizes.join(first, "root").select("set_id", "component_id")
-    component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col(f"row.{id_column}"))
-    return rows.join(named, "set_id", "left").select("row.*", "n_shingles", component.alias("component_id"))
+        found = [(set_key(s), len(s)) for s in (shingle_set(text, words) for text in texts)]
+        return pd.DataFrame(found, columns=["set_id", "n_shingles"], dtype="int64")
+
+    docs = docs.select("id", "text")
+    members = kept(docs.select("id", measured("text").alias("found")).select("id", "found.*"), "members")
+    sets = members.where("n_shingles > 0 and id is not null").groupBy("set_id").agg(F.min("id").alias("id"))
+    candidates = kept(_candidates(docs.where("id is not null").select("text"), Segments(percent), words), "candidates")
+    roots = connected_components(_links(docs, sets, candidates, percent, words))
+
+    rooted = kept(sets.join(roots, F.col("set_id") == F.col("node"), "left").select("set_id", "id", F.coalesce("root", "set_id").alias("root")), "sets")
+    named = rooted.join(rooted.groupBy("root").agg(F.min("id").alias("component_id")), "root").select("set_id", "component_id")
+    component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("id"))
+    return members.join(named, "set_id", "left").select("id", "n_shingles", component.alias("component_id"))

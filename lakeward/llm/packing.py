@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeward.llm.batches import small
 from lakeward.llm.storage import kept
 from lakeward.llm.tokens import encoder, text_batches
 
@@ -134,7 +135,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) ->
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, end = encoder(tokenizer), np.array([end_id], "<u4").tobytes()
-        for batch in batches:
+        for batch in small(batches, 1024):
             texts, keys = batch.column("text").to_pylist(), batch.column("doc_id").to_pylist()
             for first, last in text_batches(texts):
                 rows = []

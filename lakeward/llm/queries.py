@@ -119,7 +119,8 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are near copies of one another: shingle similarity of 80 percent or more."""
-    return link_near_duplicates(table(spark, folder, "documents").select("doc_id", "text"), "doc_id").select("doc_id", "n_shingles", "component_id")
+    docs = table(spark, folder, "documents").select(F.col("doc_id").alias("id"), "text")
+    return link_near_duplicates(docs).withColumnRenamed("id", "doc_id")
 
 
 def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

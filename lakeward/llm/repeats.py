@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeward.llm.batches import small
 from lakeward.llm.bytehash import Stretches, mix
 from lakeward.llm.storage import identified, kept
 
@@ -114,7 +115,7 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     docs = identified(docs, "documents")
 
     def digits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             found = []
             for row_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 if text.is_valid and len(data := text.as_buffer()) >= length:
@@ -137,7 +138,7 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     shared = kept(passes.where((F.col("alike") > 1) | F.col("differ")).select("row_id", "place", "first", (F.col("alike") > 1).alias("repeated"), (F.col("differ") & (F.col("number") == 1)).alias("sorted")), "shared-places")
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             found = []
             for row_id, text, asked in zip(batch.column("row_id").to_pylist(), batch.column("text"), batch.column("asked").to_pylist(), strict=True):
                 data = text.as_buffer().to_pybytes()
@@ -165,7 +166,7 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     spans = whole.unionByName(partly).groupBy("row_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             left, removed = [], []
             for text, found in zip(batch.column("text"), batch.column("spans").to_pylist(), strict=True):
                 data = text.as_buffer().to_pybytes() if text.is_valid else b""

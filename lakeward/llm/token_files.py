@@ -29,6 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakeward.llm.batches import small
 from lakeward.llm.tokens import encoder, text_batches
 
 NULL_ID = -(2**63)
@@ -58,7 +59,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
         lengths, keys = [np.zeros(1, "<i8")], []
         store.create_dir(path, recursive=True)
         with store.open_output_stream(f"{path}/{name}.ids") as out:
-            for batch in batches:
+            for batch in small(batches, 1024):
                 texts = batch.column("text").to_pylist()
                 keys.append(batch.column("doc_id").cast(pa.int64()).fill_null(NULL_ID).to_numpy(zero_copy_only=False).astype("<i8"))
                 for start, stop in text_batches(texts):
