@@ -103,10 +103,9 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule]) -> DataFrame:
     scores = kept(_grams(urls, "url_id").join(ratios, "gram").groupBy("url_id").agg(F.avg("ratio").alias("score")), "url-scores")
     scored = urls.join(scores, "url_id")
 
-    # the threshold lies between the classes' means, as many standard deviations from either
-    mean, spread = ({c: f(F.when(~trains & (F.col("label") == c), F.col("score"))) for c in ("allow", "block")} for f in (F.avg, F.stddev_pop))
-    middle = (mean["allow"] * (spread["block"] + 1e-9) + mean["block"] * (spread["allow"] + 1e-9)) / (spread["allow"] + spread["block"] + 2e-9)
-    threshold = scored.agg(middle).first()[0]
+    # half-way between the classes' medians, which a few odd URLs don't move
+    median = {c: F.percentile_approx(F.when(~trains & (F.col("label") == c), F.col("score")), 0.5) for c in ("allow", "block")}
+    threshold = scored.agg((median["allow"] + median["block"]) / 2).first()[0]
     judged = scored.select("url", (F.col("score") - F.lit(threshold) if threshold is not None else F.lit(0.0)).alias("url_score"))
 
     own = F.when(F.col("url_score") >= 0, "allow").otherwise("block")
