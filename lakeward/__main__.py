@@ -81,7 +81,8 @@ def main(argv=None) -> None:
     else:
         pattern = any(ch in args.marks for ch in "*?[")
         q = run_stream(landed, args.marks, args.state, available_now=not args.every, processing_time=args.every,
-                       base_path=os.path.dirname(args.marks.rstrip("/")) if pattern else None)
+                       base_path=os.path.dirname(args.marks.rstrip("/")) if pattern else None,
+                       reload=lambda: _landed(spark, args))
         q.awaitTermination()
         return
     out.show(truncate=False)

@@ -38,7 +38,9 @@ class StateStore:
         """Every commit record: snapshot_id, label, attempt folder, commit time."""
         try:
             return self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.commits_path}/*")
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
 
     def committed(self, snapshot_id: int, label: str) -> str | None:

@@ -174,8 +174,8 @@ def tag_scope(spark, root, snapshot_id=None):
 
 def topic_changes(spark, root):
     L = load_landed(spark, root)
-    status = G.fetch_status(L.scopes, L.topic_pages, L.entity_pages)
-    whole = status.filter("topics_whole").select("cluster_id", "snapshot_id")
+    listings = G.listing_status(G.counted_pages(L.topic_pages, "topics"), "topics").filter("whole")
+    whole = listings.select(F.col("source_id").alias("cluster_id"), "snapshot_id").join(L.scopes.select("cluster_id"), "cluster_id", "left_semi")
     screened = S.screen_topics(G.scan_topics(L.topic_pages), L.scopes)
     return D.topic_changes(S.latest_tables(screened, whole), whole)
 

@@ -95,9 +95,12 @@ def latest_manifest_docs(manifest_docs: DataFrame, scopes: DataFrame) -> DataFra
 
 
 def parse_manifest_doc(content) -> "F.Column":
-    """The document's entries as ``map<string, variant>`` when it is a JSON object, else null."""
+    """The document's entries as ``map<string, variant>`` when it is a JSON object, else null.
+
+    Only the entries become variants, which have a size limit; the document has none.
+    """
     c = F.col(content) if isinstance(content, str) else content
-    return F.try_variant_get(F.try_parse_json(c), "$", "map<string, variant>")
+    return F.from_json(c, "map<string, variant>")
 
 
 def doc_entries(latest_docs: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ nothing.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -72,10 +73,16 @@ def decide(pairs: DataFrame, whole: DataFrame, applied_before: DataFrame) -> Dat
 
 
 class StreamReconciler:
-    """The per-micro-batch work of the continuous reconcile."""
+    """The per-micro-batch work of the continuous reconcile.
 
-    def __init__(self, landed: Landed, state_dir: str):
+    A DataFrame keeps the list of files it was made with, so ``reload`` opens the
+    landed tables anew for each batch; without it, only what had landed when
+    ``landed`` was opened is seen.
+    """
+
+    def __init__(self, landed: Landed, state_dir: str, reload: Callable[[], Landed] | None = None):
         self.landed = landed
+        self.reload = reload
         self.spark: SparkSession = landed.spark
         self.store = StateStore(self.spark, state_dir)
 
@@ -110,6 +117,8 @@ class StreamReconciler:
     def process(self, batch: DataFrame, epoch_id: int) -> None:
         if self.store.committed(epoch_id, EPOCH):
             return
+        if self.reload:
+            self.landed = self.reload()
         batch = batch.select(*[c.split()[0] for c in TABLE_SCHEMAS["landing_marks"].split(", ")])
         marks = self.seen_marks().unionByName(batch)
         before = self.decisions()
@@ -156,15 +165,17 @@ class StreamReconciler:
 
 
 def run_stream(landed: Landed, marks_path: str, state_dir: str, *, available_now: bool = True,
-               processing_time: str | None = None, base_path: str | None = None):
+               processing_time: str | None = None, base_path: str | None = None,
+               reload: Callable[[], Landed] | None = None):
     """Start the continuous reconcile; with ``available_now`` it stops once caught up.
 
     ``marks_path`` is the folder (or file pattern) new landing marks arrive
-    in; ``base_path`` names the folder above it when the pattern is a file.
+    in; ``reload`` opens the landed tables again for each batch, which a stream
+    that keeps running needs to see new pages; ``base_path`` names the folder above it when the pattern is a file.
     Returns the StreamingQuery.
     """
     spark = landed.spark
-    reconciler = StreamReconciler(landed, state_dir)
+    reconciler = StreamReconciler(landed, state_dir, reload)
     reader = spark.readStream.schema(TABLE_SCHEMAS["landing_marks"])
     if base_path:
         reader = reader.option("basePath", base_path)

@@ -18,11 +18,11 @@ from lakeward.functions.expressions import (
 
 KEY_CASES = [
     ("PII", "PII"),
-    ("my_tag", "my_tag"),
-    ("a.b", "a_b"), ("a-b", "a_b"), ("a:b", "a_b"), ("a=b", "a_b"), ("a/b", "a_b"), ("a,b", "a_b"), ("a b", "a_b"),
-    ("a..b--c", "a_b_c"),
-    (".leading.", "leading"),
-    ("data-quality.score/100", "data_quality_score_100"),
+    ("row_count", "row_count"),
+    *((f"left{separator}right", "left_right") for separator in ".-:=/, "),
+    ("north..-east", "north_east"),
+    ("--edge:", "edge"),
+    ("cost/per unit=eur", "cost_per_unit_eur"),
     ("a_.b", "a__b"),
     ("_x_", "x"),
     ("  PII  ", "PII"),
