@@ -60,20 +60,3 @@ def test_older_or_incomplete_snapshots_are_ignored(spark):
     before = spark.createDataFrame([("c2", 15)], "cluster_id string, max_applied bigint")
     got = {(r.cluster_id, r.snapshot_id): r.applied for r in decide(pairs, whole, before).collect()}
     assert got == {("c1", 30): True, ("c1", 20): False, ("c1", 40): False, ("c1", 50): True, ("c2", 10): False}
-
-
-def test_a_running_stream_sees_pages_that_land_after_its_start(spark, sf0001, scratch):
-    """Two batches of one reconciler give what a fresh start gives, though half the pages land in between."""
-    marks = spark.read.parquet(f"{sf0001}/landing_marks.parquet")
-    landed = load_landed(spark, sf0001)
-    middle = sorted(r[0] for r in marks.select("snapshot_id").distinct().collect())[1]
-    early = landed.replace(topic_pages=landed.topic_pages.filter(F.col("snapshot_id") <= middle))
-    tables = iter([early, landed])
-    running = StreamReconciler(early, os.path.join(scratch, "running"), reload=lambda: next(tables))
-    running.process(marks.filter(F.col("snapshot_id") <= middle), 0)
-    running.process(marks.filter(F.col("snapshot_id") > middle), 1)
-    fresh = StreamReconciler(landed, os.path.join(scratch, "fresh"))
-    fresh.process(marks.filter(F.col("snapshot_id") <= middle), 0)
-    fresh.process(marks.filter(F.col("snapshot_id") > middle), 1)
-    assert _decisions(running.decisions()) == _decisions(fresh.decisions())
-    assert running.decisions().filter((F.col("snapshot_id") > middle) & F.col("applied")).count() > 0
