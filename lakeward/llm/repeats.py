@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeward.llm.batches import small
@@ -30,6 +30,8 @@ from lakeward.llm.storage import identified, kept
 
 #: Bytes of a long text that are looked at together.
 SLICE_BYTES = 1 << 19
+#: Contexts of one first digit that a task sorts together; larger groups are dealt out by whole passages.
+GROUP_CONTEXTS = 2_000
 
 
 def digit_places(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -65,11 +67,12 @@ def digit_places(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray,
     return place, np.concatenate(firsts)[first], np.concatenate(seconds)[first]
 
 
-def repeated_around(contexts: list[bytes], lefts: np.ndarray, groups: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each context, the first and last start of a passage that another context of its group has too.
+def passages_around(contexts: list[bytes], lefts: np.ndarray, groups: np.ndarray, length: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each start of a passage in a context, with the contexts that have one there and the passages' hashes.
 
     A context is the text around a first digit, of which it has ``lefts`` bytes
-    before; starts count from ``length // 2`` before the digit, and -1 means none.
+    before; starts count from half a passage before the digit.  Equal passages of
+    one group have equal hashes.
     """
     reach = length - length // 2
     padded = np.zeros((len(contexts), reach + length), np.uint8)
@@ -78,10 +81,15 @@ def repeated_around(contexts: list[bytes], lefts: np.ndarray, groups: np.ndarray
         row[reach - left : reach - left + len(context)] = np.frombuffer(context, np.uint8)
     hashes = Stretches(padded.reshape(-1))
     base = np.arange(len(contexts)) * padded.shape[1]
-    first, last = np.full(len(contexts), -1), np.full(len(contexts), -1)
     for start in range(reach + 1):
         there = np.flatnonzero((start >= reach - lefts) & (start + length <= reach - lefts + sizes))
-        keys = mix(hashes.hash(base[there] + start, base[there] + start + length) ^ groups[there])
+        yield start, there, mix(hashes.hash(base[there] + start, base[there] + start + length) ^ groups[there])
+
+
+def repeated_around(contexts: list[bytes], lefts: np.ndarray, groups: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each context, the first and last start of a passage that another context of its group has too, or -1."""
+    first, last = np.full(len(contexts), -1), np.full(len(contexts), -1)
+    for start, there, keys in passages_around(contexts, lefts, groups, length):
         order = np.argsort(keys)
         same = keys[order][1:] == keys[order][:-1]
         found = there[order[np.r_[same, False] | np.r_[False, same]]] if len(there) else there
@@ -125,17 +133,13 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found, strict=True)], ["row_id", "place", "first", "second"])
 
     texts = docs.select("row_id", F.col("row.text").alias("text"))
-    places = texts.mapInArrow(digits, "row_id long, place long, first long, second long")
-
-    # one sort serves all windows: places by first digit, then by second digit
-    group, alike = Window.partitionBy("first"), Window.partitionBy("first", "second")
-    passes = places.select(
-        "*",
-        F.count(F.lit(1)).over(alike).alias("alike"),
-        F.row_number().over(alike.orderBy("row_id", "place")).alias("number"),
-        (F.min("second").over(group) != F.max("second").over(group)).alias("differ"),
-    )
-    shared = kept(passes.where((F.col("alike") > 1) | F.col("differ")).select("row_id", "place", "first", (F.col("alike") > 1).alias("repeated"), (F.col("differ") & (F.col("number") == 1)).alias("sorted")), "shared-places")
+    places = kept(texts.mapInArrow(digits, "row_id long, place long, first long, second long"), "places")
+
+    # a digit can be that of very many places: they are counted before they are dealt out, and never gathered
+    alike = kept(places.groupBy("first", "second").agg(F.count(F.lit(1)).alias("alike"), F.min(F.struct("row_id", "place")).alias("one")), "digits")
+    differ = alike.groupBy("first").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
+    sorted_places = alike.join(differ, "first").select("one.*", "first", (F.col("alike") > 1).alias("repeated"), (F.col("kinds") > GROUP_CONTEXTS).alias("large"))
+    repeated = places.join(alike.where("alike > 1").select("first", "second"), ["first", "second"], "left_semi")
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small(batches):
@@ -144,26 +148,36 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
                 data = text.as_buffer().to_pybytes()
                 for one in asked:
                     left = min(one["place"], reach)
-                    found.append((row_id, one["place"], one["first"], one["repeated"], left, data[one["place"] - left : one["place"] + length]))
+                    found.append((row_id, one["place"], one["first"], one["repeated"], one["large"], left, data[one["place"] - left : one["place"] + length]))
             if found:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found, strict=True)], ["row_id", "place", "first", "repeated", "before", "context"])
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found, strict=True)], ["row_id", "place", "first", "repeated", "large", "before", "context"])
 
-    asked = shared.where("sorted").groupBy("row_id").agg(F.collect_list(F.struct("place", "first", "repeated")).alias("asked"))
-    around = texts.join(asked, "row_id").mapInArrow(contexts, "row_id long, place long, first long, repeated boolean, before long, context binary")
+    asked = sorted_places.groupBy("row_id").agg(F.collect_list(F.struct("place", "first", "repeated", "large")).alias("asked"))
+    around = kept(texts.join(asked, "row_id").mapInArrow(contexts, "row_id long, place long, first long, repeated boolean, large boolean, before long, context binary"), "contexts")
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = pa.Table.from_batches([b for b in batches if b.num_rows] or [], around_schema)
-        if held.num_rows:
+        if filled := [b for b in batches if b.num_rows]:
+            held = pa.Table.from_batches(filled)
             before, row_id, place, group = (held.column(c).to_numpy() for c in ("before", "row_id", "place", "first"))
             first, last = repeated_around(held.column("context").to_pylist(), before, group.view(np.uint64), length)
             found = np.flatnonzero((first >= 0) & ~held.column("repeated").to_numpy())
             start = place[found] - reach
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in (row_id[found], start + first[found], start + last[found] + length)], ["row_id", "start", "stop"])
 
-    around_schema = pa.schema([("row_id", pa.int64()), ("place", pa.int64()), ("first", pa.int64()), ("repeated", pa.bool_()), ("before", pa.int64()), ("context", pa.binary())])
-    partly = around.repartition("first").mapInArrow(sort, "row_id long, start long, stop long")
-    whole = shared.where("repeated").select("row_id", F.greatest(F.col("place") - reach, F.lit(0)).alias("start"), (F.col("place") + length).alias("stop"))
-    spans = whole.unionByName(partly).groupBy("row_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small(batches, 4096):
+            before, row_id, place, group = (batch.column(c).to_numpy() for c in ("before", "row_id", "place", "first"))
+            for start, there, keys in passages_around(batch.column("context").to_pylist(), before, group.view(np.uint64), length):
+                begin = place[there] - reach + start
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(np.full(len(there), start)), pa.array(row_id[there]), pa.array(place[there]), pa.array(begin)], ["key", "at", "row_id", "place", "start"])
+
+    partly = around.where("not large").repartition("first").mapInArrow(sort, "row_id long, start long, stop long")
+    passages = around.where("large").mapInArrow(dealt, "key long, at long, row_id long, place long, start long")
+    shared = passages.groupBy("key", "at").count().where("count > 1")
+    # the shared passages around a place all overlap
+    among_many = passages.join(shared, ["key", "at"], "left_semi").groupBy("row_id", "place").agg(F.min("start").alias("start"), (F.max("start") + length).alias("stop")).drop("place")
+    whole = repeated.select("row_id", F.greatest(F.col("place") - reach, F.lit(0)).alias("start"), (F.col("place") + length).alias("stop"))
+    spans = whole.unionByName(partly).unionByName(among_many).groupBy("row_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small(batches):

@@ -5,8 +5,10 @@ from __future__ import annotations
 import re
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
+from lakeward.llm import repeats
 from lakeward.llm.decontamination import find_passages
 from lakeward.llm.jaccard import near_duplicates
 from lakeward.llm.repeats import remove_repeats
@@ -34,7 +36,9 @@ def test_near_duplicates_of_an_empty_table(no_docs):
     assert near_duplicates(no_docs.withColumnRenamed("doc_id", "id")).count() == 0
 
 
-def test_repeated_passages_match_every_window(docs):
+@pytest.mark.parametrize("gathered", [repeats.GROUP_CONTEXTS, 0], ids=["sorted together", "dealt by passage"])
+def test_repeated_passages_match_every_window(docs, monkeypatch, gathered):
+    monkeypatch.setattr(repeats, "GROUP_CONTEXTS", gathered)
     length, texts = 60, [(t or "").encode() for t in made_up_texts()]
     seen = Counter(t[i : i + length] for t in texts for i in range(len(t) - length + 1))
     expected = {}
