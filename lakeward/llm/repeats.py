@@ -155,14 +155,25 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     asked = sorted_places.groupBy("row_id").agg(F.collect_list(F.struct("place", "first", "repeated", "large")).alias("asked"))
     around = kept(texts.join(asked, "row_id").mapInArrow(contexts, "row_id long, place long, first long, repeated boolean, large boolean, before long, context binary"), "contexts")
 
+    def repeats_in(held: pa.Table) -> pa.RecordBatch:
+        before, row_id, place, group = (held.column(c).to_numpy() for c in ("before", "row_id", "place", "first"))
+        first, last = repeated_around(held.column("context").to_pylist(), before, group.view(np.uint64), length)
+        found = np.flatnonzero((first >= 0) & ~held.column("repeated").to_numpy())
+        start = place[found] - reach
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in (row_id[found], start + first[found], start + last[found] + length)], ["row_id", "start", "stop"])
+
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if filled := [b for b in batches if b.num_rows]:
-            held = pa.Table.from_batches(filled)
-            before, row_id, place, group = (held.column(c).to_numpy() for c in ("before", "row_id", "place", "first"))
-            first, last = repeated_around(held.column("context").to_pylist(), before, group.view(np.uint64), length)
-            found = np.flatnonzero((first >= 0) & ~held.column("repeated").to_numpy())
-            start = place[found] - reach
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (row_id[found], start + first[found], start + last[found] + length)], ["row_id", "start", "stop"])
+        """Takes the groups as they come, and holds back the last one of a batch, which may go on in the next."""
+        rest: list[pa.RecordBatch] = []
+        for batch in small(batches, 8192):
+            held = pa.Table.from_batches([*rest, batch]).combine_chunks()
+            group = held.column("first").to_numpy()
+            whole = int(np.searchsorted(group, group[-1]))
+            if whole:
+                yield repeats_in(held.slice(0, whole))
+            rest = held.slice(whole).to_batches()
+        if rest:
+            yield repeats_in(pa.Table.from_batches(rest))
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small(batches, 4096):
@@ -171,7 +182,7 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
                 begin = place[there] - reach + start
                 yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(np.full(len(there), start)), pa.array(row_id[there]), pa.array(place[there]), pa.array(begin)], ["key", "at", "row_id", "place", "start"])
 
-    partly = around.where("not large").repartition("first").mapInArrow(sort, "row_id long, start long, stop long")
+    partly = around.where("not large").repartition("first").sortWithinPartitions("first").mapInArrow(sort, "row_id long, start long, stop long")
     passages = around.where("large").mapInArrow(dealt, "key long, at long, row_id long, place long, start long")
     shared = passages.groupBy("key", "at").count().where("count > 1")
     # the shared passages around a place all overlap
