@@ -180,13 +180,13 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
             before, row_id, place, group = (batch.column(c).to_numpy() for c in ("before", "row_id", "place", "first"))
             for start, there, keys in passages_around(batch.column("context").to_pylist(), before, group.view(np.uint64), length):
                 begin = place[there] - reach + start
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(np.full(len(there), start)), pa.array(row_id[there]), pa.array(place[there]), pa.array(begin)], ["key", "at", "row_id", "place", "start"])
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(np.full(len(there), start)), pa.array(row_id[there]), pa.array(place[there]), pa.array(begin), batch.column("repeated").take(pa.array(there))], ["key", "at", "row_id", "place", "start", "repeated"])
 
     partly = around.where("not large").repartition("first").sortWithinPartitions("first").mapInArrow(sort, "row_id long, start long, stop long")
-    passages = around.where("large").mapInArrow(dealt, "key long, at long, row_id long, place long, start long")
+    passages = around.where("large").mapInArrow(dealt, "key long, at long, row_id long, place long, start long, repeated boolean")
     shared = passages.groupBy("key", "at").count().where("count > 1")
-    # the shared passages around a place all overlap
-    among_many = passages.join(shared, ["key", "at"], "left_semi").groupBy("row_id", "place").agg(F.min("start").alias("start"), (F.max("start") + length).alias("stop")).drop("place")
+    # the shared passages around a place all overlap; where everything around it is repeated, it is in `whole` already
+    among_many = passages.where("not repeated").join(shared, ["key", "at"], "left_semi").groupBy("row_id", "place").agg(F.min("start").alias("start"), (F.max("start") + length).alias("stop")).drop("place")
     whole = repeated.select("row_id", F.greatest(F.col("place") - reach, F.lit(0)).alias("start"), (F.col("place") + length).alias("stop"))
     spans = whole.unionByName(partly).unionByName(among_many).groupBy("row_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
