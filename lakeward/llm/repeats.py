@@ -179,14 +179,22 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
         for batch in small(batches, 4096):
             before, row_id, place, group = (batch.column(c).to_numpy() for c in ("before", "row_id", "place", "first"))
             for start, there, keys in passages_around(batch.column("context").to_pylist(), before, group.view(np.uint64), length):
-                begin = place[there] - reach + start
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(np.full(len(there), start)), pa.array(row_id[there]), pa.array(place[there]), pa.array(begin), batch.column("repeated").take(pa.array(there))], ["key", "at", "row_id", "place", "start", "repeated"])
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(np.full(len(there), start)), pa.array(row_id[there]), pa.array(place[there])], ["key", "at", "row_id", "place"])
 
     partly = around.where("not large").repartition("first").sortWithinPartitions("first").mapInArrow(sort, "row_id long, start long, stop long")
-    passages = around.where("large").mapInArrow(dealt, "key long, at long, row_id long, place long, start long, repeated boolean")
-    shared = passages.groupBy("key", "at").count().where("count > 1")
-    # the shared passages around a place all overlap; where everything around it is repeated, it is in `whole` already
-    among_many = passages.where("not repeated").join(shared, ["key", "at"], "left_semi").groupBy("row_id", "place").agg(F.min("start").alias("start"), (F.max("start") + length).alias("stop")).drop("place")
+    # counting tells which passages are alone; what a context has besides is shared, so nothing is looked up passage by passage
+    passages = around.where("large").mapInArrow(dealt, "key long, at long, row_id long, place long")
+    alone = passages.groupBy("key", "at").agg(F.count(F.lit(1)).alias("found"), F.min("row_id").alias("row_id"), F.min("place").alias("place")).where("found = 1")
+    starts = F.sequence(reach - F.col("before"), reach - F.col("before") + F.octet_length("context") - length)
+    shared = F.array_except(starts, F.coalesce("alone", F.array().cast("array<bigint>")))
+    among_many = (
+        around.where("large and not repeated")
+        .join(alone.groupBy("row_id", "place").agg(F.collect_list("at").alias("alone")), ["row_id", "place"], "left")
+        .select("row_id", (F.col("place") - reach).alias("zero"), shared.alias("shared"))
+        .where(F.size("shared") > 0)
+        # the shared passages around a place all overlap
+        .select("row_id", (F.col("zero") + F.array_min("shared")).alias("start"), (F.col("zero") + F.array_max("shared") + length).alias("stop"))
+    )
     whole = repeated.select("row_id", F.greatest(F.col("place") - reach, F.lit(0)).alias("start"), (F.col("place") + length).alias("stop"))
     spans = whole.unionByName(partly).unionByName(among_many).groupBy("row_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
