@@ -133,7 +133,10 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found, strict=True)], ["row_id", "place", "first", "second"])
 
     texts = docs.select("row_id", F.col("row.text").alias("text"))
-    places = kept(texts.mapInArrow(digits, "row_id long, place long, first long, second long"), "places")
+    places = texts.mapInArrow(digits, "row_id long, place long, first long, second long")
+    # most digits occur once; they drop out here, before anything else about them is sent or stored
+    several = places.groupBy("first").count().where("count > 1")
+    places = kept(places.join(several, "first", "left_semi"), "places")
 
     # a digit can be that of very many places: they are counted before they are dealt out, and never gathered
     alike = kept(places.groupBy("first", "second").agg(F.count(F.lit(1)).alias("alike"), F.min(F.struct("row_id", "place")).alias("one")), "digits")

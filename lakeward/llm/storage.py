@@ -18,7 +18,7 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
 def kept(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once and read back, so later steps neither recompute it nor depend on executors."""
     folder = fresh_folder(df.sparkSession, name)
-    df.write.parquet(folder)
+    df.write.option("compression", "zstd").parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
