@@ -36,21 +36,9 @@ def _landed(spark: SparkSession, args):
         state = store.latest()
         if state:
             landed = store.state_of(state[1], landed)
-            if args.command == "tags":
-                docs = spark.read.parquet(f"{state[1]}/manifest_docs") if _has(spark, f"{state[1]}/manifest_docs") else None
-                if docs is not None:
-                    landed = landed.replace(manifest_docs=landed.manifest_docs.unionByName(docs))
     return landed
 
 
-def _has(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
-
-
 def main(argv=None) -> None:
     ap = argparse.ArgumentParser(prog="lakeward")
     sub = ap.add_subparsers(dest="command", required=True)
@@ -73,7 +61,13 @@ def main(argv=None) -> None:
     if args.command == "reconcile":
         out = J.reconcile(landed, args.state, args.snapshot, sync_tags=not args.tables_only)
     elif args.command == "tags":
-        out = J.reconcile_tags_only(landed, args.state, args.snapshot)
+        store, version = StateStore(spark, args.state), J.commit_tags(landed, args.state, args.snapshot)
+        store.read(version, "report").show(truncate=False)
+        failed = store.read(version, "failed_scopes")
+        if not failed.isEmpty():
+            failed.show(truncate=False)
+            raise SystemExit("the governance listings of these scopes are not whole; their tags are unchanged")
+        return
     elif args.command == "history":
         out = J.reconcile_history(landed, args.state)
     elif args.command == "verify":

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lakeward.operators import diff as D
 from lakeward.plans import apply as A
+from lakeward.plans import ddl as K
 from lakeward.plans import tagplan as P
 from lakeward.jobs.state import StateStore
 from lakeward.plans.snapshot import SnapshotPlan, latest_snapshot
@@ -25,6 +26,7 @@ from lakeward.sources.landed import Landed
 FULL = "full"
 TABLES_ONLY = "tables"
 TAGS_ONLY = "tags"
+HISTORY = "history"
 
 SUMMARY_COLUMNS = ["namespace", "added", "updated", "removed", "tags_synced", "total_changes"]
 
@@ -36,6 +38,7 @@ def run_outputs(p: SnapshotPlan) -> dict[str, DataFrame]:
         "catalog_tables": p.next_catalog_tables(),
         "table_tags": p.next_table_tags(),
         "table_properties": p.next_table_properties(),
+        "manifest_docs": p.landed.manifest_docs,
         "summary": p.run_summary(),
         "quarantine": p.quarantine(),
     }
@@ -45,20 +48,27 @@ def run_outputs(p: SnapshotPlan) -> dict[str, DataFrame]:
     return out
 
 
+def cluster_ids(landed: Landed) -> list[str]:
+    """The clusters a run covers: one id for each row of the scopes table."""
+    return [r[0] for r in landed.scopes.select("cluster_id").distinct().collect()]
+
+
 def reconcile(landed: Landed, state_dir: str, snapshot_id: int | None = None, *, sync_tags: bool = True,
-              honour_failures: bool = True, **plan_options) -> DataFrame:
+              honour_failures: bool = True, label: str | None = None, **plan_options) -> DataFrame:
     """Reconcile every scope at one snapshot and commit the result.
 
     Scopes whose topic listing at the snapshot is not whole change nothing;
     scopes whose governance listing is not whole change registrations but no
-    tags or owned keys.  A snapshot already committed in ``state_dir`` is not
-    planned again; its committed summary is returned.
+    tags or owned keys.  A snapshot already committed in ``state_dir`` for the
+    same clusters and under the same ``label`` is not planned again; its
+    committed summary is returned.
     """
     store = StateStore(landed.spark, state_dir)
-    label = FULL if sync_tags else TABLES_ONLY
+    label = label or (FULL if sync_tags else TABLES_ONLY)
+    clusters = cluster_ids(landed)
     p = SnapshotPlan(landed, snapshot_id, sync_tags=sync_tags, honour_failures=honour_failures, **plan_options)
-    done = store.committed(p.snapshot_id, label)
-    attempt = done or store.write(p.snapshot_id, label, run_outputs(p))
+    done = store.committed(p.snapshot_id, label, clusters)
+    attempt = done or store.write(p.snapshot_id, label, run_outputs(p), clusters)
     return store.read(attempt, "summary").select(*SUMMARY_COLUMNS)
 
 
@@ -104,32 +114,49 @@ class TagsOnlyPlan(SnapshotPlan):
     def failed_scopes(self) -> DataFrame:
         return self.scope_status.filter(~F.col("tags_whole")).select("cluster_id", "namespace")
 
+    def tag_ddl(self) -> DataFrame:
+        """Tag statements alone: the owned keys go into documents, not into table properties."""
+        return K.render_tag_ddl(self.summary.withColumn("owned_changed", F.lit(False)), self.scopes)
+
     def manifest_docs(self) -> DataFrame:
+        """The documents this run rewrites."""
         return A.write_manifest_json(self.landed.manifest_docs, self.scopes, self.summary)
 
+    def next_manifest_docs(self) -> DataFrame:
+        """All owned-key documents after this run: rewritten ones replace every earlier version of theirs."""
+        docs = self.landed.manifest_docs
+        written = self._keep(self.manifest_docs())
+        paths = docs.groupBy("namespace").agg(F.max_by("doc_path", "modified_at").alias("doc_path"))
+        return docs.join(written, "namespace", "left_anti").unionByName(
+            written.join(paths, "namespace", "left").withColumn("modified_at", F.current_timestamp())
+        )
 
-def reconcile_tags_only(landed: Landed, state_dir: str, snapshot_id: int | None = None) -> DataFrame:
-    """Sync governance tags onto registered tables; returns the per-table tag report.
 
-    Scopes whose governance listing is not whole are reported as failed and
-    change nothing; a scope without registered tables succeeds with no rows.
+def commit_tags(landed: Landed, state_dir: str, snapshot_id: int | None = None) -> str:
+    """Sync governance tags onto registered tables; returns the folder of the committed version.
+
+    Scopes whose governance listing is not whole are listed in its
+    ``failed_scopes`` and change nothing; a scope without registered tables
+    succeeds with no rows in its ``report``.
     """
     store = StateStore(landed.spark, state_dir)
     p = TagsOnlyPlan(landed, snapshot_id)
-    done = store.committed(p.snapshot_id, TAGS_ONLY)
-    if not done:
-        docs = p.manifest_docs().withColumn("modified_at", F.current_timestamp())
-        done = store.write(p.snapshot_id, TAGS_ONLY, {
-            "tag_plan": P.tag_plan(p.facts),
-            "statements": p.tag_ddl(),
-            "catalog_tables": p.landed.catalog_tables,
-            "table_tags": p.next_table_tags(),
-            "table_properties": p.landed.table_properties,
-            "manifest_docs": docs,
-            "failed_scopes": p.failed_scopes(),
-            "report": p.tag_report(),
-        })
-    return store.read(done, "report")
+    clusters = cluster_ids(landed)
+    return store.committed(p.snapshot_id, TAGS_ONLY, clusters) or store.write(p.snapshot_id, TAGS_ONLY, {
+        "tag_plan": P.tag_plan(p.facts),
+        "statements": p.tag_ddl(),
+        "catalog_tables": p.landed.catalog_tables,
+        "table_tags": p.next_table_tags(),
+        "table_properties": p.landed.table_properties,
+        "manifest_docs": p.next_manifest_docs(),
+        "failed_scopes": p.failed_scopes(),
+        "report": p.tag_report(),
+    }, clusters)
+
+
+def reconcile_tags_only(landed: Landed, state_dir: str, snapshot_id: int | None = None) -> DataFrame:
+    """Sync governance tags onto registered tables; returns the per-table tag report."""
+    return StateStore(landed.spark, state_dir).read(commit_tags(landed, state_dir, snapshot_id), "report")
 
 
 def verify_converged(landed: Landed, snapshot_id: int | None = None) -> DataFrame:
@@ -189,8 +216,8 @@ def reconcile_history(landed: Landed, state_dir: str) -> DataFrame:
     state = landed
     parts = []
     for s in snapshots:
-        summary = reconcile(state, state_dir, s)
-        attempt = store.committed(s, FULL)
+        summary = reconcile(state, state_dir, s, label=HISTORY)
+        attempt = store.committed(s, HISTORY, cluster_ids(landed))
         state = store.state_of(attempt, landed)
         applied = whole.filter(F.col("snapshot_id") == s).select("cluster_id")
         parts.append(scope_counts(summary, landed.scopes, s).join(applied, "cluster_id", "left_semi"))

@@ -1,12 +1,12 @@
 """Versioned catalog state without a transactional table format.
 
 Each version of the state tables (``catalog_tables``, ``table_tags``,
-``table_properties`` and the run's plans) is written under a fresh attempt
+``table_properties``, ``manifest_docs`` and the run's plans) is written under a fresh attempt
 folder, and a small commit record is written last.  Readers only follow
 commit records, so a run that dies half-way leaves an attempt nobody reads,
 and nothing is ever overwritten or deleted.  Versions are named after the
-snapshot they apply, so replaying a snapshot that is already committed is a
-no-op.  One writer per state folder is assumed.
+snapshot they apply and record the clusters they cover, so replaying a snapshot
+that is already committed for the same clusters is a no-op.  One writer per state folder is assumed.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql.utils import AnalysisException
 
 from lakeward.sources.landed import TABLE_SCHEMAS, Landed
 
-COMMIT_SCHEMA = "snapshot_id bigint, label string, attempt string, committed_at timestamp"
+COMMIT_SCHEMA = "snapshot_id bigint, label string, attempt string, committed_at timestamp, clusters array<string>"
 
 
 class StateStore:
@@ -43,11 +43,13 @@ class StateStore:
                 raise
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
 
-    def committed(self, snapshot_id: int, label: str) -> str | None:
-        """The attempt folder of a committed version, or None."""
+    def committed(self, snapshot_id: int, label: str, clusters: list[str] | None = None) -> str | None:
+        """The attempt folder of a committed version, or None; with ``clusters``, only one made for just these."""
+        c = self.commits().filter((F.col("snapshot_id") == snapshot_id) & (F.col("label") == label))
+        if clusters is not None:
+            c = c.filter(F.col("clusters") == F.lit(sorted(clusters)).cast("array<string>"))
         row = (
-            self.commits()
-            .filter((F.col("snapshot_id") == snapshot_id) & (F.col("label") == label))
+            c
             .orderBy(F.col("committed_at").desc())
             .select("attempt")
             .first()
@@ -68,13 +70,15 @@ class StateStore:
         row = c.orderBy(F.col("committed_at").desc()).first()
         return (row["snapshot_id"], row["attempt"]) if row else None
 
-    def write(self, snapshot_id: int, label: str, outputs: dict[str, DataFrame]) -> str:
+    def write(self, snapshot_id: int, label: str, outputs: dict[str, DataFrame],
+              clusters: list[str] | None = None) -> str:
         """Write every output under a new attempt folder, then commit it."""
         attempt = f"{self.root}/{label}-{snapshot_id}-{uuid.uuid4().hex[:12]}"
         for name, df in outputs.items():
             df.write.mode("errorifexists").parquet(f"{attempt}/{name}")
         record = self.spark.createDataFrame(
-            [(int(snapshot_id), label, attempt, dt.datetime.now(dt.timezone.utc))], COMMIT_SCHEMA
+            [(int(snapshot_id), label, attempt, dt.datetime.now(dt.timezone.utc),
+              None if clusters is None else sorted(clusters))], COMMIT_SCHEMA
         )
         record.coalesce(1).write.mode("errorifexists").json(
             f"{self.commits_path}/{label}-{snapshot_id}-{uuid.uuid4().hex[:12]}"
@@ -92,4 +96,5 @@ class StateStore:
             catalog_tables=self.read(attempt, "catalog_tables"),
             table_tags=self.read(attempt, "table_tags"),
             table_properties=self.read(attempt, "table_properties"),
+            manifest_docs=self.read(attempt, "manifest_docs"),
         )

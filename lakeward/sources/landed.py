@@ -50,7 +50,7 @@ TABLE_SCHEMAS: dict[str, str] = {
 }
 
 # The tables that hold catalog state; a reconcile writes new versions of these.
-STATE_TABLES = ("catalog_tables", "table_tags", "table_properties")
+STATE_TABLES = ("catalog_tables", "table_tags", "table_properties", "manifest_docs")
 
 
 @dataclass(frozen=True)

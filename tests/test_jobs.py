@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from lakeward.__main__ import main
 from lakeward.jobs.reconcile import reconcile_full, reconcile_tables_only
 from lakeward.jobs.state import StateStore
 from lakeward.plans.snapshot import SnapshotPlan
+from lakeward.sources.catalog import read_manifest_json
 from lakeward.sources.landed import load_landed
 
 
@@ -41,3 +43,46 @@ def test_tables_only_run_leaves_tags_alone_except_for_removed_tables(spark, sf00
     after = {tuple(r) for r in spark.read.parquet(f"{attempt}/table_tags").collect()}
     assert after <= before
     assert {(r[1], r[2]) for r in before - after} <= removed
+
+
+def test_runs_for_different_clusters_at_one_snapshot_both_apply(spark, sf0001, scratch):
+    landed = load_landed(spark, sf0001)
+    store = StateStore(spark, scratch)
+    status = SnapshotPlan(landed).topics_whole.select("cluster_id", "namespace").orderBy("cluster_id").limit(2).collect()
+    assert len(status) == 2
+    found = []
+    for scope in [*status, status[0]]:
+        state = store.latest()
+        one = store.state_of(state[1], landed) if state else landed
+        one = one.replace(scopes=landed.scopes.where(F.col("cluster_id") == scope.cluster_id))
+        found.append(sorted(map(str, reconcile_full(one, scratch).collect())))
+    assert found[0] != found[1]
+    assert found[2] == found[0]
+    assert store.commits().count() == 2
+
+
+def test_owned_key_documents_outlive_other_runs(spark, sf0001, scratch):
+    """Scheduled runs on one state folder: tags, everything, tags again at a later snapshot."""
+    landed = load_landed(spark, sf0001)
+    store = StateStore(spark, scratch)
+    snapshots = [str(r[0]) for r in landed.entity_pages.select("snapshot_id").distinct().orderBy("snapshot_id").collect()]
+    owned = []
+    for command, snapshot in (("tags", snapshots[0]), ("reconcile", snapshots[0]), ("tags", snapshots[-1])):
+        try:
+            main([command, "--landed", sf0001, "--state", scratch, "--snapshot", snapshot])
+            ended_well = True
+        except SystemExit as end:
+            assert "not whole" in str(end.code)
+            ended_well = False
+        _, version = store.latest()
+        docs = store.read(version, "manifest_docs")
+        owned.append({tuple(r) for r in read_manifest_json(docs, landed.scopes).collect()})
+        if command == "tags":
+            assert ended_well == store.read(version, "failed_scopes").isEmpty()
+            assert store.read(version, "statements").where("kind = 'manifest'").isEmpty()
+            # an owned tag that is not wanted any more is unset, so it is owned no longer
+            unset = store.read(version, "tag_plan").where("action = 'unset'").select("namespace", "name", "tag_key")
+            assert not owned[-1] & {tuple(r) for r in unset.collect()}
+    assert owned[0] and owned[1] == owned[0]
+    untouched = {r.namespace for r in landed.manifest_docs.collect()} - {r.namespace for r in docs.collect()}
+    assert not untouched
