@@ -25,14 +25,14 @@ from lakeward.llm.repeats import remove_repeats
 from lakeward.llm.storage import identified, kept
 from lakeward.llm.toxicity import fit_toxicity
 
-#: Documents with at least this probability of being toxic go.
+#: Documents with a term of the lexicon and at least this probability of being toxic go.
 TOXIC = 0.3
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops the documents that the toxicity model rejects; those without text stay."""
+    """Drops the documents that the toxicity model rejects; without usable labels all stay."""
     model = fit_toxicity(table(spark, folder, "documents"), table(spark, folder, "labels"))
-    return docs.where(F.col("text").isNull() | (model.score(F.col("text")) < TOXIC))
+    return docs.where(~model.rejects(F.col("text"), TOXIC))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

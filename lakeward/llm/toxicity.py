@@ -184,6 +184,22 @@ class ToxicityModel:
 
         return probability(text)
 
+    def rejects(self, text: Column, least: float) -> Column:
+        """Whether a text has a term of the lexicon and at least this probability of being toxic.
+
+        The base score alone, all that there is without usable labels, is no
+        evidence against a text.  Never null.
+        """
+        model = self
+
+        @F.pandas_udf("boolean")
+        def rejected(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            for texts in batches:
+                rates = np.array([model.lexicon.rate(x) for x in texts], float)
+                yield pd.Series((rates > 0) & (model.calibration.probability(_features(rates)) >= least), dtype=bool)
+
+        return rejected(text)
+
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, exceptions: Iterable[str] = (), rows: int = TRAINING_ROWS) -> ToxicityModel:
     """Learns from the documents that ``labels`` (doc_id, toxic) marks, at most ``rows`` of them.
