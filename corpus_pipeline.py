@@ -18,7 +18,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeward.llm.decontamination import find_passages
+from lakeward.llm.decontamination import find_near_passages
 from lakeward.llm.jaccard import near_duplicates
 from lakeward.llm.queries import pack_documents, table
 from lakeward.llm.repeats import remove_repeats
@@ -54,8 +54,8 @@ def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops the documents that hold a passage of the benchmark."""
-    return find_passages(docs, table(spark, folder, "benchmark")).where("n_hit = 0").select("row.*")
+    """Drops the documents that hold a passage of the benchmark, be it with a few words changed."""
+    return find_near_passages(docs, table(spark, folder, "benchmark")).where("n_near = 0").select("row.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -5,6 +5,11 @@ places where training texts have it.  A phrase is looked up from its rarest
 word: each of that word's postings names the place where the phrase would have
 to start, and the postings of the phrase's other words, moved back by their
 place in it, must name the same.
+
+Copies with words changed, dropped, inserted or moved are found by proximity:
+nearly all words of a phrase, in any order, close together.  As few of them may
+be missing, one of the phrase's rarest words must be there; the words around its
+postings are compared with the phrase.
 """
 
 from __future__ import annotations
@@ -16,6 +21,8 @@ from lakeward.llm.storage import identified, kept
 
 #: Words in a phrase that is looked up; shorter benchmark texts are looked up whole.
 WINDOW_WORDS = 10
+#: For proximity, one word may be missing for so many in a phrase, and one other may stand between for so many.
+WORDS_PER_MISSING, WORDS_PER_OTHER = 10, 5
 
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -40,6 +47,26 @@ def phrases(benchmark: DataFrame, window: int) -> DataFrame:
     return words.select("item_id", "words", F.explode(starts).alias("start")).select("item_id", F.slice("words", F.col("start"), F.lit(window)).alias("phrase"))
 
 
+def wanted_phrases(benchmark: DataFrame, window: int) -> DataFrame:
+    """The distinct phrases: phrase_id, phrase and the ids of the items that have it."""
+    return kept(phrases(benchmark.where(F.col("item_id").isNotNull()), window).groupBy("phrase").agg(F.collect_set(F.col("item_id").cast("string")).alias("items")).withColumn("phrase_id", F.monotonically_increasing_id()), "phrases")
+
+
+def build_index(docs: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The numbered words of the phrases (term, word), and where ``docs`` have them (row_id, n_words, place, term).
+
+    Term -1 marks the end of each document, so that the index has a row for every document.
+    """
+    end = F.lit("\x00")  # a word in no text
+    vocabulary = wanted.select(F.explode("phrase").alias("word")).distinct()
+    terms = kept(vocabulary.select(F.monotonically_increasing_id().alias("term"), "word").unionByName(docs.sparkSession.range(1).select(F.lit(-1).cast("long").alias("term"), end.alias("word"))), "terms")
+
+    texts = docs.select("row_id", split_words(F.col("row.text")).alias("words"))
+    places = texts.select("row_id", word_count(F.col("words")).alias("n_words"), F.posexplode(F.concat("words", F.array(end))).alias("place", "word"))
+    index = kept(places.join(terms, "word").select("row_id", "n_words", "place", "term"), "index")
+    return terms, index
+
+
 def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """For each row of ``docs``, what it shares with ``benchmark``: ``row``, ``n_words``, ``n_hit`` and ``items``.
 
@@ -49,15 +76,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WO
     null text has no words; a benchmark row without words or id finds nothing.
     """
     docs = identified(docs, "documents")
-    wanted = kept(phrases(benchmark.where(F.col("item_id").isNotNull()), window).groupBy("phrase").agg(F.collect_set(F.col("item_id").cast("string")).alias("items")).withColumn("phrase_id", F.monotonically_increasing_id()), "phrases")
-    # a word in no text marks the end of each document, so that the index has a row for every document
-    end = F.lit("\x00")
-    vocabulary = wanted.select(F.explode("phrase").alias("word")).distinct()
-    terms = kept(vocabulary.select(F.monotonically_increasing_id().alias("term"), "word").unionByName(docs.sparkSession.range(1).select(F.lit(-1).cast("long").alias("term"), end.alias("word"))), "terms")
-
-    texts = docs.select("row_id", split_words(F.col("row.text")).alias("words"))
-    places = texts.select("row_id", word_count(F.col("words")).alias("n_words"), F.posexplode(F.concat("words", F.array(end))).alias("place", "word"))
-    index = kept(places.join(terms, "word").select("row_id", "n_words", "place", "term"), "index")
+    wanted = wanted_phrases(benchmark, window)
+    terms, index = build_index(docs, wanted)
 
     frequency = index.groupBy("term").count()
     parts = wanted.select("phrase_id", F.size("phrase").alias("length"), F.posexplode("phrase").alias("offset", "word")).join(terms, "word").join(frequency, "term")
@@ -86,3 +106,59 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WO
         .join(shared, "row_id", "left")
         .select("row", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items"))
     )
+
+
+def find_near_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+    """For each row of ``docs``, the benchmark phrases that it has nearly: ``row``, ``n_near`` and ``items``.
+
+    A phrase of n words counts if n + n / 5 words in a row of the text hold all
+    but n / 10 of its words (both rounded down), in any order; a word that the
+    phrase repeats must be repeated there too.  So every exact occurrence counts.
+    ``n_near`` is the number of such phrases, and ``items`` has the ids of their
+    items, as sorted strings.
+    """
+    docs = identified(docs, "documents")
+    wanted = wanted_phrases(benchmark, window)
+    terms, index = build_index(docs, wanted)
+
+    # words that no document has are the rarest, and use up what may be missing
+    frequency = index.groupBy("term").count()
+    parts = wanted.select("phrase_id", F.explode("phrase").alias("word")).join(terms, "word").join(frequency, "term", "left")
+    ranked = parts.groupBy("phrase_id").agg(F.sort_array(F.collect_list(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "term"))).alias("terms"))
+    needed = F.floor(F.size("terms") / WORDS_PER_MISSING).cast("int") + 1
+    anchors = kept(ranked.select("phrase_id", F.explode(F.array_distinct(F.slice("terms", F.lit(1), needed))["term"]).alias("term")), "anchors")
+
+    reach = window + window // WORDS_PER_OTHER - 1
+    spots = index.join(anchors.select("term").distinct(), "term", "left_semi").groupBy("row_id").agg(F.collect_list(F.struct("place", "term")).alias("spots"))
+
+    def around(words: Column) -> Column:
+        """Each spot's term with the words up to ``reach`` places away; null beyond the text."""
+        steps = F.sequence(F.lit(-reach), F.lit(reach))
+        return F.transform("spots", lambda spot: F.struct(spot["term"].alias("term"), F.transform(steps, lambda step: F.get(words, spot["place"] + step)).alias("words")))
+
+    # an array of one makes the words a variable, so that a text is split once and not for each spot
+    texts = docs.select("row_id", F.col("row.text").alias("text")).join(spots, "row_id")
+    contexts = texts.select("row_id", F.inline(F.flatten(F.transform(F.array(split_words(F.col("text"))), around))))
+
+    size = F.size("phrase")
+    least, span = size - F.floor(size / WORDS_PER_MISSING).cast("int"), size + F.floor(size / WORDS_PER_OTHER).cast("int")
+    sought = anchors.join(wanted, "phrase_id").select(
+        "term",
+        "phrase_id",
+        "phrase",
+        F.transform(F.array_distinct("phrase"), lambda w: F.struct(w.alias("word"), F.size(F.filter("phrase", lambda x: x == w)).alias("times"))).alias("parts"),
+        least.alias("least"),
+        span.alias("span"),
+    )
+
+    def held(start: Column) -> Column:
+        """How many of the phrase's words the ``span`` words from ``start`` on hold."""
+        part = F.slice("words", start, F.col("span"))
+        return F.aggregate("parts", F.lit(0), lambda n, p: n + F.least(p["times"], F.size(F.filter(part, lambda w: w == p["word"]))))
+
+    # the first test is cheap and rules out nearly all pairs
+    alike = contexts.join(sought, "term").where(F.size(F.array_intersect("phrase", "words")) >= F.size("parts") - size + F.col("least"))
+    near = alike.where(F.exists(F.sequence(reach + 2 - F.col("span"), F.lit(reach + 1)), lambda start: held(start) >= F.col("least")))
+    found = near.select("row_id", "phrase_id").distinct().join(wanted.select("phrase_id", "items"), "phrase_id")
+    found = found.groupBy("row_id").agg(F.count(F.lit(1)).alias("n_near"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
+    return docs.join(found, "row_id", "left").select("row", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"), F.coalesce("items", F.array().cast("array<string>")).alias("items"))

@@ -15,7 +15,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeward.llm.decontamination import find_passages
+from lakeward.llm.decontamination import find_near_passages, find_passages
 from lakeward.llm.jaccard import near_duplicates as link_near_duplicates
 from lakeward.llm.labelled import fold
 from lakeward.llm.packing import pack, token_pieces
@@ -117,6 +117,12 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def near_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many benchmark phrases every document has with few words changed or between, and of which items."""
+    found = find_near_passages(table(spark, folder, "documents").select("doc_id", "text"), table(spark, folder, "benchmark"))
+    return found.select("row.doc_id", "n_near", F.size("items").cast("long").alias("n_items"), F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"))
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are near copies of one another: shingle similarity of 80 percent or more."""
     docs = table(spark, folder, "documents").select(F.col("doc_id").alias("id"), "text")

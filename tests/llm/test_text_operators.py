@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeward.llm import repeats
-from lakeward.llm.decontamination import find_passages
+from lakeward.llm.decontamination import find_near_passages, find_passages
 from lakeward.llm.jaccard import near_duplicates
 from lakeward.llm.repeats import remove_repeats
 from tests.llm.conftest import made_up_texts
@@ -82,3 +82,39 @@ def test_benchmark_passages_of_empty_tables(spark, docs, no_docs):
     nothing = spark.createDataFrame([], "item_id long, text string")
     assert find_passages(no_docs, nothing).count() == 0
     assert find_passages(docs, nothing).where(F.col("n_hit") > 0).count() == 0
+
+
+def test_changed_benchmark_passages_match_every_span(spark, docs):
+    split = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+    texts = dict(enumerate(made_up_texts()))
+    passage = split.findall(texts[22].translate(_ASCII_LOWER))[20:50]
+    made_up = {  # copies of the passage, altered for the test so that no ten words in a row are left
+        "changed": [f"new{k}" if k % 8 == 4 else w for k, w in enumerate(passage)],
+        "dropped": [w for k, w in enumerate(passage) if k % 8 != 4],
+        "inserted": [x for k, w in enumerate(passage) for x in ([w, f"new{k}"] if k % 8 == 4 else [w])],
+        "moved": [passage[k ^ 1] for k in range(len(passage))],
+        "half": [f"new{k}" if k % 2 else w for k, w in enumerate(passage)],
+    }
+    texts |= {100 + i: " ".join(words) for i, words in enumerate(made_up.values())}
+    items = [(1, " ".join(passage)), (2, " ".join(passage[:6])), (3, "a b a b a b a b c d"), (4, None), (5, "one")]
+    phrases = {}
+    for item, text in items:
+        theirs = split.findall(text or "")
+        for k in range(max(1, len(theirs) - 9)) if theirs else ():
+            phrases.setdefault(tuple(theirs[k : k + 10]), set()).add(str(item))
+    expected = {}
+    for i, text in texts.items():
+        own = split.findall((text or "").translate(_ASCII_LOWER))
+        near = [p for p in phrases if any((Counter(own[s : s + len(p) + len(p) // 5]) & Counter(p)).total() >= len(p) - len(p) // 10 for s in range(len(own)))]
+        expected[i] = (len(near), sorted(set().union(*(phrases[p] for p in near))))
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    assert {r.row.doc_id: (r.n_near, r["items"]) for r in find_near_passages(rows, benchmark).collect()} == expected
+    assert [expected[100 + i][0] > 0 for i in range(5)] == [True, True, True, True, False]
+    assert {r.row.doc_id for r in find_passages(rows.where("doc_id between 100 and 103"), benchmark.where("item_id = 1")).where("n_hit > 0").collect()} == set()
+
+
+def test_changed_benchmark_passages_of_empty_tables(spark, docs, no_docs):
+    nothing = spark.createDataFrame([], "item_id long, text string")
+    assert find_near_passages(no_docs, nothing).count() == 0
+    assert find_near_passages(docs, nothing).where("n_near = 0").count() == docs.count()
