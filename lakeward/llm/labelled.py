@@ -12,8 +12,8 @@ def fold(doc_id: Column, folds: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds, F.lit(0)).cast("int")
 
 
-def training_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, characters: int) -> pd.DataFrame:
-    """At most ``rows`` labelled documents as (text, label), each cut to ``characters``.
+def training_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> pd.DataFrame:
+    """At most ``rows`` labelled documents as (text, label), with their whole texts.
 
     ``labels`` holds the rows to learn from.  Which of them are taken depends on
     a hash of their ids alone, so the sample is the same on every run.  Rows
@@ -26,7 +26,7 @@ def training_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, c
         .limit(rows)
     )
     found = (
-        docs.select("doc_id", F.substring("text", 1, characters).alias("text"))
+        docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")  # at most `rows` rows of two numbers
         .where(F.col("text").isNotNull())
         .select("doc_id", "text", "label")

@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from lakeward.llm.calibration import Calibration, fit
 from lakeward.llm.labelled import training_sample
 
-#: Labelled documents that the model is fitted on, and characters read of each.
-TRAINING_ROWS, TRAINING_CHARACTERS = 6_000, 20_000
+#: Labelled documents that the model is fitted on.
+TRAINING_ROWS = 6_000
 #: Bytes of a dictionary, and of the pieces that training texts are cut into.
 DICTIONARY_BYTES, PIECE_BYTES = 16_000, 1_000
 
@@ -108,7 +108,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -
     One half of the sample builds the dictionaries and the other half sets the
     calibration, as a dictionary compresses the texts it was built from too well.
     """
-    sample = training_sample(docs, labels, "quality", rows, TRAINING_CHARACTERS)
+    sample = training_sample(docs, labels, "quality", rows)
     half = np.arange(len(sample)) % 2 == 0
     compressors = build_compressors(sample["text"][half], sample["label"][half])
     return QualityModel(compressors, fit(compressors.features(sample["text"][~half]), sample["label"][~half].to_numpy(float)))

@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 from lakeward.llm.calibration import Calibration, fit
 from lakeward.llm.labelled import training_sample
 
-#: Labelled documents that the lexicon is learned from, and characters read of each.
-TRAINING_ROWS, TRAINING_CHARACTERS = 4_000, 20_000
+#: Labelled documents that the lexicon is learned from.
+TRAINING_ROWS = 4_000
 #: Shortest and longest beginning of a word that can become a term.
 SHORTEST, LONGEST = 3, 8
 #: Terms and exceptions in a lexicon, strongest first.
@@ -208,7 +208,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, exceptions: Iterable[str] =
     calibration; the final lexicon uses all of it.  Without labels every document
     gets the same score of one half.
     """
-    sample = training_sample(docs, labels, "toxic", rows, TRAINING_CHARACTERS)
+    sample = training_sample(docs, labels, "toxic", rows)
     half = np.arange(len(sample)) % 2 == 0
     rates, y = np.zeros(len(sample)), sample["label"].to_numpy(float)
     for part in (half, ~half):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -32,6 +33,14 @@ def test_scores_without_labels(spark, docs):
     assert {r.s for r in docs.select(model.score(F.col("text")).alias("s")).collect()} == {0.5}
 
 
+def test_toxic_words_late_in_a_text_are_learned(spark):
+    rng = random.Random(2)
+    filler = [" ".join("".join(rng.choices("2689", k=9)) for _ in range(2_100)) for _ in range(80)]
+    rows = [(i, f"{text} {'blorg' if i % 2 else 'lovely'}", i % 2) for i, text in enumerate(filler)]  # made-up words
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    assert fit_toxicity(docs.drop("toxic"), docs.drop("text")).lexicon.rate("you blorg") > 0
+
+
 def test_url_rules_and_models(spark):
     rules = [UrlRule("block", "net"), UrlRule("allow", "good.net", "/en/"), UrlRule("allow", "org")]
     urls = [f"http://spam{i}.net/win-cash-{i}" for i in range(40)] + [f"http://a.org/wiki/page-{i}" for i in range(40)]
