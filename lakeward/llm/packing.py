@@ -8,10 +8,11 @@ among those of their length.
 
 Bin completion fills one sequence at a time around the longest piece left.  It
 tries the undominated fillings (those in which no piece can be swapped for a
-longer one that is at hand) from the least waste on.  The first descent, which
-always takes the best fit, gives the first solution; the search then goes back
-for a better one, gives up a branch once its waste rules that out, and ends when
-the bound is met or the steps are used up.
+longer one that is at hand): first the best of those found quickly, then all
+others.  The first descent, which always takes the best fit, gives the first
+solution; the search then goes back for a better one, gives up a branch once its
+waste rules that out, and ends when the bound is met, all is searched or the
+steps are used up.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from lakeward.llm.batches import small
 from lakeward.llm.storage import kept
 from lakeward.llm.tokens import encoder, text_batches
 
-#: Fillings tried for one sequence, and steps of the search after its first solution.
+#: Fillings tried first for one sequence, and steps of the search after its first solution.
 FILLINGS, STEPS = 3, 1_000
 #: Groups that the pieces of one length are numbered in, so that a frequent length is no single group.
 SPREAD = 512
@@ -38,7 +39,7 @@ Filling = tuple[int, ...]
 
 
 def fillings(counts: np.ndarray, capacity: int, limit: int = FILLINGS) -> list[Filling]:
-    """Undominated ways to fill a sequence around the longest piece left, least waste first.
+    """Some undominated ways to fill a sequence around the longest piece left, least waste first.
 
     ``counts[n]`` is the number of pieces of length ``n``.
     """
@@ -75,6 +76,32 @@ def fillings(counts: np.ndarray, capacity: int, limit: int = FILLINGS) -> list[F
     return sorted(found, key=lambda f: (found[f], len(f), [-n for n in f]))[:limit]
 
 
+def other_fillings(counts: np.ndarray, capacity: int, known: list[Filling]) -> Iterator[Filling | None]:
+    """All undominated fillings around the longest piece left but the ``known`` ones; None for each one passed over."""
+    longest = int(np.flatnonzero(counts)[-1])
+    left = counts.copy()
+    left[longest] -= 1
+    chosen, room = [longest], capacity - longest
+    most, extended = capacity, True  # the longest piece that may come next, and whether one was just put in
+    while True:
+        at_hand = np.flatnonzero(left[1 : min(room, most) + 1])
+        if len(at_hand):
+            most, extended = int(at_hand[-1]) + 1, True
+            chosen.append(most)
+            left[most] -= 1
+            room -= most
+            continue
+        if extended:
+            dominated = any(left[n + 1 : n + room + 1].any() for n in set(chosen[1:]))
+            yield None if dominated or tuple(chosen) in known else tuple(chosen)
+        if len(chosen) == 1:
+            return
+        last = chosen.pop()
+        left[last] += 1
+        room += last
+        most, extended = last - 1, False
+
+
 def lower_bound(counts: np.ndarray, capacity: int) -> int:
     """Sequences that no packing can do without: by total length, and by pieces longer than half."""
     lengths = np.arange(len(counts))
@@ -85,17 +112,30 @@ def complete_bins(counts: np.ndarray, capacity: int, steps: int = STEPS) -> list
     """Fillings, each with the number of sequences that have it, for all pieces in ``counts``.
 
     A filling is used as often as the pieces allow, and also once where the
-    search comes back for other solutions, so small inputs are searched in full.
+    search comes back for other solutions.  Inputs that ``steps`` suffice for are
+    searched in full.
     """
     counts = np.asarray(counts, np.int64)
     total, bound = int((counts * np.arange(len(counts))).sum()), lower_bound(counts, capacity)
     best: list[tuple[Filling, int]] | None = None
     fewest = 0
+
+    def uses(left: np.ndarray, used: int, chain: tuple | None, filling: Filling) -> list[tuple]:
+        most = min(int(left[n]) // filling.count(n) for n in set(filling))
+        return [(left, used, chain, (filling, times)) for times in sorted({1, most})]
+
     start: tuple = (counts, 0, None, None)
     stack = [start]
     while stack and (best is None or (steps > 0 and fewest > bound)):
         before, used, chain, choice = stack.pop()
         steps -= best is not None
+        if isinstance(choice, Iterator):  # the fillings that have not been tried here yet
+            filling = next(choice, ())
+            if filling != ():
+                stack.append((before, used, chain, choice))
+            if filling:
+                stack += uses(before, used, chain, filling)
+            continue
         if choice is None:
             left = before
         else:
@@ -116,11 +156,10 @@ def complete_bins(counts: np.ndarray, capacity: int, steps: int = STEPS) -> list
             continue
         if best is not None and used + lower_bound(left, capacity) >= fewest:
             continue
-        for filling in reversed(fillings(left, capacity)):
-            most = min(int(left[n]) // filling.count(n) for n in set(filling))
-            if most > 1:
-                stack.append((left, used, chain, (filling, 1)))
-            stack.append((left, used, chain, (filling, most)))
+        first = fillings(left, capacity)
+        stack.append((left, used, chain, other_fillings(left, capacity, first)))
+        for filling in reversed(first):
+            stack += uses(left, used, chain, filling)
     return best or []
 
 

@@ -82,6 +82,13 @@ def test_bin_completion_is_optimal_on_small_cases():
         assert sum(times for _, times in found) == fewest_bins(lengths, capacity)
 
 
+def test_bin_completion_tries_every_filling():
+    lengths = [1, 2, 2, 3, 8, 16, 19, 25, 27, 42, 46, 48, 61]  # fill three sequences of 100 exactly
+    found = complete_bins(np.bincount(lengths, minlength=101), 100)
+    assert sum(times for _, times in found) == 3
+    assert sorted(n for filling, times in found for n in filling * times) == lengths
+
+
 def test_packed_sequences_hold_all_tokens_without_gaps(docs):
     capacity = 128
     pieces = pack(token_pieces(docs, tokenizer_path("byte_bpe_50k.json"), 0, capacity), capacity).collect()
