@@ -6,6 +6,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeward.llm.storage import kept
+
 
 def fold(doc_id: Column, folds: int) -> Column:
     """The fold of a document: crc32 of its id as text, modulo ``folds`` (a null id: fold 0)."""
@@ -29,7 +31,11 @@ def training_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")  # at most `rows` rows of two numbers
         .where(F.col("text").isNotNull())
-        .select("doc_id", "text", "label")
-        .toPandas()
+        .groupBy("text")
+        .agg(F.min(F.struct("doc_id", "label")).alias("first"))
+        .select("first.doc_id", "text", "first.label")
+        .orderBy(F.xxhash64("doc_id", "text"), "doc_id", "text")
+        .limit(rows)  # an id can have many texts
     )
-    return found.sort_values(["doc_id", "text"]).drop_duplicates("text")[["text", "label"]].reset_index(drop=True)
+    # written first, as a sorted limit that is collected sends so many rows of every partition
+    return kept(found, "sample").toPandas().sort_values(["doc_id", "text"])[["text", "label"]].reset_index(drop=True)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeward.llm import queries
+from lakeward.llm.labelled import training_sample
 from lakeward.llm.toxicity import Lexicon, fit_toxicity
 from lakeward.llm.urls import UrlRule, judge_urls
 
@@ -41,6 +42,13 @@ def test_toxic_words_late_in_a_text_are_learned(spark):
     assert fit_toxicity(docs.drop("toxic"), docs.drop("text")).lexicon.rate("you blorg") > 0
 
 
+def test_sample_is_bounded_when_an_id_has_many_texts(spark):
+    docs = spark.range(60).select(F.lit(1).alias("doc_id"), (F.col("id") % 30).cast("string").alias("text"))
+    labels = spark.createDataFrame([(1, 1)], "doc_id long, toxic int")
+    assert len(training_sample(docs, labels, "toxic", 10)) == 10
+    assert sorted(training_sample(docs, labels, "toxic", 40)["text"]) == sorted(map(str, range(30)))
+
+
 def test_url_rules_and_models(spark):
     rules = [UrlRule("block", "net"), UrlRule("allow", "good.net", "/en/"), UrlRule("allow", "org")]
     urls = [f"http://spam{i}.net/win-cash-{i}" for i in range(40)] + [f"http://a.org/wiki/page-{i}" for i in range(40)]
