@@ -49,7 +49,7 @@ def phrases(benchmark: DataFrame, window: int) -> DataFrame:
 
 def wanted_phrases(benchmark: DataFrame, window: int) -> DataFrame:
     """The distinct phrases: phrase_id, phrase and the ids of the items that have it."""
-    return kept(phrases(benchmark.where(F.col("item_id").isNotNull()), window).groupBy("phrase").agg(F.collect_set(F.col("item_id").cast("string")).alias("items")).withColumn("phrase_id", F.monotonically_increasing_id()), "phrases")
+    return kept(phrases(benchmark, window).groupBy("phrase").agg(F.collect_set(F.col("item_id").cast("string")).alias("items")).withColumn("phrase_id", F.monotonically_increasing_id()), "phrases")
 
 
 def build_index(docs: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -73,7 +73,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WO
     ``row`` is the document's whole row as a struct; it needs a ``text``.
     ``n_hit`` counts the words inside any occurrence of a benchmark phrase, and
     ``items`` has the ids of the items with such a phrase, as sorted strings.  A
-    null text has no words; a benchmark row without words or id finds nothing.
+    null text has no words; a benchmark row without words finds nothing, and one
+    without an id counts in ``n_hit`` only.
     """
     docs = identified(docs, "documents")
     wanted = wanted_phrases(benchmark, window)

@@ -59,23 +59,24 @@ def test_benchmark_passages_match_every_window(spark, docs):
     texts = made_up_texts()
     split = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     inside = split.findall(texts[22])[20:45]
-    items = [(1, " ".join(inside)), (2, " ".join(inside[:4]).upper().replace("É", "é")), (3, None), (4, "..."), (5, "nowhere to be found"), (1, "one"), (None, "one")]
+    items = [(1, " ".join(inside)), (2, " ".join(inside[:4]).upper().replace("É", "é")), (3, None), (4, "..."), (5, "nowhere to be found"), (1, "one"), (None, "one"), (None, " ".join(split.findall(texts[30])[:3]))]
     expected = {}
     words = {i: split.findall((t or "").translate(_ASCII_LOWER)) for i, t in enumerate(texts)}
     for i, own in words.items():
         hit, found = set(), set()
         for item, text in items:
             theirs = split.findall((text or "").translate(_ASCII_LOWER))
-            for k in range(max(1, len(theirs) - 9)) if theirs and item is not None else ():
+            for k in range(max(1, len(theirs) - 9)) if theirs else ():
                 window = theirs[k : k + 10]
                 for p in range(len(own) - len(window) + 1):
                     if own[p : p + len(window)] == window:
                         hit |= set(range(p, p + len(window)))
-                        found.add(str(item))
+                        found |= {str(item)} - {"None"}
         expected[i] = (len(own), len(hit), sorted(found))
     result = find_passages(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
     assert {r.row.doc_id: (r.n_words, r.n_hit, r["items"]) for r in result} == expected
     assert sum(n > 0 for _, n, _ in expected.values()) > 1
+    assert any(n > 0 and not ids for _, n, ids in expected.values())  # found by a row without an id
 
 
 def test_benchmark_passages_of_empty_tables(spark, docs, no_docs):
