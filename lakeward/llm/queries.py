@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 from lakeward.llm.decontamination import find_near_passages, find_passages
 from lakeward.llm.jaccard import near_duplicates as link_near_duplicates
 from lakeward.llm.labelled import fold
+from lakeward.llm.lexical import rank_documents
 from lakeward.llm.packing import pack, token_pieces
 from lakeward.llm.quality import fit_quality
 from lakeward.llm.repeats import remove_repeats
 from lakeward.llm.sharding import write_shuffled_shards
+from lakeward.llm.simhash import near_fingerprints
 from lakeward.llm.storage import fresh_folder, kept
 from lakeward.llm.token_files import read_token_files, write_token_files
 from lakeward.llm.topk import top_k
@@ -149,3 +151,16 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     whole = vectors.where(F.col("id").isNotNull() & F.col("vector").isNotNull() & usable).select("id", F.transform("vector", lambda x: F.floor(x * 256).cast("double")).alias("vector"))
     found = top_k(whole.where(F.col("id") % 50 == 0), whole, 5)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), F.col("score").cast("long"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share the most telling words with each benchmark item."""
+    docs = table(spark, folder, "documents").select(F.col("doc_id").alias("id"), "text")
+    found = rank_documents(docs, table(spark, folder, "benchmark"), 10)
+    return found.select("search.item_id", "rank", F.col("id").alias("doc_id"), "score")
+
+
+def similarity_hashes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's similarity hash, and the group of documents whose hashes lie near one another."""
+    found = near_fingerprints(table(spark, folder, "documents").select(F.col("doc_id").alias("id"), "text"))
+    return found.select(F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
