@@ -103,24 +103,18 @@ def _plain_decimal(text: Column) -> Column:
     return F.concat(sign, int_part, F.lit("."), F.when(frac_part == "", "0").otherwise(frac_part))
 
 
-def json_value_text(v: Column) -> Column:
-    """Compact JSON text of a parsed ``variant`` value, numbers kept in decimal form.
+def json_field_text(text: Column, field: str) -> Column:
+    """Compact JSON text of one field of an object that is given as JSON text.
 
-    Strings keep their quotes, booleans are ``true``/``false``, integers their
-    digits and fractions their shortest decimal form without an exponent
-    (``98.5``, ``10000000.5``, ``51.0``).  JSON null and a missing value give null.
+    Strings keep their quotes, objects the order of their keys, integers all of
+    their digits, and fractions take their shortest decimal form without an
+    exponent (``98.5``, ``10000000.5``, ``51.0``).  JSON null and a missing field give null.
     """
-    kind = F.schema_of_variant(v)
-    text = F.to_json(v)
-    is_null = v.isNull() | F.is_variant_null(v)
-    fraction = F.when(
-        kind.startswith("DECIMAL"),
-        F.when(F.contains(text, F.lit(".")), text).otherwise(F.concat(text, F.lit(".0"))),
-    ).when(
-        kind.isin("DOUBLE", "FLOAT"),
-        F.when(text.rlike("[eE]"), _plain_decimal(text)).otherwise(text),
-    )
-    return F.when(is_null, F.lit(None).cast("string")).otherwise(F.coalesce(fraction, text))
+    value = F.from_json(text, f"`{field}` string")[field]
+    typed = F.from_json(text, f"`{field}` variant")[field]
+    kind = F.schema_of_variant(typed)
+    number = kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT")
+    return F.when(kind == "STRING", F.to_json(typed)).when(number & value.rlike("[eE]"), _plain_decimal(value)).otherwise(value)
 
 
 def tag_value_text(value_json: str | Column) -> Column:

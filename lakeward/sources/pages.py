@@ -17,25 +17,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeward.functions.expressions import json_value_text
+from lakeward.functions.expressions import json_field_text
 
-CORRUPT = "_corrupt_record"
-
-# Topic-listing page body: only the fields the reconcile reads.
-TOPIC_BODY_SCHEMA = (
-    "struct<metadata: struct<next: string>, "
-    "data: array<struct<spec: struct<display_name: string, table_formats: array<string>, "
-    "storage: struct<table_path: string>>, status: struct<phase: string>>>, "
-    f"{CORRUPT}: string>"
+# One listed topic: only the fields the reconcile reads.
+TOPIC_SCHEMA = (
+    "struct<spec: struct<display_name: string, table_formats: array<string>, "
+    "storage: struct<table_path: string>>, status: struct<phase: string>>"
 )
 
-# Governance page body.  Attribute values may be any JSON type, so they are
-# parsed as ``variant`` to keep the difference between ``true`` and ``"true"``.
-ENTITY_BODY_SCHEMA = (
-    "struct<data: struct<kafka_topic: array<struct<qualifiedName: string, tags: array<string>, "
-    "business_metadata: array<struct<name: string, value: variant>>>>>, "
-    f"errors: array<string>, {CORRUPT}: string>"
-)
+# One governance entity.  Attributes stay JSON text until they are needed, so
+# that a value of any type keeps its text and ``true`` differs from ``"true"``.
+ENTITY_SCHEMA = "struct<qualifiedName: string, tags: array<string>, business_metadata: array<string>>"
+
+# Page bodies.  ``{item}`` is the schema of one listed item.
+TOPIC_BODY_SCHEMA = "struct<metadata: struct<next: string>, data: array<{item}>>"
+ENTITY_BODY_SCHEMA = "struct<data: struct<kafka_topic: array<{item}>>, errors: string>"
 
 # A governance listing is paged 500 entities at a time.
 ENTITY_PAGE_SIZE = 500
@@ -43,11 +39,9 @@ ENTITY_PAGE_SIZE = 500
 # A listing whose latest page landed this long after the snapshot is late.
 LATE_AFTER_SECONDS = 900
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
-
 KINDS = {
-    "topics": ("cluster_id", TOPIC_BODY_SCHEMA),
-    "entities": ("registry_id", ENTITY_BODY_SCHEMA),
+    "topics": ("cluster_id", TOPIC_BODY_SCHEMA, TOPIC_SCHEMA, "page.data"),
+    "entities": ("registry_id", ENTITY_BODY_SCHEMA, ENTITY_SCHEMA, "page.data.kafka_topic"),
 }
 
 
@@ -55,28 +49,55 @@ def _attempt_hash() -> Column:
     return F.xxhash64(F.col("status"), F.col("body"))
 
 
+def _read(schema: str) -> Column:
+    """The page in ``body`` as ``page``, with ``read`` true only if the whole text is JSON.
+
+    A field of another type than declared is null and leaves the rest of the page
+    intact.  The body is wrapped in an object whose last field follows it, which
+    is reached only when nothing before it breaks the syntax or is left over.
+    """
+    return F.from_json(F.concat(F.lit('{"page":'), "body", F.lit(',"read":true}')), f"struct<page: {schema}, read: boolean>")
+
+
+def parsed_pages(pages: DataFrame, kind: str) -> DataFrame:
+    """``pages`` with ``p``: for a page of status 200 whose body is one JSON object, its fields and ``items``; else null.
+
+    An item that is no object becomes an item without fields, so that a page
+    always has as many items as its body lists.
+    """
+    _, body, item, listed = KINDS[kind]
+    found = pages.withColumn("b", F.when(F.col("status") == 200, _read(body.format(item=item))))
+    as_text = _read(body.format(item="string"))
+    for field in listed.split("."):
+        as_text = as_text[field]
+    items = F.coalesce(F.col(f"b.{listed}"), F.transform(as_text, lambda text: F.from_json(text, item)))
+    page = F.col("b.page")
+    extra = page["metadata"]["next"].alias("next") if kind == "topics" else page["errors"].alias("errors")
+    whole = F.col("b.read") & page.isNotNull()
+    return found.withColumn("p", F.when(whole, F.struct(items.alias("items"), extra))).drop("b")
+
+
 def counted_pages(pages: DataFrame, kind: str) -> DataFrame:
     """One row per (snapshot_id, source_id, page_no): the attempt that counts.
 
     The attempt with the latest ``fetched_at`` counts; identical repeats count
     once, and differing attempts tied on ``fetched_at`` make the page bad.  A
     counted page is good when its status is 200 and its body parses as a JSON
-    object of the declared shape (governance pages also need no ``errors``).
+    object (governance pages also need no ``errors``).
 
     Columns: snapshot_id, source_id, page_no, status, fetched_at, parses,
     good, has_next, entries, data.
     """
-    source_col, schema = KINDS[kind]
-    parsed = F.when(F.col("status") == 200, F.from_json(F.col("body"), schema, _JSON_OPTIONS))
+    source_col = KINDS[kind][0]
     h = _attempt_hash()
-    rows = pages.select(
+    rows = parsed_pages(pages, kind).select(
         "snapshot_id",
         F.col(source_col).alias("source_id"),
         "page_no",
         "status",
         "fetched_at",
         h.alias("h"),
-        parsed.alias("p"),
+        "p",
     )
     order_hi = F.struct(F.col("fetched_at"), F.col("h"))
     order_lo = F.struct(F.col("fetched_at"), F.bitwise_not(F.col("h")).alias("h"))
@@ -87,19 +108,15 @@ def counted_pages(pages: DataFrame, kind: str) -> DataFrame:
     )
     tied = per_page["hi"]["h"] != F.bitwise_not(per_page["lo"]["h"])
     p = F.col("latest.p")
-    parses = p.isNotNull() & p[CORRUPT].isNull()
+    parses = p.isNotNull()
     good = (~tied) & (F.col("latest.status") == 200) & parses
     if kind == "topics":
-        data = p["data"]
-        nxt = p["metadata"]["next"]
-        has_next = nxt.isNotNull() & (nxt != "")
-        entries = F.size(data)
+        has_next = p["next"].isNotNull() & (p["next"] != "")
+        entries = F.size(p["items"])
     else:
-        data = p["data"]["kafka_topic"]
-        errors = p["errors"]
-        good = good & (errors.isNull() | (F.size(errors) == 0))
+        good = good & (p["errors"].isNull() | p["errors"].isin("", "[]", "{}"))
         has_next = F.lit(None).cast("boolean")
-        entries = F.coalesce(F.size(data), F.lit(0))
+        entries = F.coalesce(F.size(p["items"]), F.lit(0))
     return per_page.select(
         "snapshot_id",
         "source_id",
@@ -110,7 +127,7 @@ def counted_pages(pages: DataFrame, kind: str) -> DataFrame:
         F.coalesce(good, F.lit(False)).alias("good"),
         has_next.alias("has_next"),
         entries.alias("entries"),
-        data.alias("data"),
+        p["items"].alias("data"),
     )
 
 
@@ -174,7 +191,7 @@ def topics_from_counted(counted: DataFrame) -> DataFrame:
 
 
 def entity_items(counted: DataFrame) -> DataFrame:
-    """Entities of every good counted governance page, values still as variants."""
+    """Entities of every good counted governance page, attributes still as JSON text."""
     good = counted.filter("good")
     return good.select(
         "snapshot_id", F.col("source_id").alias("registry_id"), "page_no",
@@ -186,7 +203,7 @@ def entity_items(counted: DataFrame) -> DataFrame:
         F.col("pos").cast("int").alias("pos"),
         F.col("e.qualifiedName").alias("qualified_name"),
         F.col("e.tags").alias("labels"),
-        F.col("e.business_metadata").alias("metadata_v"),
+        F.col("e.business_metadata").alias("attributes"),
     )
 
 
@@ -201,10 +218,9 @@ def scan_entities(entity_pages: DataFrame) -> DataFrame:
 
 def entities_from_counted(counted: DataFrame) -> DataFrame:
     items = entity_items(counted)
-    metadata = F.transform(
-        "metadata_v",
-        lambda m: F.struct(m["name"].alias("name"), json_value_text(m["value"]).alias("value_json")),
-    )
+    metadata = F.transform("attributes", lambda text: F.struct(
+        F.from_json(text, "name string")["name"].alias("name"), json_field_text(text, "value").alias("value_json"),
+    ))
     return items.select(
         "snapshot_id", "registry_id", "page_no", "pos", "qualified_name", "labels",
         metadata.alias("metadata"),
@@ -271,7 +287,7 @@ def landing_audit(topic_pages: DataFrame, entity_pages: DataFrame, landing_marks
     """Per landed listing: retries, repeats, gaps, unreadable pages, lateness and marks."""
     parts = []
     for kind, pages in (("topics", topic_pages), ("entities", entity_pages)):
-        source_col, _ = KINDS[kind]
+        source_col = KINDS[kind][0]
         row_id = F.struct(F.col("fetched_at"), F.length("body"), _attempt_hash())
         per_page = (
             pages.groupBy("snapshot_id", F.col(source_col).alias("source_id"), "page_no")

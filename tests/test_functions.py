@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,37 +12,38 @@ from pyspark.sql import functions as F
 from lakeward.functions.expressions import (
     has_allowed_scheme,
     is_safe_name,
-    json_value_text,
+    json_field_text,
     normalize_tag_key,
     sql_string,
     tag_value_text,
 )
 
-KEY_CASES = [
-    ("PII", "PII"),
-    ("row_count", "row_count"),
-    *((f"left{separator}right", "left_right") for separator in ".-:=/, "),
-    ("north..-east", "north_east"),
-    ("--edge:", "edge"),
-    ("cost/per unit=eur", "cost_per_unit_eur"),
-    ("a_.b", "a__b"),
-    ("_x_", "x"),
-    ("  PII  ", "PII"),
-    ("Tier 1", "Tier_1"),
-    ("a\x1cb", "a_b"),
-    ("a\u00a0b", "a_b"),
-    ("x;(y)`z'", "x_y_z"),
-    ("...", None), ("", None), ("café", None), ("a@b", None),
-]
+#: All characters that a run of separators may hold, white space beyond ASCII included.
+SEPARATORS = ".,-=/:';()`" + "".join(c for c in map(chr, range(0x3001)) if c.isspace())
 
 
 def _one(spark, expr, value, dtype="string"):
     return spark.createDataFrame([(value,)], f"v {dtype}").select(expr(F.col("v")).alias("o")).first()["o"]
 
 
-@pytest.mark.parametrize("raw,key", KEY_CASES)
-def test_normalize_tag_key(spark, raw, key):
-    assert _one(spark, normalize_tag_key, raw) == key
+def plain_key(raw: str) -> str | None:
+    """The tag key of a name, one character at a time."""
+    key = ""
+    for at, char in enumerate(raw):
+        if char not in SEPARATORS:
+            key += char
+        elif at == 0 or raw[at - 1] not in SEPARATORS:
+            key += "_"
+    key = key.strip("_")
+    return key if key and all(c == "_" or (c.isascii() and c.isalnum()) for c in key) else None
+
+
+def test_keys_match_a_plain_version(spark):
+    rng = random.Random(11)
+    raws = [f"{x}{c}{c}{y}" for c in SEPARATORS for x, y in (("", ""), ("", "K9"), ("k", "Z"), ("_", "q_"))]
+    raws += ["".join(rng.choices(SEPARATORS + "aZ0_" * 9 + "ß[]{}@", k=rng.randint(0, 9))) for _ in range(2000)]
+    found = spark.createDataFrame([(r,) for r in raws], "raw string").select("raw", normalize_tag_key("raw").alias("key")).collect()
+    assert [(r.raw, r.key) for r in found] == [(raw, plain_key(raw)) for raw in raws]
 
 
 @settings(max_examples=60, deadline=None)
@@ -65,10 +68,12 @@ def test_normalizing_a_key_again_returns_it(spark, raws):
     ('{"v": "caf\\u00e9"}', '"café"', "café"),
     ('{"v": null}', None, None),
     ('{}', None, None),
+    ('{"v": 9223372036854775808}', "9223372036854775808", "9223372036854775808"),
+    ('{"v": {"b": 1, "a": "x  y"}}', '{"b":1,"a":"x  y"}', '{"b":1,"a":"x  y"}'),
 ])
 def test_value_text(spark, body, json_text, tag_text):
-    df = spark.createDataFrame([(body,)], "b string").select(F.from_json("b", "struct<v: variant>").alias("p"))
-    row = df.select(json_value_text(F.col("p.v")).alias("j")).select("j", tag_value_text("j").alias("t")).first()
+    df = spark.createDataFrame([(f'{{"items": [{body}]}}',)], "b string").select(F.from_json("b", "items array<string>").alias("p"))
+    row = df.select(json_field_text(F.col("p.items")[0], "v").alias("j")).select("j", tag_value_text("j").alias("t")).first()
     assert row.j == json_text
     assert row.t == tag_text
 

@@ -76,6 +76,31 @@ def test_governance_listing_of_500_then_1_is_whole_and_full_last_page_is_not(spa
     assert whole(plan_of(b2))[1] is False
 
 
+def test_a_field_of_another_type_leaves_the_rest_of_its_page(spark):
+    items = [
+        {**topic("odd"), "status": "RUNNING"}, {**topic("flat"), "spec": 7}, 5, None,
+        {**topic("text"), "spec": {"display_name": "text", "table_formats": "DELTA", "storage": {"table_path": "s3://lake/x"}}}, topic("good"),
+    ]
+    b = LandedBuilder(spark)
+    b.topic_page("lkc-a", 0, topic_body(items))
+    p = plan_of(b)
+    found = {r.pos: (r.name, r.location, r.phase, r.table_formats) for r in p.topics.collect()}
+    assert found == {
+        0: ("odd", "s3://lake/t", "", ["DELTA"]), 1: ("", None, "RUNNING", None), 2: ("", None, "", None), 3: ("", None, "", None),
+        4: ("text", "s3://lake/x", "RUNNING", None), 5: ("good", "s3://lake/t", "RUNNING", ["DELTA"]),
+    }
+    assert whole(p) == (True, False)
+
+
+@pytest.mark.parametrize("change", [lambda b: b + " xx", lambda b: b + b, lambda b: b + "}", lambda b: b[:-1], lambda b: f"[{b}]", lambda b: "null"])
+def test_a_body_that_is_not_one_object_voids_its_listing(spark, change):
+    b = LandedBuilder(spark)
+    b.topic_page("lkc-a", 0, change(topic_body([topic("a")])))
+    p = plan_of(b)
+    assert whole(p) == (False, False)
+    assert [r.reason for r in p.quarantine().collect()] == ["unparseable"]
+
+
 def test_graphql_errors_void_the_governance_listing(spark):
     b = LandedBuilder(spark)
     b.topics("lkc-a", [topic("t")])
