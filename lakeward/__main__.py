@@ -20,6 +20,7 @@ import os
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from lakeward.jobs import history
 from lakeward.jobs import reconcile as J
 from lakeward.jobs.state import StateStore
 from lakeward.sources.landed import load_landed
@@ -69,7 +70,7 @@ def main(argv=None) -> None:
             raise SystemExit("the governance listings of these scopes are not whole; their tags are unchanged")
         return
     elif args.command == "history":
-        out = J.reconcile_history(landed, args.state)
+        out = history.reconcile_history(landed, args.state)
     elif args.command == "verify":
         out = J.verify_converged(landed, args.snapshot)
     else:

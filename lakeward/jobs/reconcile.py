@@ -1,9 +1,9 @@
-"""End-to-end reconcile jobs: one snapshot, tables only, tags only, a backfill,
-and the idempotence check.
+"""End-to-end reconcile jobs: one snapshot, tables only, tags only, and the
+idempotence check.
 
-Every job writes its plans, the ordered statements and the next catalog state
-as one committed version in a :class:`StateStore`, and returns a small report
-read back from what it wrote.
+Every job writes its plans, the ordered statements, their outcomes and what it
+changes in the catalog's state as one committed version in a
+:class:`StateStore`, and returns a small report read back from what it wrote.
 """
 
 from __future__ import annotations
@@ -17,28 +17,25 @@ from lakeward.operators import diff as D
 from lakeward.plans import apply as A
 from lakeward.plans import ddl as K
 from lakeward.plans import tagplan as P
-from lakeward.jobs.state import StateStore
+from lakeward.jobs.state import ANY, StateStore
 from lakeward.plans.snapshot import SnapshotPlan, latest_snapshot
 from lakeward.sources import catalog as C
-from lakeward.sources import pages as G
 from lakeward.sources.landed import Landed
 
 FULL = "full"
 TABLES_ONLY = "tables"
 TAGS_ONLY = "tags"
 HISTORY = "history"
+TAGS_HISTORY = "tags-history"
 
 SUMMARY_COLUMNS = ["namespace", "added", "updated", "removed", "tags_synced", "total_changes"]
 
 
 def run_outputs(p: SnapshotPlan) -> dict[str, DataFrame]:
     out = {
-        "table_plan": D.diff_tables(p.plan).join(p.plan.select("namespace", "name", "drift"), ["namespace", "name"]),
+        "table_plan": D.diff_tables(p.plan, "drift"),
         "statements": p.run_ddl(),
-        "catalog_tables": p.next_catalog_tables(),
-        "table_tags": p.next_table_tags(),
-        "table_properties": p.next_table_properties(),
-        "manifest_docs": p.landed.manifest_docs,
+        "outcomes": p.outcomes(),
         "summary": p.run_summary(),
         "quarantine": p.quarantine(),
     }
@@ -55,7 +52,7 @@ def cluster_ids(landed: Landed) -> list[str]:
 
 def reconcile(landed: Landed, state_dir: str, snapshot_id: int | None = None, *, sync_tags: bool = True,
               honour_failures: bool = True, label: str | None = None, **plan_options) -> DataFrame:
-    """Reconcile every scope at one snapshot and commit the result.
+    """Reconcile every scope at one snapshot and commit the result; returns the run summary.
 
     Scopes whose topic listing at the snapshot is not whole change nothing;
     scopes whose governance listing is not whole change registrations but no
@@ -63,13 +60,23 @@ def reconcile(landed: Landed, state_dir: str, snapshot_id: int | None = None, *,
     same clusters and under the same ``label`` is not planned again; its
     committed summary is returned.
     """
+    version = commit_run(landed, state_dir, snapshot_id, sync_tags=sync_tags, honour_failures=honour_failures, label=label, **plan_options)
+    return StateStore(landed.spark, state_dir).read(version, "summary").select(*SUMMARY_COLUMNS)
+
+
+def commit_run(landed: Landed, state_dir: str, snapshot_id: int | None = None, *, sync_tags: bool = True,
+               label: str | None = None, **plan_options) -> str:
+    """Like :func:`reconcile`, but returns the folder of the committed version.
+
+    A run of the history continues one version; it is found again only if it was
+    planned on the same one.
+    """
     store = StateStore(landed.spark, state_dir)
     label = label or (FULL if sync_tags else TABLES_ONLY)
     clusters = cluster_ids(landed)
-    p = SnapshotPlan(landed, snapshot_id, sync_tags=sync_tags, honour_failures=honour_failures, **plan_options)
-    done = store.committed(p.snapshot_id, label, clusters)
-    attempt = done or store.write(p.snapshot_id, label, run_outputs(p), clusters)
-    return store.read(attempt, "summary").select(*SUMMARY_COLUMNS)
+    p = SnapshotPlan(landed, snapshot_id, sync_tags=sync_tags, **plan_options)
+    done = store.committed(p.snapshot_id, label, clusters, landed.version if label == HISTORY else ANY)
+    return done or store.write(p.snapshot_id, label, run_outputs(p), clusters, landed, p.state_changes())
 
 
 def reconcile_full(landed: Landed, state_dir: str, snapshot_id: int | None = None) -> DataFrame:
@@ -101,6 +108,11 @@ class TagsOnlyPlan(SnapshotPlan):
             raise ValueError("no governance pages to reconcile")
         return int(s)
 
+    @cached_property
+    def topic_pages(self) -> DataFrame:
+        """None: what is registered and what governance lists is all a tag run needs."""
+        return self.landed.topic_pages.limit(0)
+
     @cached_property
     def plan(self) -> DataFrame:
         reg = C.scan_registered(self.landed.catalog_tables, self.tags_whole)
@@ -122,17 +134,13 @@ class TagsOnlyPlan(SnapshotPlan):
         """The documents this run rewrites."""
         return A.write_manifest_json(self.landed.manifest_docs, self.scopes, self.summary)
 
-    def next_manifest_docs(self) -> DataFrame:
-        """All owned-key documents after this run: rewritten ones replace every earlier version of theirs."""
-        docs = self.landed.manifest_docs
+    def state_changes(self, cleared: tuple[str, ...] = ()) -> dict[str, DataFrame]:
+        tags = A.tag_changes(self.landed.table_tags, self.facts, self.changes, self.scopes, cleared)
         written = self._keep(self.manifest_docs())
-        paths = docs.groupBy("namespace").agg(F.max_by("doc_path", "modified_at").alias("doc_path"))
-        return docs.join(written, "namespace", "left_anti").unionByName(
-            written.join(paths, "namespace", "left").withColumn("modified_at", F.current_timestamp())
-        )
+        return {"table_tags": tags, "manifest_docs": A.document_changes(self.landed.manifest_docs, written, self.scopes)}
 
 
-def commit_tags(landed: Landed, state_dir: str, snapshot_id: int | None = None) -> str:
+def commit_tags(landed: Landed, state_dir: str, snapshot_id: int | None = None, label: str = TAGS_ONLY) -> str:
     """Sync governance tags onto registered tables; returns the folder of the committed version.
 
     Scopes whose governance listing is not whole are listed in its
@@ -142,16 +150,18 @@ def commit_tags(landed: Landed, state_dir: str, snapshot_id: int | None = None)
     store = StateStore(landed.spark, state_dir)
     p = TagsOnlyPlan(landed, snapshot_id)
     clusters = cluster_ids(landed)
-    return store.committed(p.snapshot_id, TAGS_ONLY, clusters) or store.write(p.snapshot_id, TAGS_ONLY, {
+    done = store.committed(p.snapshot_id, label, clusters, landed.version if label == TAGS_HISTORY else ANY)
+    if done:
+        return done
+    changes = {name: p._keep(log) for name, log in p.state_changes().items()}
+    docs = A.merge_changes(landed.manifest_docs, changes["manifest_docs"], A.STATE_KEYS["manifest_docs"])
+    return store.write(p.snapshot_id, label, {
         "tag_plan": P.tag_plan(p.facts),
         "statements": p.tag_ddl(),
-        "catalog_tables": p.landed.catalog_tables,
-        "table_tags": p.next_table_tags(),
-        "table_properties": p.landed.table_properties,
-        "manifest_docs": p.next_manifest_docs(),
         "failed_scopes": p.failed_scopes(),
         "report": p.tag_report(),
-    }, clusters)
+        "owned_counts": C.read_manifest_json(docs, landed.scopes).groupBy("namespace").agg(F.count(F.lit(1)).alias("owned_keys")),
+    }, clusters, landed, changes)
 
 
 def reconcile_tags_only(landed: Landed, state_dir: str, snapshot_id: int | None = None) -> DataFrame:
@@ -166,11 +176,7 @@ def verify_converged(landed: Landed, snapshot_id: int | None = None) -> DataFram
     for every whole scope when the reconcile is idempotent.
     """
     first = SnapshotPlan(landed, snapshot_id, honour_failures=False)
-    again = first.on_state(
-        catalog_tables=first._keep(first.next_catalog_tables()),
-        table_tags=first._keep(first.next_table_tags()),
-        table_properties=first._keep(first.next_table_properties()),
-    )
+    again = first.on_state(**{name: first._keep(table) for name, table in first.next_state().items()})
     tables = again.plan.filter(F.col("action").isin("add", "update", "remove")).groupBy("namespace").agg(
         F.count(F.lit(1)).alias("t")
     )
@@ -193,39 +199,3 @@ def scope_counts(summary: DataFrame, scopes: DataFrame, snapshot_id: int) -> Dat
         "cluster_id", F.lit(snapshot_id).cast("bigint").alias("snapshot_id"),
         "added", "updated", "removed", "tags_synced",
     )
-
-
-def whole_topic_listings(landed: Landed) -> DataFrame:
-    """(cluster_id, snapshot_id) of every whole topic listing of a scope."""
-    status = G.fetch_status(landed.scopes, landed.topic_pages, landed.entity_pages)
-    return status.filter("topics_whole").select("cluster_id", "snapshot_id")
-
-
-def reconcile_history(landed: Landed, state_dir: str) -> DataFrame:
-    """Replay every whole snapshot of every scope in ascending order, carrying state forward.
-
-    Scopes are independent, so each snapshot is reconciled for all scopes at
-    once; a scope whose listing is not whole at that snapshot is left
-    untouched, which is the same as skipping it.  Each step reads the state
-    the previous step committed.  Returns one row per applied
-    (cluster_id, snapshot_id) with that run's counts for the scope.
-    """
-    store = StateStore(landed.spark, state_dir)
-    whole = whole_topic_listings(landed)
-    snapshots = [r[0] for r in whole.select("snapshot_id").distinct().orderBy("snapshot_id").collect()]
-    state = landed
-    parts = []
-    for s in snapshots:
-        summary = reconcile(state, state_dir, s, label=HISTORY)
-        attempt = store.committed(s, HISTORY, cluster_ids(landed))
-        state = store.state_of(attempt, landed)
-        applied = whole.filter(F.col("snapshot_id") == s).select("cluster_id")
-        parts.append(scope_counts(summary, landed.scopes, s).join(applied, "cluster_id", "left_semi"))
-    if not parts:
-        return landed.spark.createDataFrame(
-            [], "cluster_id string, snapshot_id bigint, added bigint, updated bigint, removed bigint, tags_synced bigint"
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out

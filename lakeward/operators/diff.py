@@ -42,7 +42,8 @@ def _side(df: DataFrame, side: str, **cols) -> DataFrame:
 
 
 def diff_plan(eligible: DataFrame, registered: DataFrame, held: DataFrame,
-              schemes=LOCATION_SCHEMES, allowed=("DELTA",)) -> DataFrame:
+              schemes=LOCATION_SCHEMES, allowed=("DELTA",), source_columns: DataFrame | None = None,
+              registered_columns: DataFrame | None = None) -> DataFrame:
     """The table plan of one snapshot.
 
     ``eligible`` holds eligible topic occurrences of whole listings (the output
@@ -50,33 +51,39 @@ def diff_plan(eligible: DataFrame, registered: DataFrame, held: DataFrame,
     scopes, ``held`` the names managed tables and views hold there.  The last
     occurrence of a name gives the source descriptor; a descriptor with a
     validation problem is left out of both sides, so it is neither changed
-    nor removed.
+    nor removed.  ``source_columns`` and ``registered_columns`` (namespace, name,
+    columns) give the ordered column lists that either side declares; a table
+    without one has none.
 
     Columns: cluster_id, namespace, name, action, drift, old_location,
-    location, table_format, columns.
+    location, table_format, old_columns, columns.
     """
     rows = (
         _side(eligible, "s", cluster_id="cluster_id", page_no="page_no", pos="pos",
-              location="location", table_format="table_format", columns=_no_columns())
+              location="location", table_format="table_format")
         .unionByName(_side(registered, "t", cluster_id="cluster_id", location="location"))
         .unionByName(_side(held, "n"))
     )
-    src = F.when(F.col("side") == "s", F.struct("cluster_id", "location", "table_format", "columns"))
+    for side, lists in (("sc", source_columns), ("tc", registered_columns)):
+        if lists is not None:
+            rows = rows.unionByName(_side(lists, side, columns=F.col("columns").cast(COLUMN_SCHEMA)))
+    src = F.when(F.col("side") == "s", F.struct("cluster_id", "location", "table_format"))
     g = rows.groupBy("namespace", "name").agg(
         F.max_by(src, F.when(F.col("side") == "s", F.struct("page_no", "pos"))).alias("s"),
         F.max(F.when(F.col("side") == "t", F.struct("cluster_id", "location"))).alias("t"),
         F.max(F.col("side") == "n").alias("held"),
+        *[F.coalesce(F.max(F.when(F.col("side") == side, F.col("columns"))), _no_columns()).alias(side) for side in ("sc", "tc")],
     )
     desc = g.select(
         "namespace", "name", "t", "held",
         F.col("s.cluster_id").alias("cluster_id"), F.col("s.location").alias("location"),
-        F.col("s.table_format").alias("table_format"), F.col("s.columns").alias("columns"),
+        F.col("s.table_format").alias("table_format"), F.col("sc").alias("columns"), F.col("tc").alias("old_columns"),
         F.col("s").isNotNull().alias("in_source"),
     )
     invalid = F.col("in_source") & (F.size(violations(schemes, allowed)) > 0)
     in_t = F.col("t").isNotNull()
     loc_differs = ~F.col("location").eqNullSafe(F.col("t.location"))
-    cols_differ = ~F.coalesce(F.col("columns"), _no_columns()).eqNullSafe(_no_columns())
+    cols_differ = ~F.col("columns").eqNullSafe(F.col("old_columns"))
     drift = (
         F.when(loc_differs & cols_differ, F.lit("both"))
         .when(loc_differs, F.lit("location"))
@@ -96,14 +103,15 @@ def diff_plan(eligible: DataFrame, registered: DataFrame, held: DataFrame,
         F.col("t.location").alias("old_location"),
         "location",
         "table_format",
+        "old_columns",
         "columns",
     ).filter(F.col("action").isNotNull())
 
 
-def diff_tables(plan: DataFrame) -> DataFrame:
-    """The public columns of the table plan."""
+def diff_tables(plan: DataFrame, *more: str) -> DataFrame:
+    """The public columns of the table plan, and ``more`` of its columns."""
     return plan.select(
-        "cluster_id", "namespace", "name", "action", "old_location", "location", "table_format"
+        "cluster_id", "namespace", "name", "action", "old_location", "location", "table_format", *more
     )
 
 

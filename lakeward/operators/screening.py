@@ -67,8 +67,8 @@ def skip_reason(schemes=LOCATION_SCHEMES, allowed=DEFAULT_ALLOWED_FORMATS) -> Co
 
 
 def screen_topics(topics: DataFrame, scopes: DataFrame, schemes=LOCATION_SCHEMES,
-                  allowed=DEFAULT_ALLOWED_FORMATS) -> DataFrame:
-    """Listed topics of the scope clusters, each with its first skip reason.
+                  allowed=DEFAULT_ALLOWED_FORMATS, *more: str) -> DataFrame:
+    """Listed topics of the scope clusters, each with its first skip reason, and ``more`` columns of theirs.
 
     ``topics`` is the output of ``scan_topics`` already restricted to one
     snapshot.  Repeated items stay repeated.
@@ -77,7 +77,7 @@ def screen_topics(topics: DataFrame, scopes: DataFrame, schemes=LOCATION_SCHEMES
     t = topics.join(sc, "cluster_id").withColumn("table_format", table_format())
     return t.select(
         "snapshot_id", "cluster_id", "namespace", "page_no", "pos", "name", "location",
-        "table_format", skip_reason(schemes, allowed).alias("skip_reason"),
+        "table_format", skip_reason(schemes, allowed).alias("skip_reason"), *more,
     )
 
 

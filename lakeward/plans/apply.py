@@ -1,25 +1,31 @@
-"""The next catalog state after the plans run.
-
-Each next table is the old one with the plan's changes merged in by key; a
-change whose statement failed at the snapshot is not applied, and one table's
-failure never blocks another.  Merges are one union and one aggregation on the
-table key, never a per-table loop, and data files are never read or touched.
+"""What the plans change in the catalog's state, and the state after it.
+
+A change log holds, for each row of a state table that is new, different or gone,
+its key, its new values and whether it is ``deleted``.  Its size follows the
+plan's, not the table's.  A change whose statement failed at the snapshot is not
+in it, and one table's failure never blocks another.  Merging a log into a table
+removes the rows it names and adds the new ones; a small log is broadcast by the
+planner, so unchanged rows are not shuffled.  Data files are never read or touched.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeward.sources.catalog import MANIFEST_PROPERTY, latest_manifest_docs, parse_manifest_doc
+from lakeward.sources.landed import Landed
 
 TABLE_KEY = ["table_catalog", "table_schema", "table_name"]
 TAG_KEY = ["catalog_name", "schema_name", "table_name"]
 
-CATALOG_COLUMNS = [
-    "table_catalog", "table_schema", "table_name", "table_type", "data_source_format",
-    "comment", "created", "last_altered",
-]
+#: The columns that name a row of each state table.
+STATE_KEYS = {
+    "catalog_tables": TABLE_KEY,
+    "table_tags": [*TAG_KEY, "tag_name"],
+    "table_properties": [*TAG_KEY, "property_key"],
+    "manifest_docs": ["namespace", "doc_path", "modified_at"],
+}
 
 
 def _with_catalog(df: DataFrame, scopes: DataFrame) -> DataFrame:
@@ -42,48 +48,50 @@ def applied_table_changes(plan: DataFrame, failures: DataFrame, scopes: DataFram
     )
 
 
-def apply_table_plan(catalog_tables: DataFrame, changes: DataFrame) -> DataFrame:
-    """The next catalog table list: removes deleted, updates relocated, adds registered."""
-    cur = catalog_tables.select(*TABLE_KEY, F.struct(*CATALOG_COLUMNS).alias("cur"),
-                                F.lit(None).cast("string").alias("action"),
-                                F.lit(None).cast("string").alias("location"),
-                                F.lit(None).cast("string").alias("table_format"))
-    chg = changes.select(
+def merge_changes(table: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
+    """``table`` with a change log applied; ``changes`` has at most one row for each key."""
+    kept = table.join(changes.select(*key), key, "left_anti").select(*table.columns)
+    return kept.unionByName(changes.filter(~F.col("deleted")).select(*table.columns))
+
+
+def catalog_changes(catalog_tables: DataFrame, changes: DataFrame) -> DataFrame:
+    """Change log of the catalog's table list: removes deleted, updates relocated, adds registered."""
+    rows = changes.select(
         F.col("catalog_name").alias("table_catalog"), F.col("namespace").alias("table_schema"),
-        F.col("name").alias("table_name"), F.lit(None).cast(cur.schema["cur"].dataType).alias("cur"),
-        "action", "location", "table_format",
-    )
-    g = cur.unionByName(chg).groupBy(*TABLE_KEY).agg(
-        F.first("cur", ignorenulls=True).alias("cur"),
-        F.first("action", ignorenulls=True).alias("action"),
-        F.first("location", ignorenulls=True).alias("location"),
-        F.first("table_format", ignorenulls=True).alias("table_format"),
-    )
-    act = F.col("action")
-    ts_null = F.lit(None).cast("timestamp")
-    row = (
-        F.when(act == "add", F.struct(
-            F.col("table_catalog"), F.col("table_schema"), F.col("table_name"), F.lit("EXTERNAL").alias("table_type"),
-            F.col("table_format").alias("data_source_format"), F.col("location").alias("comment"),
-            ts_null.alias("created"), ts_null.alias("last_altered")))
-        .when(act == "update", F.struct(
-            F.col("cur.table_catalog"), F.col("cur.table_schema"), F.col("cur.table_name"), F.col("cur.table_type"),
-            F.col("cur.data_source_format"), F.col("location").alias("comment"),
-            F.col("cur.created"), ts_null.alias("last_altered")))
-        .otherwise(F.col("cur"))
-    )
-    return g.filter(~F.coalesce(act == "remove", F.lit(False))).select(row.alias("r")).filter(
-        F.col("r").isNotNull()
-    ).select("r.*")
-
-
-def apply_tag_plan(table_tags: DataFrame, facts: DataFrame, changes: DataFrame, scopes: DataFrame) -> DataFrame:
-    """The next table tags.
+        F.col("name").alias("table_name"), "action", "location", "table_format",
+    )
+    never = F.lit(None).cast("timestamp")
+    new = rows.filter(F.col("action").isin("add", "remove")).select(
+        *TABLE_KEY, F.lit("EXTERNAL").alias("table_type"), F.col("table_format").alias("data_source_format"),
+        F.col("location").alias("comment"), never.alias("created"), never.alias("last_altered"),
+        (F.col("action") == "remove").alias("deleted"),
+    )
+    moved = catalog_tables.join(rows.filter(F.col("action") == "update").select(*TABLE_KEY, "location"), TABLE_KEY).select(
+        *TABLE_KEY, "table_type", "data_source_format", F.col("location").alias("comment"), "created",
+        never.alias("last_altered"), F.lit(False).alias("deleted"),
+    )
+    return new.unionByName(moved)
+
+
+def _table_rows(changes: DataFrame, actions: tuple[str, ...]) -> DataFrame:
+    return changes.filter(F.col("action").isin(*actions)).select(
+        "catalog_name", F.col("namespace").alias("schema_name"), F.col("name").alias("table_name")
+    )
+
+
+def _with_leftovers(edits: DataFrame, table: DataFrame, gone: DataFrame, key: str, value: str) -> DataFrame:
+    """``edits`` and a deletion for every other row of ``table`` that belongs to the tables in ``gone``."""
+    left = table.join(gone, TAG_KEY, "left_semi").join(edits.select(*TAG_KEY, key), [*TAG_KEY, key], "left_anti")
+    return edits.unionByName(left.select(*TAG_KEY, key, F.lit(None).cast("string").alias(value), F.lit(True).alias("deleted")))
+
+
+def tag_changes(table_tags: DataFrame, facts: DataFrame, changes: DataFrame, scopes: DataFrame, cleared=("remove",)) -> DataFrame:
+    """Change log of the table tags.
 
     For a table whose set did not fail, new keys are added and changed keys
     take the desired value; for one whose unset did not fail, unset keys are
-    deleted.  Tags of removed tables go with them, and an add whose create
-    failed gets no tags.  Everything else passes through unchanged.
+    deleted.  An add whose create failed gets no tags.  Tables whose change is one
+    of ``cleared`` lose all other tags.
     """
     ok_set = F.col("action").isin("set_new", "set_changed") & ~F.col("set_failed") & ~(
         F.coalesce(F.col("table_action") == "add", F.lit(False)) & F.col("failed_create_table")
@@ -91,29 +99,10 @@ def apply_tag_plan(table_tags: DataFrame, facts: DataFrame, changes: DataFrame,
     ok_unset = (F.col("action") == "unset") & ~F.col("unset_failed")
     edits = _with_catalog(facts.filter(ok_set | ok_unset), scopes).select(
         F.col("catalog_name"), F.col("namespace").alias("schema_name"), F.col("name").alias("table_name"),
-        F.col("tag_key").alias("tag_name"),
-        F.when(ok_set, F.col("tag_value")).alias("tag_value"),
-        F.when(ok_set, F.lit("set")).otherwise(F.lit("unset")).alias("op"),
+        F.col("tag_key").alias("tag_name"), F.when(ok_set, F.col("tag_value")).alias("tag_value"),
+        (F.col("action") == "unset").alias("deleted"),
     )
-    removed = changes.filter(F.col("action") == "remove").select(
-        "catalog_name", F.col("namespace").alias("schema_name"), F.col("name").alias("table_name"),
-        F.lit(None).cast("string").alias("tag_name"), F.lit(None).cast("string").alias("tag_value"),
-        F.lit("drop").alias("op"),
-    )
-    cur = table_tags.select(*TAG_KEY, "tag_name", "tag_value", F.lit("cur").alias("op"))
-    u = cur.unionByName(edits).unionByName(removed)
-    w = Window.partitionBy(*TAG_KEY)
-    dropped = F.coalesce(F.max(F.col("op") == "drop").over(w), F.lit(False))
-    keyed = u.withColumn("dropped", dropped).filter(~F.col("dropped") & F.col("tag_name").isNotNull())
-    g = keyed.groupBy(*TAG_KEY, "tag_name").agg(
-        F.max(F.col("op") == "cur").alias("had"),
-        F.first(F.when(F.col("op") == "cur", F.struct("tag_value")), ignorenulls=True).alias("old"),
-        F.first(F.when(F.col("op") == "set", F.struct("tag_value")), ignorenulls=True).alias("new"),
-        F.max(F.col("op") == "unset").alias("unset"),
-    )
-    value = F.when(F.col("new").isNotNull(), F.col("new.tag_value")).otherwise(F.col("old.tag_value"))
-    keep = F.col("new").isNotNull() | (F.col("had") & ~F.col("unset"))
-    return g.filter(keep).select(*TAG_KEY, "tag_name", value.alias("tag_value"))
+    return _with_leftovers(edits, table_tags, _table_rows(changes, cleared), "tag_name", "tag_value")
 
 
 def write_manifest(summary: DataFrame, scopes: DataFrame) -> DataFrame:
@@ -124,12 +113,13 @@ def write_manifest(summary: DataFrame, scopes: DataFrame) -> DataFrame:
     )
 
 
-def next_table_properties(table_properties: DataFrame, manifest_rows: DataFrame, summary: DataFrame,
-                          changes: DataFrame) -> DataFrame:
-    """The next table properties: rewritten owned-key values merged in, removed tables' properties gone.
+def property_changes(table_properties: DataFrame, manifest_rows: DataFrame, summary: DataFrame,
+                     changes: DataFrame, cleared=("remove",)) -> DataFrame:
+    """Change log of the table properties: rewritten owned-key values, and removed tables' properties gone.
 
     A table whose ``set_manifest`` statement failed keeps its old value, and an
-    add whose create failed gets no property.
+    add whose create failed gets no property.  Tables whose change is one of
+    ``cleared`` lose all other properties.
     """
     failed = summary.filter(
         F.coalesce(F.col("manifest_failed"), F.lit(False))
@@ -137,25 +127,9 @@ def next_table_properties(table_properties: DataFrame, manifest_rows: DataFrame,
     ).select("namespace", "name")
     writes = manifest_rows.join(failed, ["namespace", "name"], "left_anti").select(
         "catalog_name", F.col("namespace").alias("schema_name"), F.col("name").alias("table_name"),
-        F.lit(MANIFEST_PROPERTY).alias("property_key"), "property_value", F.lit("set").alias("op"),
-    )
-    removed = changes.filter(F.col("action") == "remove").select(
-        "catalog_name", F.col("namespace").alias("schema_name"), F.col("name").alias("table_name"),
-        F.lit(None).cast("string").alias("property_key"), F.lit(None).cast("string").alias("property_value"),
-        F.lit("drop").alias("op"),
+        F.lit(MANIFEST_PROPERTY).alias("property_key"), "property_value", F.lit(False).alias("deleted"),
     )
-    cur = table_properties.select(*TAG_KEY, "property_key", "property_value", F.lit("cur").alias("op"))
-    u = cur.unionByName(writes).unionByName(removed)
-    w = Window.partitionBy(*TAG_KEY)
-    keyed = u.withColumn("dropped", F.coalesce(F.max(F.col("op") == "drop").over(w), F.lit(False))).filter(
-        ~F.col("dropped") & F.col("property_key").isNotNull()
-    )
-    g = keyed.groupBy(*TAG_KEY, "property_key").agg(
-        F.first(F.when(F.col("op") == "cur", F.struct("property_value")), ignorenulls=True).alias("old"),
-        F.first(F.when(F.col("op") == "set", F.struct("property_value")), ignorenulls=True).alias("new"),
-    )
-    value = F.coalesce(F.col("new"), F.col("old"))
-    return g.select(*TAG_KEY, "property_key", value["property_value"].alias("property_value"))
+    return _with_leftovers(writes, table_properties, _table_rows(changes, cleared), "property_key", "property_value")
 
 
 def _doc_json(entries: DataFrame, salt_buckets: int) -> DataFrame:
@@ -204,3 +178,30 @@ def write_manifest_json(manifest_docs: DataFrame, scopes: DataFrame, summary: Da
         F.max_by("keys_json", "src").alias("keys_json")
     )
     return _doc_json(merged, salt_buckets)
+
+
+def document_changes(manifest_docs: DataFrame, written: DataFrame, scopes: DataFrame) -> DataFrame:
+    """Change log of the owned-key documents: each one ``written`` replaces all earlier versions of its namespace's."""
+    paths = manifest_docs.groupBy("namespace").agg(F.max_by("doc_path", "modified_at").alias("doc_path"))
+    first = F.concat("catalog_name", F.lit("/"), "namespace", F.lit(".json"))
+    new = written.join(scopes.select("namespace", "catalog_name"), "namespace").join(paths, "namespace", "left").select(
+        "namespace", F.coalesce("doc_path", first).alias("doc_path"), F.current_timestamp().alias("modified_at"),
+        "content", F.lit(False).alias("deleted"),
+    )
+    old = manifest_docs.join(written.select("namespace"), "namespace", "left_semi")
+    return new.unionByName(old.select("namespace", "doc_path", "modified_at", F.lit(None).cast("string").alias("content"), F.lit(True).alias("deleted")))
+
+
+def removal_changes(state: Landed, removed: DataFrame) -> dict[str, DataFrame]:
+    """Change logs that drop tables (``applied_table_changes``' columns) with all their tags and properties."""
+    gone = _table_rows(removed, ("remove",))
+    value = F.lit(None).cast("string")
+
+    def all_of(table: DataFrame, key: str, name: str) -> DataFrame:
+        return table.join(gone, TAG_KEY, "left_semi").select(*TAG_KEY, key, value.alias(name), F.lit(True).alias("deleted"))
+
+    return {
+        "catalog_tables": catalog_changes(state.catalog_tables, removed),
+        "table_tags": all_of(state.table_tags, "tag_name", "tag_value"),
+        "table_properties": all_of(state.table_properties, "property_key", "property_value"),
+    }

@@ -76,6 +76,40 @@ def render_table_ddl(plan: DataFrame, scopes: DataFrame) -> DataFrame:
     )
 
 
+def drift_statements(plan: DataFrame, scopes: DataFrame) -> DataFrame:
+    """Per drifted table: what differs, both column lists, and its statements in order.
+
+    A moved table is relocated; one whose column list changed is dropped and
+    created again over the same files.
+    """
+    drifted = plan.filter(F.col("drift").isNotNull())
+    steps = table_statements(drifted, scopes).filter(F.col("kind") == "update").groupBy("namespace", "name").agg(
+        F.array_sort(F.collect_list(F.struct("step", "statement"))).alias("steps")
+    )
+    return drifted.join(steps, ["namespace", "name"]).select(
+        "namespace", "name", "drift", "old_columns", "columns", F.col("steps.statement").alias("statements")
+    )
+
+
+def hand_over_statements(registered: DataFrame, current: DataFrame, owned: DataFrame) -> DataFrame:
+    """Per registered table: the statement that drops it, the one that restores its tags, and its owned keys.
+
+    ``restore_statement`` is null for a table without tags.
+    """
+    tag = F.struct(F.col("tag_key").alias("key"), F.col("tag_value").alias("value"))
+    tags = current.groupBy("namespace", "name").agg(F.array_sort(F.collect_list(tag)).alias("tags"))
+    keys = owned.groupBy("namespace", "name").agg(F.array_sort(F.collect_list("tag_key")).alias("owned_keys"))
+    t = table_ident(F.col("catalog_name"), F.col("namespace"), F.col("name"))
+    pairs = F.array_join(F.transform("tags", lambda e: F.concat(
+        sql_string(F.concat(F.lit(TAG_PROPERTY_PREFIX), e["key"])), F.lit(" = "), sql_string(e["value"]))), ", ")
+    rows = registered.join(tags, ["namespace", "name"], "left").join(keys, ["namespace", "name"], "left")
+    return rows.select(
+        "namespace", "name", F.concat(F.lit("DROP TABLE IF EXISTS "), t).alias("drop_statement"),
+        F.when(F.size("tags") > 0, F.concat(F.lit("ALTER TABLE "), t, F.lit(" SET TBLPROPERTIES ("), pairs, F.lit(")"))).alias("restore_statement"),
+        F.coalesce("owned_keys", F.array().cast("array<string>")).alias("owned_keys"),
+    )
+
+
 def table_tag_summary(facts: DataFrame) -> DataFrame:
     """Per table with tag facts: what to set and unset, owned keys before and after.
 

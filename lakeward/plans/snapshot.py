@@ -28,6 +28,7 @@ from lakeward.operators import screening as S
 from lakeward.operators import tags as T
 from lakeward.plans import apply as A
 from lakeward.plans import ddl as K
+from lakeward.plans import outcomes as O
 from lakeward.plans import reports as R
 from lakeward.plans import tagplan as P
 from lakeward.sources import catalog as C
@@ -49,7 +50,9 @@ class SnapshotPlan:
     ``manifest_form`` says where the owned keys live: ``property`` (the
     ``managed_tag_keys`` table property) or ``document`` (per-namespace JSON
     documents).  With ``honour_failures=False`` every statement is taken to
-    succeed, as when checking that a plan converges.  With ``checkpoint=True``
+    succeed, as when checking that a plan converges.  ``source_columns`` and
+    ``registered_columns`` (namespace, name, columns) are the column lists that
+    either side declares; without them no table has columns.  With ``checkpoint=True``
     (the default) the intermediates that several outputs read — counted
     pages, listing status, the table plan, the tag facts and their per-table
     summary — are computed once and checkpointed.
@@ -57,7 +60,8 @@ class SnapshotPlan:
 
     def __init__(self, landed: Landed, snapshot_id: int | None = None, *, manifest_form: str = "property",
                  sync_tags: bool = True, schemes=LOCATION_SCHEMES, allowed_formats=S.DEFAULT_ALLOWED_FORMATS,
-                 honour_failures: bool = True, checkpoint: bool = True):
+                 honour_failures: bool = True, checkpoint: bool = True,
+                 source_columns: DataFrame | None = None, registered_columns: DataFrame | None = None):
         if manifest_form not in MANIFEST_FORMS:
             raise ValueError(f"manifest_form must be one of {MANIFEST_FORMS}")
         self.landed = landed
@@ -67,6 +71,8 @@ class SnapshotPlan:
         self.allowed_formats = tuple(allowed_formats)
         self.honour_failures = honour_failures
         self.checkpoint = checkpoint
+        self.source_columns = source_columns
+        self.registered_columns = registered_columns
         self._snapshot_id = snapshot_id
 
     def _keep(self, df: DataFrame) -> DataFrame:
@@ -104,6 +110,7 @@ class SnapshotPlan:
             self.landed.replace(**state), self._snapshot_id, manifest_form=self.manifest_form,
             sync_tags=self.sync_tags, schemes=self.schemes, allowed_formats=self.allowed_formats,
             honour_failures=self.honour_failures, checkpoint=self.checkpoint,
+            source_columns=self.source_columns, registered_columns=self.registered_columns,
         )
         for name in self._LISTING_RESULTS:
             if name in self.__dict__:
@@ -217,7 +224,9 @@ class SnapshotPlan:
         eligible = S.whole_eligible(self.screened, self.topics_whole)
         registered = C.scan_registered(self.landed.catalog_tables, whole)
         held = S.non_external_names(self.landed.catalog_tables, whole)
-        return self._keep(D.diff_plan(eligible, registered, held, self.schemes, self.allowed_formats))
+        return self._keep(D.diff_plan(
+            eligible, registered, held, self.schemes, self.allowed_formats, self.source_columns, self.registered_columns
+        ))
 
     @cached_property
     def tag_scope(self) -> DataFrame:
@@ -292,28 +301,58 @@ class SnapshotPlan:
     def changes(self) -> DataFrame:
         return A.applied_table_changes(self.plan, self.failures, self.scopes)
 
+    def state_changes(self, cleared: tuple[str, ...] = ("add", "remove")) -> dict[str, DataFrame]:
+        """The change log of each catalog table that this run changes.
+
+        A table that is registered anew starts without tags and properties that
+        an earlier table of its name left behind, unless ``cleared`` leaves out ``add``.
+        """
+        state = self.landed
+        facts = self.facts if self.sync_tags else self._no_facts()
+        summary = self.summary if self.sync_tags else K.table_tag_summary(facts)
+        return {
+            "catalog_tables": A.catalog_changes(state.catalog_tables, self.changes),
+            "table_tags": A.tag_changes(state.table_tags, facts, self.changes, self.scopes, cleared),
+            "table_properties": A.property_changes(
+                state.table_properties, A.write_manifest(summary, self.scopes), summary, self.changes, cleared
+            ),
+        }
+
+    def next_state(self, cleared: tuple[str, ...] = ("add", "remove")) -> dict[str, DataFrame]:
+        """The whole catalog tables after this run."""
+        return {
+            name: A.merge_changes(getattr(self.landed, name), self._keep(log), A.STATE_KEYS[name])
+            for name, log in self.state_changes(cleared).items()
+        }
+
     def next_catalog_tables(self) -> DataFrame:
-        return A.apply_table_plan(self.landed.catalog_tables, self.changes)
+        return self._next("catalog_tables")
 
     def next_table_tags(self) -> DataFrame:
-        if not self.sync_tags:
-            return A.apply_tag_plan(self.landed.table_tags, self._no_facts(), self.changes, self.scopes)
-        return A.apply_tag_plan(self.landed.table_tags, self.facts, self.changes, self.scopes)
+        return self._next("table_tags")
+
+    def next_table_properties(self) -> DataFrame:
+        return self._next("table_properties")
+
+    def _next(self, name: str) -> DataFrame:
+        log = self._keep(self.state_changes(cleared=("remove",))[name])
+        return A.merge_changes(getattr(self.landed, name), log, A.STATE_KEYS[name])
 
     def manifest_rows(self) -> DataFrame:
         return A.write_manifest(self.summary, self.scopes)
 
-    def next_table_properties(self) -> DataFrame:
-        if not self.sync_tags:
-            empty = K.table_tag_summary(self._no_facts())
-            return A.next_table_properties(
-                self.landed.table_properties, A.write_manifest(empty, self.scopes), empty, self.changes
-            )
-        return A.next_table_properties(self.landed.table_properties, self.manifest_rows(), self.summary, self.changes)
+    def outcomes(self) -> DataFrame:
+        return O.run_outcomes(self.plan, self.summary if self.sync_tags else None, self.landed.statement_failures if self.honour_failures
+                              else self.landed.statement_failures.limit(0), self.scopes, self.snapshot_id)
 
     def table_ddl(self) -> DataFrame:
         return K.render_table_ddl(self.plan, self.scopes)
 
+    def drifted_tables(self) -> DataFrame:
+        """Tables in tag scope whose location or column list differs, with the statements that mend it."""
+        kept = self.plan.join(self.tag_scope.select("namespace", "name"), ["namespace", "name"], "left_semi")
+        return K.drift_statements(kept, self.scopes)
+
     def tag_ddl(self) -> DataFrame:
         return K.render_tag_ddl(self.summary, self.scopes)
 

@@ -182,8 +182,8 @@ def topic_changes(spark, root):
 
 def tag_changes(spark, root):
     L = load_landed(spark, root)
-    status = G.fetch_status(L.scopes, L.topic_pages, L.entity_pages)
-    whole = status.filter("tags_whole").select("cluster_id", "snapshot_id")
+    listings = G.listing_status(G.counted_pages(L.entity_pages, "entities"), "entities").filter("whole")
+    whole = L.scopes.select("cluster_id", F.col("registry_id").alias("source_id")).join(listings, "source_id").select("cluster_id", "snapshot_id")
     desired = T.desired_tags(T.scope_entities(G.scan_entities(L.entity_pages), L.scopes))
     return D.tag_changes(desired, whole)
 
@@ -308,9 +308,33 @@ def verify_converged(spark, root, snapshot_id=None):
 
 
 def reconcile_history(spark, root, state_dir=None):
-    from lakeward.jobs.reconcile import reconcile_history as run
+    from lakeward.jobs import history
 
-    return run(load_landed(spark, root), state_dir or scratch_dir(spark, "history"))
+    return history.reconcile_history(load_landed(spark, root), state_dir or scratch_dir(spark, "history"))
+
+
+def statement_outcomes(spark, root, state_dir=None):
+    from lakeward.jobs import history
+
+    return history.statement_outcomes(load_landed(spark, root), state_dir or scratch_dir(spark, "history"))
+
+
+def relocation_history(spark, root, state_dir=None):
+    from lakeward.jobs import history
+
+    return history.relocation_history(load_landed(spark, root), state_dir or scratch_dir(spark, "history"))
+
+
+def tag_history(spark, root, state_dir=None):
+    from lakeward.jobs import history
+
+    return history.tag_history(load_landed(spark, root), state_dir or scratch_dir(spark, "history"))
+
+
+def reconcile_tags_history(spark, root, state_dir=None):
+    from lakeward.jobs import history
+
+    return history.reconcile_tags_history(load_landed(spark, root), state_dir or scratch_dir(spark, "tags-history"))
 
 
 def reconcile_stream(spark, root, state_dir=None):
@@ -320,3 +344,15 @@ def reconcile_stream(spark, root, state_dir=None):
     # stream source needs to read a single landed file below ``root``.
     return run(load_landed(spark, root), f"{root}/landing_marks.parque[t]", state_dir or scratch_dir(spark, "stream"),
                base_path=root)
+
+
+def register_on_arrival(spark, root, state_dir=None):
+    from lakeward.streaming.arrivals import register_on_arrival as run
+
+    return run(load_landed(spark, root), f"{root}/topic_pages.parque[t]", state_dir or scratch_dir(spark, "arrivals"), base_path=root)
+
+
+def hand_over_registrations(spark, root, state_dir=None):
+    from lakeward.jobs.hand_over import hand_over_registrations as run
+
+    return run(load_landed(spark, root), state_dir or scratch_dir(spark, "hand-over"))

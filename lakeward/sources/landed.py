@@ -55,7 +55,11 @@ STATE_TABLES = ("catalog_tables", "table_tags", "table_properties", "manifest_do
 
 @dataclass(frozen=True)
 class Landed:
-    """One consistent set of reconcile inputs, as DataFrames."""
+    """One consistent set of reconcile inputs, as DataFrames.
+
+    ``version`` names the committed version that the state tables were read from;
+    None means that they are the landed ones.
+    """
 
     scopes: DataFrame
     topic_pages: DataFrame
@@ -66,10 +70,12 @@ class Landed:
     manifest_docs: DataFrame
     statement_failures: DataFrame
     landing_marks: DataFrame
+    version: str | None = None
 
-    def replace(self, **tables: DataFrame) -> "Landed":
-        """A copy with some tables swapped, e.g. the next catalog state."""
-        return dataclasses.replace(self, **tables)
+    def replace(self, version: str | None = None, **tables: DataFrame) -> "Landed":
+        """A copy with some tables swapped, e.g. the next catalog state and the ``version`` it comes from."""
+        own = version if any(name in STATE_TABLES for name in tables) else self.version
+        return dataclasses.replace(self, version=own, **tables)
 
     @property
     def spark(self) -> SparkSession:

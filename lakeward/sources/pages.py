@@ -172,11 +172,13 @@ def scan_topics(topic_pages: DataFrame) -> DataFrame:
 
 
 def topics_from_counted(counted: DataFrame) -> DataFrame:
-    good = counted.filter("good")
-    items = good.select(
-        "snapshot_id", F.col("source_id").alias("cluster_id"), "page_no",
-        F.posexplode("data").alias("pos", "t"),
-    )
+    return topic_fields(counted.filter("good").select(
+        "snapshot_id", F.col("source_id").alias("cluster_id"), "page_no", F.posexplode("data").alias("pos", "t"),
+    ))
+
+
+def topic_fields(items: DataFrame, *more: str) -> DataFrame:
+    """The named fields of listed topics ``t`` at ``pos`` of their page, and ``more`` columns of ``items``."""
     spec = F.col("t.spec")
     return items.select(
         "snapshot_id",
@@ -187,6 +189,7 @@ def topics_from_counted(counted: DataFrame) -> DataFrame:
         spec["storage"]["table_path"].alias("location"),
         F.coalesce(F.col("t.status.phase"), F.lit("")).alias("phase"),
         spec["table_formats"].alias("table_formats"),
+        *more,
     )
 
 

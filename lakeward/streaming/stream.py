@@ -142,7 +142,8 @@ class StreamReconciler:
             scoped = state.replace(scopes=self.landed.scopes.filter(F.col("cluster_id").isin(clusters)))
             attempt = self.store.committed(s, label)
             if attempt is None:
-                attempt = self.store.write(s, label, run_outputs(SnapshotPlan(scoped, s)))
+                p = SnapshotPlan(scoped, s)
+                attempt = self.store.write(s, label, run_outputs(p), clusters, scoped, p.state_changes())
             summary = self.store.read(attempt, "summary").select(*SUMMARY_COLUMNS)
             for r in scope_counts(summary, self.landed.scopes, s).collect():
                 counts[(r["cluster_id"], s)] = (r["added"], r["updated"], r["removed"], r["tags_synced"])

@@ -20,8 +20,8 @@ def test_full_run_commits_plans_statements_and_state(spark, sf0001, scratch):
     p = SnapshotPlan(landed)
     assert snapshot == p.snapshot_id
     for name in ("table_plan", "tag_plan", "statements", "catalog_tables", "table_tags", "table_properties",
-                 "summary", "quarantine", "manifest"):
-        assert spark.read.parquet(f"{attempt}/{name}").schema is not None
+                 "summary", "quarantine", "manifest", "outcomes"):
+        assert store.read(attempt, name).schema is not None
     expected = {r.namespace: tuple(r)[1:] for r in p.run_summary().collect()}
     assert summary == expected
     statements = spark.read.parquet(f"{attempt}/statements")
@@ -40,7 +40,7 @@ def test_tables_only_run_leaves_tags_alone_except_for_removed_tables(spark, sf00
     p = SnapshotPlan(landed, sync_tags=False)
     removed = {(r.namespace, r.name) for r in p.plan.filter(F.col("action") == "remove").collect()}
     before = {tuple(r) for r in landed.table_tags.collect()}
-    after = {tuple(r) for r in spark.read.parquet(f"{attempt}/table_tags").collect()}
+    after = {tuple(r) for r in StateStore(spark, scratch).read(attempt, "table_tags").collect()}
     assert after <= before
     assert {(r[1], r[2]) for r in before - after} <= removed
 
