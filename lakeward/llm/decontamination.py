@@ -1,15 +1,16 @@
 """Finds benchmark passages in training documents with a positional inverted index.
 
-The index holds, for every word that occurs in the benchmark, the documents and
-places where training texts have it.  A phrase is looked up from its rarest
-word: each of that word's postings names the place where the phrase would have
-to start, and the postings of the phrase's other words, moved back by their
-place in it, must name the same.
+First all documents are counted for every word of the benchmark.  The index then
+holds the documents and places of each phrase's rarest words only.  A phrase is
+looked up from its rarest word: each of that word's postings names the place where
+the phrase would have to start, and the next rarest word's, moved back by its place
+in the phrase, must name the same.  The other words' postings are made for the few
+documents that are left, and must agree too.
 
 Copies with words changed, dropped, inserted or moved are found by proximity:
 nearly all words of a phrase, in any order, close together.  As few of them may
-be missing, one of the phrase's rarest words must be there; the words around its
-postings are compared with the phrase.
+be missing, two of the phrase's rarest words must stand close together; the words
+around such postings are compared with the phrase.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeward.llm.storage import identified, kept
+from lakeward.llm.storage import kept
 
 #: Words in a phrase that is looked up; shorter benchmark texts are looked up whole.
 WINDOW_WORDS = 10
@@ -52,19 +53,29 @@ def wanted_phrases(benchmark: DataFrame, window: int) -> DataFrame:
     return kept(phrases(benchmark, window).groupBy("phrase").agg(F.collect_set(F.col("item_id").cast("string")).alias("items")).withColumn("phrase_id", F.monotonically_increasing_id()), "phrases")
 
 
-def build_index(docs: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The numbered words of the phrases (term, word), and where ``docs`` have them (row_id, n_words, place, term).
+def numbered(docs: DataFrame) -> DataFrame:
+    """A written copy of ``docs``: ``row_id`` (long, unique), the whole ``row`` as a struct, and ``n_words``."""
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    return kept(docs.select(F.monotonically_increasing_id().alias("row_id"), row, word_count(split_words(F.col("text"))).alias("n_words")), "documents")
 
-    Term -1 marks the end of each document, so that the index has a row for every document.
-    """
-    end = F.lit("\x00")  # a word in no text
-    vocabulary = wanted.select(F.explode("phrase").alias("word")).distinct()
-    terms = kept(vocabulary.select(F.monotonically_increasing_id().alias("term"), "word").unionByName(docs.sparkSession.range(1).select(F.lit(-1).cast("long").alias("term"), end.alias("word"))), "terms")
 
-    texts = docs.select("row_id", split_words(F.col("row.text")).alias("words"))
-    places = texts.select("row_id", word_count(F.col("words")).alias("n_words"), F.posexplode(F.concat("words", F.array(end))).alias("place", "word"))
-    index = kept(places.join(terms, "word").select("row_id", "n_words", "place", "term"), "index")
-    return terms, index
+def counted_terms(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The numbered words of the phrases, with how often ``docs`` have them: term, word, count."""
+    words = kept(wanted.select(F.explode("phrase").alias("word")).distinct().select(F.monotonically_increasing_id().alias("term"), "word"), "terms")
+    counts = docs.select(F.explode(split_words(F.col("row.text"))).alias("word")).join(words, "word").groupBy("term").count()
+    return kept(words.join(counts, "term", "left").select("term", "word", F.coalesce("count", F.lit(0)).alias("count")), "counted-terms")
+
+
+def build_index(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """Where ``docs`` have the ``terms``: row_id, place, term."""
+    places = docs.select("row_id", F.posexplode(split_words(F.col("row.text"))).alias("place", "word"))
+    return kept(places.join(terms.select("term", "word"), "word").select("row_id", "place", "term"), "index")
+
+
+def _ids(phrases_found: DataFrame, wanted: DataFrame, *more: Column) -> DataFrame:
+    """For each row_id, the sorted ids of the items whose phrases were found."""
+    ids = F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items")
+    return phrases_found.select("row_id", "phrase_id").distinct().join(wanted.select("phrase_id", "items"), "phrase_id").groupBy("row_id").agg(ids, *more)
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -76,37 +87,37 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WO
     null text has no words; a benchmark row without words finds nothing, and one
     without an id counts in ``n_hit`` only.
     """
-    docs = identified(docs, "documents")
+    docs = numbered(docs)
     wanted = wanted_phrases(benchmark, window)
-    terms, index = build_index(docs, wanted)
-
-    frequency = index.groupBy("term").count()
-    parts = wanted.select("phrase_id", F.size("phrase").alias("length"), F.posexplode("phrase").alias("offset", "word")).join(terms, "word").join(frequency, "term")
-    known = parts.groupBy("phrase_id", "length").agg(F.sort_array(F.collect_list(F.struct("count", "offset", "term"))).alias("terms"))
-    known = kept(known.where(F.size("terms") == F.col("length")), "lookups")  # a word without postings rules its phrase out
-
-    rarest = known.select("phrase_id", "length", "terms", F.col("terms")[0]["term"].alias("term"), F.col("terms")[0]["offset"].alias("offset"))
-    starts = index.select("row_id", "place", "term").join(rarest, "term").select("row_id", "phrase_id", "length", (F.col("place") - F.col("offset")).alias("start"), F.slice("terms", 2, window).alias("others"))
-    starts = kept(starts, "starts")
-    expected = starts.select("row_id", "phrase_id", "start", F.explode("others").alias("other")).select("row_id", "phrase_id", "start", (F.col("start") + F.col("other.offset")).alias("place"), "other.term")
-    agreeing = expected.join(index.select("row_id", "place", "term"), ["row_id", "place", "term"]).groupBy("row_id", "phrase_id", "start").agg((F.count(F.lit(1)) + 1).alias("length"))
-    single = starts.where(F.col("length") == 1).select("row_id", "phrase_id", "start", F.lit(1).cast("long").alias("length"))
-    found = agreeing.join(known.select("phrase_id", "length"), ["phrase_id", "length"]).select("row_id", "phrase_id", "start", "length").unionByName(single)
-
-    items = found.select("row_id", "phrase_id").distinct().join(wanted.select("phrase_id", "items"), "phrase_id").groupBy("row_id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
+    terms = counted_terms(docs, wanted)
+
+    parts = wanted.select("phrase_id", F.posexplode("phrase").alias("offset", "word")).join(terms, "word")
+    ranked = parts.groupBy("phrase_id").agg(F.sort_array(F.collect_list(F.struct("count", "offset", "term"))).alias("terms"))
+    known = kept(ranked.where(F.col("terms")[0]["count"] > 0), "lookups")  # a word without postings rules its phrase out
+
+    rarest = known.select(F.explode(F.slice("terms", 1, 2)["term"]).alias("term")).distinct()
+    index = build_index(docs, terms.join(rarest, "term", "left_semi"))
+    first, second = F.col("terms")[0], F.get("terms", F.lit(1))
+    starts = index.join(known.select("phrase_id", "terms", first["term"].alias("term"), first["offset"].alias("offset")), "term")
+    starts = starts.select("row_id", "phrase_id", "terms", (F.col("place") - F.col("offset")).alias("start"))
+    paired = starts.where(F.size("terms") > 1).select("*", (F.col("start") + second["offset"]).alias("place"), second["term"].alias("term"))
+    likely = kept(paired.join(index, ["row_id", "place", "term"]).select("row_id", "phrase_id", "start", F.size("terms").alias("length"), F.slice("terms", 3, window).alias("others")), "likely")
+
+    whole = build_index(docs.join(likely.select("row_id").distinct(), "row_id", "left_semi"), terms)
+    expected = likely.select("row_id", "phrase_id", "start", "length", F.explode("others").alias("other"))
+    agreeing = expected.select("row_id", "phrase_id", "start", "length", (F.col("start") + F.col("other.offset")).alias("place"), "other.term").join(whole, ["row_id", "place", "term"])
+    agreeing = agreeing.groupBy("row_id", "phrase_id", "start", "length").count().where("count = length - 2").drop("count")
+    single = starts.where(F.size("terms") == 1).select("row_id", "phrase_id", "start", F.lit(1).alias("length"))
+    found = agreeing.unionByName(likely.where("length = 2").drop("others")).unionByName(single)
+
     # words up to the furthest end so far are counted already
     earlier = Window.partitionBy("row_id").orderBy("start", "stop").rowsBetween(Window.unboundedPreceding, -1)
     spans = found.groupBy("row_id", "start").agg((F.col("start") + F.max("length")).alias("stop"))
     fresh = F.greatest(F.col("stop") - F.greatest(F.col("start"), F.coalesce(F.max("stop").over(earlier), F.lit(0))), F.lit(0))
     hits = spans.select("row_id", fresh.alias("fresh")).groupBy("row_id").agg(F.sum("fresh").alias("n_hit"))
 
-    lengths = index.where(F.col("term") == -1).select("row_id", "n_words")
-    shared = hits.join(items, "row_id")
-    return (
-        docs.join(lengths, "row_id")
-        .join(shared, "row_id", "left")
-        .select("row", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items"))
-    )
+    shared = kept(hits.join(_ids(found, wanted), "row_id"), "shared")
+    return docs.join(shared, "row_id", "left").select("row", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items"))
 
 
 def find_near_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -118,33 +129,38 @@ def find_near_passages(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     ``n_near`` is the number of such phrases, and ``items`` has the ids of their
     items, as sorted strings.
     """
-    docs = identified(docs, "documents")
+    docs = numbered(docs)
     wanted = wanted_phrases(benchmark, window)
-    terms, index = build_index(docs, wanted)
+    terms = counted_terms(docs, wanted)
 
-    # words that no document has are the rarest, and use up what may be missing
-    frequency = index.groupBy("term").count()
-    parts = wanted.select("phrase_id", F.explode("phrase").alias("word")).join(terms, "word").join(frequency, "term", "left")
-    ranked = parts.groupBy("phrase_id").agg(F.sort_array(F.collect_list(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "term"))).alias("terms"))
-    needed = F.floor(F.size("terms") / WORDS_PER_MISSING).cast("int") + 1
-    anchors = kept(ranked.select("phrase_id", F.explode(F.array_distinct(F.slice("terms", F.lit(1), needed))["term"]).alias("term")), "anchors")
+    # of two more words than may be missing, two are there; words that no document has are the rarest
+    parts = wanted.select("phrase_id", F.explode("phrase").alias("word")).join(terms, "word")
+    ranked = parts.groupBy("phrase_id").agg(F.sort_array(F.collect_list(F.struct("count", "term"))).alias("terms"))
+    needed = F.floor(F.size("terms") / WORDS_PER_MISSING).cast("int") + 2
+    anchors = kept(ranked.select("phrase_id", F.slice("terms", F.lit(1), needed)["term"].alias("terms")), "anchors")
+    index = build_index(docs, terms.join(anchors.select(F.explode("terms").alias("term")).distinct(), "term", "left_semi"))
 
     reach = window + window // WORDS_PER_OTHER - 1
-    spots = index.join(anchors.select("term").distinct(), "term", "left_semi").groupBy("row_id").agg(F.collect_list(F.struct("place", "term")).alias("spots"))
+    chosen = anchors.where(F.size("terms") > 1).select("phrase_id", "terms", F.posexplode("terms").alias("at", "one"))
+    chosen = chosen.select("phrase_id", "one", F.explode(F.slice("terms", F.col("at") + 2, F.size("terms"))).alias("other"))
+    couples = chosen.select("phrase_id", F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other")).distinct()
+    after = Window.partitionBy("row_id").orderBy("place").rangeBetween(1, reach)
+    close = index.withColumn("next", F.collect_set("term").over(after)).withColumn("next", F.explode("next"))
+    close = close.select("row_id", "place", F.least("term", "next").alias("one"), F.greatest("term", "next").alias("other"))
+    spots = kept(close.join(couples, ["one", "other"]).select("row_id", "place", "phrase_id").distinct(), "spots")
 
     def around(words: Column) -> Column:
-        """Each spot's term with the words up to ``reach`` places away; null beyond the text."""
+        """Each spot's phrase with the words up to ``reach`` places away; null beyond the text."""
         steps = F.sequence(F.lit(-reach), F.lit(reach))
-        return F.transform("spots", lambda spot: F.struct(spot["term"].alias("term"), F.transform(steps, lambda step: F.get(words, spot["place"] + step)).alias("words")))
+        return F.transform("spots", lambda spot: F.struct(spot["phrase_id"].alias("phrase_id"), F.transform(steps, lambda step: F.get(words, spot["place"] + step)).alias("words")))
 
     # an array of one makes the words a variable, so that a text is split once and not for each spot
-    texts = docs.select("row_id", F.col("row.text").alias("text")).join(spots, "row_id")
+    texts = docs.select("row_id", F.col("row.text").alias("text")).join(spots.groupBy("row_id").agg(F.collect_list(F.struct("place", "phrase_id")).alias("spots")), "row_id")
     contexts = texts.select("row_id", F.inline(F.flatten(F.transform(F.array(split_words(F.col("text"))), around))))
 
     size = F.size("phrase")
     least, span = size - F.floor(size / WORDS_PER_MISSING).cast("int"), size + F.floor(size / WORDS_PER_OTHER).cast("int")
-    sought = anchors.join(wanted, "phrase_id").select(
-        "term",
+    sought = wanted.select(
         "phrase_id",
         "phrase",
         F.transform(F.array_distinct("phrase"), lambda w: F.struct(w.alias("word"), F.size(F.filter("phrase", lambda x: x == w)).alias("times"))).alias("parts"),
@@ -158,8 +174,8 @@ def find_near_passages(docs: DataFrame, benchmark: DataFrame, window: int = WIND
         return F.aggregate("parts", F.lit(0), lambda n, p: n + F.least(p["times"], F.size(F.filter(part, lambda w: w == p["word"]))))
 
     # the first test is cheap and rules out nearly all pairs
-    alike = contexts.join(sought, "term").where(F.size(F.array_intersect("phrase", "words")) >= F.size("parts") - size + F.col("least"))
-    near = alike.where(F.exists(F.sequence(reach + 2 - F.col("span"), F.lit(reach + 1)), lambda start: held(start) >= F.col("least")))
-    found = near.select("row_id", "phrase_id").distinct().join(wanted.select("phrase_id", "items"), "phrase_id")
-    found = found.groupBy("row_id").agg(F.count(F.lit(1)).alias("n_near"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
+    alike = contexts.join(sought, "phrase_id").where(F.size(F.array_intersect("phrase", "words")) >= F.size("parts") - size + F.col("least"))
+    near = alike.where(F.exists(F.sequence(reach + 2 - F.col("span"), F.lit(reach + 1)), lambda start: held(start) >= F.col("least"))).select("row_id", "phrase_id")
+    single = index.join(anchors.where(F.size("terms") == 1).select("phrase_id", F.col("terms")[0].alias("term")), "term").select("row_id", "phrase_id")
+    found = kept(_ids(near.unionByName(single), wanted, F.count(F.lit(1)).alias("n_near")), "near")
     return docs.join(found, "row_id", "left").select("row", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"), F.coalesce("items", F.array().cast("array<string>")).alias("items"))
