@@ -5,6 +5,8 @@
     python -m lakeward tags --landed DIR --state DIR [--snapshot S]
     python -m lakeward history --landed DIR --state DIR
     python -m lakeward stream --landed DIR --marks PATTERN --state DIR [--every "5 minutes"]
+    python -m lakeward arrivals --landed DIR --pages PATTERN --state DIR [--every "1 minute"]
+    python -m lakeward hand-over --landed DIR --state DIR
     python -m lakeward verify --landed DIR [--snapshot S]
 
 ``--landed`` is the folder of landed tables (``<table>.parquet``); ``--state``
@@ -22,8 +24,10 @@ from pyspark.sql import functions as F
 
 from lakeward.jobs import history
 from lakeward.jobs import reconcile as J
+from lakeward.jobs.hand_over import hand_over_registrations
 from lakeward.jobs.state import StateStore
 from lakeward.sources.landed import load_landed
+from lakeward.streaming.arrivals import run_arrivals
 from lakeward.streaming.stream import run_stream
 
 
@@ -32,7 +36,7 @@ def _landed(spark: SparkSession, args):
     if getattr(args, "clusters", None):
         wanted = [c for c in args.clusters.split(",") if c]
         landed = landed.replace(scopes=landed.scopes.filter(F.col("cluster_id").isin(wanted)))
-    if getattr(args, "state", None) and args.command in ("reconcile", "tags"):
+    if getattr(args, "state", None) and args.command in ("reconcile", "tags", "hand-over"):
         store = StateStore(spark, args.state)
         state = store.latest()
         if state:
@@ -40,10 +44,15 @@ def _landed(spark: SparkSession, args):
     return landed
 
 
+def _folder_above(path: str) -> str | None:
+    """The folder that a file pattern lies in; None for a plain folder."""
+    return os.path.dirname(path.rstrip("/")) if any(ch in path for ch in "*?[") else None
+
+
 def main(argv=None) -> None:
     ap = argparse.ArgumentParser(prog="lakeward")
     sub = ap.add_subparsers(dest="command", required=True)
-    for name in ("reconcile", "tags", "history", "stream", "verify"):
+    for name in ("reconcile", "tags", "history", "stream", "arrivals", "hand-over", "verify"):
         p = sub.add_parser(name)
         p.add_argument("--landed", required=True)
         if name != "verify":
@@ -53,8 +62,8 @@ def main(argv=None) -> None:
         if name == "reconcile":
             p.add_argument("--tables-only", action="store_true")
             p.add_argument("--clusters")
-        if name == "stream":
-            p.add_argument("--marks", required=True)
+        if name in ("stream", "arrivals"):
+            p.add_argument("--marks" if name == "stream" else "--pages", required=True)
             p.add_argument("--every")
     args = ap.parse_args(argv)
     spark = SparkSession.builder.appName(f"lakeward-{args.command}").getOrCreate()
@@ -71,12 +80,16 @@ def main(argv=None) -> None:
         return
     elif args.command == "history":
         out = history.reconcile_history(landed, args.state)
+    elif args.command == "hand-over":
+        out = hand_over_registrations(landed, args.state)
+    elif args.command == "arrivals":
+        run_arrivals(landed, args.pages, args.state, processing_time=args.every, base_path=_folder_above(args.pages)).awaitTermination()
+        return
     elif args.command == "verify":
         out = J.verify_converged(landed, args.snapshot)
     else:
-        pattern = any(ch in args.marks for ch in "*?[")
         q = run_stream(landed, args.marks, args.state, available_now=not args.every, processing_time=args.every,
-                       base_path=os.path.dirname(args.marks.rstrip("/")) if pattern else None,
+                       base_path=_folder_above(args.marks),
                        reload=lambda: _landed(spark, args))
         q.awaitTermination()
         return

@@ -256,8 +256,8 @@ def quarantine_from_counted(counted_topics: DataFrame, counted_entities: DataFra
 def fetch_status(scopes: DataFrame, topic_pages: DataFrame, entity_pages: DataFrame) -> DataFrame:
     """Per scope and snapshot: whether each listing landed whole.
 
-    Rows exist for every (scope, snapshot) where the scope's cluster has a
-    topic listing or its registry a governance listing.
+    Every scope has a row for every snapshot that either page table holds; a
+    listing of which nothing has landed is not whole.
     """
     return status_from_counted(
         scopes, counted_pages(topic_pages, "topics"), counted_pages(entity_pages, "entities")
@@ -278,7 +278,13 @@ def status_from_counted(scopes: DataFrame, counted_topics: DataFrame, counted_en
         F.lit(None).cast("boolean").alias("topics_whole"), F.lit(None).cast("int").alias("topic_pages"),
         F.col("whole").alias("tags_whole"), F.col("pages").alias("entity_pages"),
     )
-    return t.unionByName(e).groupBy("cluster_id", "snapshot_id").agg(
+    none = F.lit(None)
+    snapshots = topics.select("snapshot_id").union(entities.select("snapshot_id")).distinct()  # one row for each landing time
+    all_pairs = sc.join(F.broadcast(snapshots)).select(
+        "cluster_id", "snapshot_id", none.cast("boolean").alias("topics_whole"), none.cast("int").alias("topic_pages"),
+        none.cast("boolean").alias("tags_whole"), none.cast("int").alias("entity_pages"),
+    )
+    return t.unionByName(e).unionByName(all_pairs).groupBy("cluster_id", "snapshot_id").agg(
         F.coalesce(F.max("topics_whole"), F.lit(False)).alias("topics_whole"),
         F.coalesce(F.max("tags_whole"), F.lit(False)).alias("tags_whole"),
         F.coalesce(F.max("topic_pages"), F.lit(0)).alias("topic_pages"),
@@ -408,6 +414,9 @@ listing_status AS (
     UNION ALL
     SELECT s.cluster_id, e.snapshot_id, NULL, e.whole, NULL, e.pages
     FROM scopes s JOIN entity_listing e ON e.source_id = s.registry_id
+    UNION ALL
+    SELECT s.cluster_id, x.snapshot_id, NULL, NULL, NULL, NULL
+    FROM scopes s CROSS JOIN (SELECT snapshot_id FROM topic_pages UNION SELECT snapshot_id FROM entity_pages) x
   ) GROUP BY ALL
 )"""
 
