@@ -356,3 +356,9 @@ def hand_over_registrations(spark, root, state_dir=None):
     from lakeward.jobs.hand_over import hand_over_registrations as run
 
     return run(load_landed(spark, root), state_dir or scratch_dir(spark, "hand-over"))
+
+
+def roll_back_runs(spark, root, snapshot_id=None, state_dir=None):
+    from lakeward.jobs.roll_back import roll_back_runs as run
+
+    return run(load_landed(spark, root), state_dir or scratch_dir(spark, "roll-back"), snapshot_id)
