@@ -97,7 +97,13 @@ class Lexicon:
                 best[start] = (length, weight)
         if not best:
             return 0.0
-        total = sum(w for start, (length, w) in best.items() if not any(a <= start and start + length - 1 <= b for a, b in silent))
+        total, reach = 0.0, -1
+        silent.sort(reverse=True)
+        for start in sorted(best):
+            while silent and silent[-1][0] <= start:
+                reach = max(reach, silent.pop()[1])  # how far the exceptions that have begun go
+            length, weight = best[start]
+            total += weight if start + length - 1 > reach else 0.0
         return total / len(folded.split())
 
 

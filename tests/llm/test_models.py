@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lakeward.llm import queries
 from lakeward.llm.labelled import training_sample
-from lakeward.llm.toxicity import Lexicon, fit_toxicity
+from lakeward.llm.toxicity import Lexicon, fit_toxicity, fold_text
 from lakeward.llm.urls import UrlRule, judge_urls
 
 
@@ -65,3 +65,11 @@ def test_url_rules_and_models(spark):
     assert (found["no address"].host, found["no address"].path, found["no address"].rule) == ("", "", None)
     assert (found[None].host, found[None].verdict) == ("", "block")
     assert judge_urls(rows.where("false"), rules).count() == 0
+
+
+def test_exceptions_silence_the_terms_inside_them_at_any_length():
+    lexicon = Lexicon({" bad ": 1.0, " worse": 2.0, " bad worse ": 4.0}, (" not bad ", " so bad worse or "))
+    text = "bad. not bad, so bad worse or worse not worse; bad"
+    # the first and last "bad", and the two "worse" after the second exception
+    assert lexicon.rate(text) == pytest.approx((1 + 2 + 2 + 1) / len(fold_text(text).split()))
+    assert lexicon.rate(f"{text} " * 50_000) == pytest.approx(lexicon.rate(text), rel=1e-3)
