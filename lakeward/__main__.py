@@ -7,6 +7,7 @@
     python -m lakeward stream --landed DIR --marks PATTERN --state DIR [--every "5 minutes"]
     python -m lakeward arrivals --landed DIR --pages PATTERN --state DIR [--every "1 minute"]
     python -m lakeward hand-over --landed DIR --state DIR
+    python -m lakeward recover-keys --landed DIR --state DIR [--form document]
     python -m lakeward verify --landed DIR [--snapshot S]
 
 ``--landed`` is the folder of landed tables (``<table>.parquet``); ``--state``
@@ -25,7 +26,9 @@ from pyspark.sql import functions as F
 from lakeward.jobs import history
 from lakeward.jobs import reconcile as J
 from lakeward.jobs.hand_over import hand_over_registrations
+from lakeward.jobs.recover_keys import recover_owned_keys
 from lakeward.jobs.state import StateStore
+from lakeward.plans.snapshot import MANIFEST_FORMS
 from lakeward.sources.landed import load_landed
 from lakeward.streaming.arrivals import run_arrivals
 from lakeward.streaming.stream import run_stream
@@ -36,7 +39,7 @@ def _landed(spark: SparkSession, args):
     if getattr(args, "clusters", None):
         wanted = [c for c in args.clusters.split(",") if c]
         landed = landed.replace(scopes=landed.scopes.filter(F.col("cluster_id").isin(wanted)))
-    if getattr(args, "state", None) and args.command in ("reconcile", "tags", "hand-over"):
+    if getattr(args, "state", None) and args.command in ("reconcile", "tags", "hand-over", "recover-keys"):
         store = StateStore(spark, args.state)
         state = store.latest()
         if state:
@@ -52,7 +55,7 @@ def _folder_above(path: str) -> str | None:
 def main(argv=None) -> None:
     ap = argparse.ArgumentParser(prog="lakeward")
     sub = ap.add_subparsers(dest="command", required=True)
-    for name in ("reconcile", "tags", "history", "stream", "arrivals", "hand-over", "verify"):
+    for name in ("reconcile", "tags", "history", "stream", "arrivals", "hand-over", "recover-keys", "verify"):
         p = sub.add_parser(name)
         p.add_argument("--landed", required=True)
         if name != "verify":
@@ -62,6 +65,8 @@ def main(argv=None) -> None:
         if name == "reconcile":
             p.add_argument("--tables-only", action="store_true")
             p.add_argument("--clusters")
+        if name == "recover-keys":
+            p.add_argument("--form", choices=MANIFEST_FORMS, default="property")
         if name in ("stream", "arrivals"):
             p.add_argument("--marks" if name == "stream" else "--pages", required=True)
             p.add_argument("--every")
@@ -82,6 +87,8 @@ def main(argv=None) -> None:
         out = history.reconcile_history(landed, args.state)
     elif args.command == "hand-over":
         out = hand_over_registrations(landed, args.state)
+    elif args.command == "recover-keys":
+        out = recover_owned_keys(landed, args.state, args.form)
     elif args.command == "arrivals":
         run_arrivals(landed, args.pages, args.state, processing_time=args.every, base_path=_folder_above(args.pages)).awaitTermination()
         return

@@ -2,8 +2,8 @@
 
 :func:`run_history` replays every whole snapshot on the state that the one before
 left.  The reports read what those runs have committed: which statements ran, where
-each table has been registered, and which tags it has carried since when.  None of
-them plans a run again or loads a version in full.
+each table has been registered, which tags it has carried since when, and which it
+lacked.  None of them plans a run again or loads a version in full.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from lakeward.functions.expressions import is_safe_name
 from lakeward.jobs.reconcile import HISTORY, TAGS_HISTORY, commit_run, commit_tags, scope_counts
 from lakeward.jobs.state import StateStore
+from lakeward.operators import tags as T
 from lakeward.plans.outcomes import all_outcomes
 from lakeward.session import materialize
 from lakeward.sources import catalog as C
@@ -35,6 +36,17 @@ def whole_topic_listings(landed: Landed) -> DataFrame:
     return listings.select(F.col("source_id").alias("cluster_id"), "snapshot_id").join(landed.scopes.select("cluster_id"), "cluster_id", "left_semi")
 
 
+def whole_tag_listings(landed: Landed) -> DataFrame:
+    """(cluster_id, snapshot_id) of every whole governance listing, for each scope it covers."""
+    listings = G.listing_status(G.counted_pages(landed.entity_pages, "entities"), "entities").filter("whole")
+    return landed.scopes.select("cluster_id", F.col("registry_id").alias("source_id")).join(listings, "source_id").select("cluster_id", "snapshot_id")
+
+
+def desired_history(landed: Landed) -> DataFrame:
+    """The desired tags of every topic at every snapshot, whether its governance listing is whole or not."""
+    return T.desired_tags(T.scope_entities(G.scan_entities(landed.entity_pages), landed.scopes))
+
+
 def run_history(landed: Landed, state_dir: str, whole: DataFrame | None = None) -> dict[str, int]:
     """Replay every whole snapshot in ascending order; returns the committed versions with their snapshots.
 
@@ -100,9 +112,8 @@ def _unless_gone(there: Column, value: str) -> Column:
     return F.when(~F.col("deleted") & there, F.coalesce(value, F.lit("")))
 
 
-def relocation_history(landed: Landed, state_dir: str) -> DataFrame:
-    """Every location that each table was registered at, since and until which run, and whether it then moved or was dropped."""
-    versions = run_history(landed, state_dir)
+def _locations(landed: Landed, state_dir: str, versions: dict[str, int]) -> DataFrame:
+    """The :func:`stretches` of each registered table's location."""
     first = C.scan_registered(landed.catalog_tables, landed.scopes).select("namespace", "name", "location")
     later = first.limit(0).withColumn("snapshot_id", F.lit(0).cast("bigint"))
     if versions:
@@ -111,13 +122,18 @@ def relocation_history(landed: Landed, state_dir: str) -> DataFrame:
             F.col("table_schema").alias("namespace"), F.col("table_name").alias("name"), "snapshot_id",
             _unless_gone(F.col("table_type") == "EXTERNAL", "comment").alias("location"),
         )
+    return stretches(first, later, ["namespace", "name"], "location")
+
+
+def relocation_history(landed: Landed, state_dir: str) -> DataFrame:
+    """Every location that each table was registered at, since and until which run, and whether it then moved or was dropped."""
     ended = F.when(F.col("to_snapshot").isNull(), F.lit(None)).when(F.col("next_value").isNull(), F.lit("dropped")).otherwise(F.lit("moved"))
-    return stretches(first, later, ["namespace", "name"], "location").select("namespace", "name", "from_snapshot", "location", "to_snapshot", ended.alias("ended_by"))
+    found = _locations(landed, state_dir, run_history(landed, state_dir))
+    return found.select("namespace", "name", "from_snapshot", "location", "to_snapshot", ended.alias("ended_by"))
 
 
-def tag_history(landed: Landed, state_dir: str) -> DataFrame:
-    """Every value that each tag of each registered table has had, since and until which run."""
-    versions = run_history(landed, state_dir)
+def _tags(landed: Landed, state_dir: str, versions: dict[str, int]) -> DataFrame:
+    """The :func:`stretches` of each value of each registered table's tags."""
     first = C.scan_table_tags(landed.table_tags, landed.catalog_tables, landed.scopes)
     later = first.limit(0).withColumn("snapshot_id", F.lit(0).cast("bigint"))
     if versions:
@@ -126,7 +142,45 @@ def tag_history(landed: Landed, state_dir: str) -> DataFrame:
             F.col("schema_name").alias("namespace"), F.col("table_name").alias("name"), F.col("tag_name").alias("tag_key"), "snapshot_id",
             _unless_gone(F.lit(True), "tag_value").alias("tag_value"),
         )
-    return stretches(first, later, ["namespace", "name", "tag_key"], "tag_value").drop("next_value")
+    return stretches(first, later, ["namespace", "name", "tag_key"], "tag_value")
+
+
+def tag_history(landed: Landed, state_dir: str) -> DataFrame:
+    """Every value that each tag of each registered table has had, since and until which run."""
+    return _tags(landed, state_dir, run_history(landed, state_dir)).drop("next_value")
+
+
+def tag_gaps(landed: Landed, state_dir: str) -> DataFrame:
+    """When registered tables lacked a tag that governance demanded, or had it with another value.
+
+    Every whole governance listing is a check of what the last run up to it had
+    left.  One row for each table, key and stretch of checks in a row that found the
+    gap, with the values demanded and carried at the last of them.  ``to_snapshot``
+    is the first check without the gap, null if the latest one still has it.
+    """
+    versions = run_history(landed, state_dir)
+    checks = whole_tag_listings(landed)
+    order = Window.partitionBy("cluster_id").orderBy("snapshot_id")  # a row for each snapshot
+    checks = checks.withColumn("number", F.row_number().over(order)).withColumn("next_check", F.lead("snapshot_id").over(order))
+    demanded = desired_history(landed).join(checks, ["cluster_id", "snapshot_id"]).join(landed.scopes.select("cluster_id", "namespace"), "cluster_id")
+    demanded = demanded.select("namespace", F.col("topic").alias("name"), "tag_key", "tag_value", "snapshot_id", "number", "next_check")
+
+    def at_check(history: DataFrame, key: list[str], how: str) -> DataFrame:
+        same = [F.col(f"d.{c}").eqNullSafe(F.col(f"h.{c}")) for c in key]
+        since = F.col("h.from_snapshot").isNull() | (F.col("h.from_snapshot") <= F.col("d.snapshot_id"))
+        until = F.col("h.to_snapshot").isNull() | (F.col("h.to_snapshot") > F.col("d.snapshot_id"))
+        return demanded.alias("d").join(history.alias("h"), reduce(Column.__and__, [*same, since, until]), how)
+
+    demanded = at_check(_locations(landed, state_dir, versions), ["namespace", "name"], "left_semi")
+    carried = at_check(_tags(landed, state_dir, versions), ["namespace", "name", "tag_key"], "left").select("d.*", F.col("h.tag_value").alias("current_value"))
+    key = ["namespace", "name", "tag_key"]
+    gaps = carried.filter(~F.col("tag_value").eqNullSafe(F.col("current_value")))
+    # checks in a row have numbers in a row, so their distance from the row's own number stays the same
+    run = F.col("number") - F.row_number().over(Window.partitionBy(*key).orderBy("number"))
+    return gaps.withColumn("run", run).groupBy(*key, "run").agg(
+        F.min("snapshot_id").alias("from_snapshot"), F.max_by("next_check", "number").alias("to_snapshot"), F.count(F.lit(1)).alias("checks"),
+        F.max_by("tag_value", "number").alias("tag_value"), F.max_by("current_value", "number").alias("current_value"),
+    ).drop("run")
 
 
 def reconcile_tags_history(landed: Landed, state_dir: str) -> DataFrame:

@@ -331,6 +331,18 @@ def tag_history(spark, root, state_dir=None):
     return history.tag_history(load_landed(spark, root), state_dir or scratch_dir(spark, "history"))
 
 
+def tag_gaps(spark, root, state_dir=None):
+    from lakeward.jobs import history
+
+    return history.tag_gaps(load_landed(spark, root), state_dir or scratch_dir(spark, "history"))
+
+
+def recover_owned_keys(spark, root, manifest_form="property", state_dir=None):
+    from lakeward.jobs.recover_keys import recover_owned_keys as run
+
+    return run(load_landed(spark, root), state_dir or scratch_dir(spark, "recovered-keys"), manifest_form)
+
+
 def reconcile_tags_history(spark, root, state_dir=None):
     from lakeward.jobs import history
 
