@@ -47,19 +47,20 @@ def desired_history(landed: Landed) -> DataFrame:
     return T.desired_tags(T.scope_entities(G.scan_entities(landed.entity_pages), landed.scopes))
 
 
-def run_history(landed: Landed, state_dir: str, whole: DataFrame | None = None) -> dict[str, int]:
+def run_history(landed: Landed, state_dir: str, whole: DataFrame | None = None, **plan_options) -> dict[str, int]:
     """Replay every whole snapshot in ascending order; returns the committed versions with their snapshots.
 
     Scopes are independent, so each snapshot is reconciled for all scopes at
     once; a scope whose listing is not whole at that snapshot is left
     untouched, which is the same as skipping it.  Runs that an earlier call has
-    committed in ``state_dir`` are not planned again.
+    committed in ``state_dir`` are not planned again.  ``plan_options`` are those of
+    a :class:`~lakeward.plans.snapshot.SnapshotPlan`.
     """
     store = StateStore(landed.spark, state_dir)
     whole = whole_topic_listings(landed) if whole is None else whole
     state, versions = landed, {}
     for (snapshot,) in whole.select("snapshot_id").distinct().orderBy("snapshot_id").collect():
-        version = commit_run(state, state_dir, snapshot, label=HISTORY)
+        version = commit_run(state, state_dir, snapshot, label=HISTORY, **plan_options)
         state = store.state_of(version, landed)
         versions[version] = snapshot
     return versions
@@ -112,7 +113,7 @@ def _unless_gone(there: Column, value: str) -> Column:
     return F.when(~F.col("deleted") & there, F.coalesce(value, F.lit("")))
 
 
-def _locations(landed: Landed, state_dir: str, versions: dict[str, int]) -> DataFrame:
+def location_stretches(landed: Landed, state_dir: str, versions: dict[str, int]) -> DataFrame:
     """The :func:`stretches` of each registered table's location."""
     first = C.scan_registered(landed.catalog_tables, landed.scopes).select("namespace", "name", "location")
     later = first.limit(0).withColumn("snapshot_id", F.lit(0).cast("bigint"))
@@ -128,7 +129,7 @@ def _locations(landed: Landed, state_dir: str, versions: dict[str, int]) -> Data
 def relocation_history(landed: Landed, state_dir: str) -> DataFrame:
     """Every location that each table was registered at, since and until which run, and whether it then moved or was dropped."""
     ended = F.when(F.col("to_snapshot").isNull(), F.lit(None)).when(F.col("next_value").isNull(), F.lit("dropped")).otherwise(F.lit("moved"))
-    found = _locations(landed, state_dir, run_history(landed, state_dir))
+    found = location_stretches(landed, state_dir, run_history(landed, state_dir))
     return found.select("namespace", "name", "from_snapshot", "location", "to_snapshot", ended.alias("ended_by"))
 
 
@@ -171,7 +172,7 @@ def tag_gaps(landed: Landed, state_dir: str) -> DataFrame:
         until = F.col("h.to_snapshot").isNull() | (F.col("h.to_snapshot") > F.col("d.snapshot_id"))
         return demanded.alias("d").join(history.alias("h"), reduce(Column.__and__, [*same, since, until]), how)
 
-    demanded = at_check(_locations(landed, state_dir, versions), ["namespace", "name"], "left_semi")
+    demanded = at_check(location_stretches(landed, state_dir, versions), ["namespace", "name"], "left_semi")
     carried = at_check(_tags(landed, state_dir, versions), ["namespace", "name", "tag_key"], "left").select("d.*", F.col("h.tag_value").alias("current_value"))
     key = ["namespace", "name", "tag_key"]
     gaps = carried.filter(~F.col("tag_value").eqNullSafe(F.col("current_value")))

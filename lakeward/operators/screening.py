@@ -32,16 +32,17 @@ RUNNING = "RUNNING"
 COLUMN_SCHEMA = "array<struct<name: string, type: string, nullable: boolean>>"
 
 
-def table_format(formats: str | Column = "table_formats") -> Column:
-    """One format per topic.
+def table_format(formats: str | Column = "table_formats", preferred: str = DEFAULT_FORMAT) -> Column:
+    """One format per topic: ``preferred`` if the list holds exactly that.
 
-    ``DELTA`` when the list is null, empty or holds exactly ``DELTA``; otherwise
+    Else, ``DELTA`` when the list is null, empty or holds exactly ``DELTA``; otherwise
     its first entry upper-cased.  The preference is case-sensitive, the
     fallback is not: ``['delta']`` gives DELTA, ``['ICEBERG','delta']`` ICEBERG.
     """
     f = F.col(formats) if isinstance(formats, str) else formats
     prefer = f.isNull() | (F.size(f) == 0) | F.coalesce(F.array_contains(f, DEFAULT_FORMAT), F.lit(False))
-    return F.when(prefer, F.lit(DEFAULT_FORMAT)).otherwise(F.upper(F.get(f, 0)))
+    own = F.coalesce(F.array_contains(f, preferred), F.lit(False))
+    return F.when(own, F.lit(preferred)).when(prefer, F.lit(DEFAULT_FORMAT)).otherwise(F.upper(F.get(f, 0)))
 
 
 def resolve_formats(topics: DataFrame, allowed=DEFAULT_ALLOWED_FORMATS) -> DataFrame:
@@ -71,10 +72,11 @@ def screen_topics(topics: DataFrame, scopes: DataFrame, schemes=LOCATION_SCHEMES
     """Listed topics of the scope clusters, each with its first skip reason, and ``more`` columns of theirs.
 
     ``topics`` is the output of ``scan_topics`` already restricted to one
-    snapshot.  Repeated items stay repeated.
+    snapshot.  Repeated items stay repeated.  A topic that lists several formats gets
+    the first of the ``allowed`` ones if it lists that exactly.
     """
     sc = scopes.select("cluster_id", "namespace")
-    t = topics.join(sc, "cluster_id").withColumn("table_format", table_format())
+    t = topics.join(sc, "cluster_id").withColumn("table_format", table_format(preferred=allowed[0]))
     return t.select(
         "snapshot_id", "cluster_id", "namespace", "page_no", "pos", "name", "location",
         "table_format", skip_reason(schemes, allowed).alias("skip_reason"), *more,

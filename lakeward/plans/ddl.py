@@ -8,7 +8,7 @@ Literals double ``'`` and ``\\``.  Each renderer returns
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeward.functions.expressions import sql_ident, sql_string, table_ident
@@ -17,6 +17,9 @@ from lakeward.sources.catalog import MANIFEST_PROPERTY
 
 TAG_PROPERTY_PREFIX = "tag."
 
+#: Formats whose files other writers replace, so that what the catalog has cached of them goes stale.
+REFRESHED_FORMATS = ("ICEBERG",)
+
 _PHASE = {"schema": 0, "add": 1, "update": 2, "remove": 3}
 _KIND_ORDER = {"set": 0, "unset": 1, "manifest": 2}
 
@@ -68,9 +71,30 @@ def table_statements(plan: DataFrame, scopes: DataFrame) -> DataFrame:
     return schemas.unionByName(body)
 
 
-def render_table_ddl(plan: DataFrame, scopes: DataFrame) -> DataFrame:
-    """Schema statements, then adds, updates and removes, each by (namespace, name)."""
+def needs_refresh() -> Column:
+    """Whether a row of the table plan is a table that every run refreshes."""
+    return F.coalesce(F.col("action").isin("add", "update", "unchanged") & F.col("table_format").isin(*REFRESHED_FORMATS), F.lit(False))
+
+
+def refresh_statements(plan: DataFrame, scopes: DataFrame) -> DataFrame:
+    """A refresh of each table whose format needs it, also of unchanged ones; ordered after all other statements."""
+    t = table_ident(F.col("catalog_name"), F.col("namespace"), F.col("name"))
+    rows = plan.filter(needs_refresh()).join(scopes.select("catalog_name", "namespace"), "namespace")
+    return rows.select(_stmt(F.col("namespace"), F.col("name"), "refresh", 4, 0, F.concat(F.lit("REFRESH TABLE "), t)).alias("s")).select("s.*")
+
+
+def statements_by_table(plan: DataFrame, scopes: DataFrame) -> DataFrame:
+    """One row for each table that a run has statements for, with these in order, refreshes included."""
+    steps = table_statements(plan, scopes).filter("kind <> 'schema'").unionByName(refresh_statements(plan, scopes))
+    steps = steps.groupBy("namespace", "name").agg(F.array_sort(F.collect_list(F.struct("phase", "step", "statement"))).alias("steps"))
+    return plan.join(steps, ["namespace", "name"]).select("namespace", "name", "action", "table_format", F.col("steps.statement").alias("statements"))
+
+
+def render_table_ddl(plan: DataFrame, scopes: DataFrame, refresh: bool = False) -> DataFrame:
+    """Schema statements, then adds, updates and removes, each by (namespace, name), and refreshes if asked for."""
     s = table_statements(plan, scopes)
+    if refresh:
+        s = s.unionByName(refresh_statements(plan, scopes))
     return with_seq(s, ["phase", "namespace", "name", "step"]).select(
         "seq", "namespace", "name", "kind", "statement"
     )

@@ -343,10 +343,18 @@ class SnapshotPlan:
 
     def outcomes(self) -> DataFrame:
         return O.run_outcomes(self.plan, self.summary if self.sync_tags else None, self.landed.statement_failures if self.honour_failures
-                              else self.landed.statement_failures.limit(0), self.scopes, self.snapshot_id)
+                              else self.landed.statement_failures.limit(0), self.scopes, self.snapshot_id, self.refreshes)
+
+    @property
+    def refreshes(self) -> bool:
+        """Whether the run can meet tables that need a refresh."""
+        return not set(K.REFRESHED_FORMATS).isdisjoint(self.allowed_formats)
+
+    def statements_by_table(self) -> DataFrame:
+        return K.statements_by_table(self.plan, self.scopes)
 
     def table_ddl(self) -> DataFrame:
-        return K.render_table_ddl(self.plan, self.scopes)
+        return K.render_table_ddl(self.plan, self.scopes, self.refreshes)
 
     def drifted_tables(self) -> DataFrame:
         """Tables in tag scope whose location or column list differs, with the statements that mend it."""

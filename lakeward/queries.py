@@ -289,6 +289,18 @@ def reconcile_tables_only(spark, root, snapshot_id=None, state_dir=None):
     return run(load_landed(spark, root), state_dir or scratch_dir(spark, "tables"), snapshot_id)
 
 
+def reconcile_iceberg(spark, root, snapshot_id=None, state_dir=None):
+    from lakeward.jobs.targets import reconcile_iceberg as run
+
+    return run(load_landed(spark, root), state_dir or scratch_dir(spark, "iceberg"), snapshot_id)
+
+
+def reconcile_targets(spark, root, state_dir=None):
+    from lakeward.jobs.targets import reconcile_targets as run
+
+    return run(load_landed(spark, root), state_dir or scratch_dir(spark, "targets"))
+
+
 def reconcile_tags_only(spark, root, snapshot_id=None, state_dir=None):
     from lakeward.jobs.reconcile import reconcile_tags_only as run
 
