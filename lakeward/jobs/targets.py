@@ -7,6 +7,7 @@ that fails is reported among the run's outcomes and holds up nothing else.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -58,8 +59,8 @@ def reconcile_targets(landed: Landed, state_dir: str, targets: tuple[Target, ...
     end, with the run that last added it; null if the catalog had it from the start.
     """
     whole = materialize(whole_topic_listings(landed))
-    parts = []
-    for target in targets:
+
+    def registered(target: Target) -> DataFrame:
         scopes = landed.scopes if target.catalog_name is None else landed.scopes.withColumn("catalog_name", F.lit(target.catalog_name))
         own, folder = landed.replace(scopes=scopes), f"{state_dir}/{target.catalog_name or 'own'}-{target.table_format}"
         versions = run_history(own, folder, whole, sync_tags=False, allowed_formats=(target.table_format,))
@@ -69,5 +70,7 @@ def reconcile_targets(landed: Landed, state_dir: str, targets: tuple[Target, ...
         tables = places.groupBy("namespace", "name").agg(
             F.max(F.when(F.col("to_snapshot").isNull(), F.col("location"))).alias("location"), F.max("added").alias("registered_at")
         ).filter(F.col("location").isNotNull())
-        parts.append(tables.join(scopes.select("catalog_name", "namespace"), "namespace").select("catalog_name", "namespace", "name", "location", "registered_at"))
-    return reduce(DataFrame.unionByName, parts)
+        return tables.join(scopes.select("catalog_name", "namespace"), "namespace").select("catalog_name", "namespace", "name", "location", "registered_at")
+
+    with ThreadPoolExecutor(max_workers=len(targets)) as pool:  # most of a run is planning, so targets run side by side
+        return reduce(DataFrame.unionByName, pool.map(registered, targets))
