@@ -103,8 +103,9 @@ def _near_counts(fingerprints: DataFrame, most: int) -> np.ndarray:
     stretches = BITS // COUNTED_BITS
     values = F.explode(F.array(*[F.shiftrightunsigned("fingerprint", BITS - COUNTED_BITS * (s + 1)).bitwiseAND((1 << COUNTED_BITS) - 1) + F.lit(s << COUNTED_BITS) for s in range(stretches)]))
     shares = np.zeros((stretches, 1 << COUNTED_BITS, most + 1))
-    for value, count in fingerprints.select(values.alias("value")).groupBy("value").count().collect():  # 4 * 2**16 rows at most
-        shares[value >> COUNTED_BITS, value & ((1 << COUNTED_BITS) - 1), 0] = count
+    counts = fingerprints.select(values.alias("value")).groupBy("value").count().toArrow()  # 4 * 2**16 rows at most
+    value = counts.column("value").to_numpy()
+    shares[value >> COUNTED_BITS, value & ((1 << COUNTED_BITS) - 1), 0] = counts.column("count").to_numpy()
     shares /= max(1.0, shares[0].sum())
     exact, all_values = shares[:, :, 0].copy(), np.arange(1 << COUNTED_BITS)
     for distance in range(1, most + 1):
@@ -184,7 +185,8 @@ def close_pairs(fingerprints: DataFrame, distance: int = 2, parts: int = 2) -> D
     allowed = F.array(*[F.array(*[F.lit(m).cast("long") for near_by in masks[: d + 1] for m in near_by]) for d in range(distance + 1)])
     asked = asking.where(F.col("numbers")[F.col("part")] >= 0).select(F.col("own").alias("other"), "part", "value", F.explode(F.get(allowed, F.col("numbers")[F.col("part")])).alias("mask"))
     asked = asked.select("other", "part", F.col("value").bitwiseXOR(F.col("mask")).alias("value"))
-    met = stored.join(asked, ["part", "value"]).where((F.col("own") != F.col("other")) & (F.bit_count(F.col("own").bitwiseXOR(F.col("other"))) <= distance))
+    # a fingerprint asks for dozens of values, so what looks small enough to broadcast is not
+    met = stored.join(asked.hint("merge"), ["part", "value"]).where((F.col("own") != F.col("other")) & (F.bit_count(F.col("own").bitwiseXOR(F.col("other"))) <= distance))
     return met.select(F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b")).distinct()
 
 

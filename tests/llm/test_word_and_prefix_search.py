@@ -114,6 +114,12 @@ def test_close_pairs_match_all_pairs(spark, distance, parts):
     assert sorted((r.a, r.b) for r in found) == sorted(expected)
 
 
+def test_looked_up_values_are_never_sent_to_the_driver(spark, capsys):
+    close_pairs(spark.range(40).withColumnRenamed("id", "fingerprint")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_allowed_differences_are_the_cheapest_that_suffice():
     costs = np.random.default_rng(1).random((50, 3, 4)).cumsum(axis=2)
     for row, numbers in zip(costs, allotted(costs, 0), strict=True):
