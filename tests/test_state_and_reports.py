@@ -150,3 +150,14 @@ def test_write_manifest_skips_equal_sets(spark):
     p = SnapshotPlan(b.build(), SNAP)
     assert {(r.name, r.property_value) for r in A.write_manifest(p.summary, p.scopes).collect()} == {("v", "A")}
     assert {r.tag_key for r in P.stale_manifest_keys(p.facts).collect()} == {" A"}
+
+
+def test_state_tables_never_pass_through_the_driver(spark, sf0001, capsys):
+    landed = load_landed(spark, sf0001)
+    gone = spark.sql(
+        "SELECT 'cat' catalog_name, 'ns' namespace, string(id) name, if(id = 1, 'update', 'remove') action, 's3://l/new' location, 'DELTA' table_format FROM range(3)"
+    )
+    for name, log in A.removal_changes(landed, gone).items():
+        A.merge_changes(getattr(landed, name), log, A.STATE_KEYS[name]).explain()
+        plan = capsys.readouterr().out
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
