@@ -16,7 +16,7 @@ from lakeward.plans import tagplan as P
 from lakeward.plans.snapshot import SnapshotPlan
 from lakeward.sources import catalog as C
 from lakeward.sources import pages as G
-from lakeward.sources.landed import load_landed
+from lakeward.sources.landed import TABLE_SCHEMAS, load_landed
 from tests.builders import S as SNAP
 from tests.builders import T0, LandedBuilder, entity, topic, topic_body
 
@@ -152,8 +152,11 @@ def test_write_manifest_skips_equal_sets(spark):
     assert {r.tag_key for r in P.stale_manifest_keys(p.facts).collect()} == {" A"}
 
 
-def test_state_tables_never_pass_through_the_driver(spark, sf0001, capsys):
-    landed = load_landed(spark, sf0001)
+def test_state_tables_never_pass_through_the_driver(spark, scratch, capsys):
+    built = _three_way(spark).build()
+    for name in TABLE_SCHEMAS:  # the planner knows the size of files
+        getattr(built, name).write.parquet(f"{scratch}/{name}.parquet")
+    landed = load_landed(spark, scratch)
     gone = spark.sql(
         "SELECT 'cat' catalog_name, 'ns' namespace, string(id) name, if(id = 1, 'update', 'remove') action, 's3://l/new' location, 'DELTA' table_format FROM range(3)"
     )
